@@ -1,15 +1,17 @@
 """Order-dependent building blocks that scale past one task.
 
 An unpartitioned window (``Window.orderBy(...)`` without ``partitionBy``)
-sorts the whole input in a single task. The helpers here instead range-
-partition the rows, number or sum them inside each range, and add the
-totals of the earlier ranges, so every step runs in parallel.
+sorts the whole input in a single task. The helpers here instead cut the
+rows into value ranges (boundaries from a quantile sketch, fixed once),
+number or sum them inside each range, and add the totals of the earlier
+ranges, so every step runs in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _blocks(df: DataFrame) -> int:
@@ -17,10 +19,62 @@ def _blocks(df: DataFrame) -> int:
     return max(1, n)
 
 
+_SKETCHABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+               T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def block_boundaries(df: DataFrame, keys: list[str], column: str, blocks: int) -> dict:
+    """Upper block boundaries of ``column`` per key group, computed once on the
+    driver (at most ``blocks`` values per key), so every later use of them
+    assigns rows to the same blocks."""
+    dt = df.schema[column].dataType
+    if blocks <= 1:
+        return {}
+    if isinstance(dt, _SKETCHABLE):
+        probs = [i / blocks for i in range(1, blocks)]
+        rows = df.groupBy(*keys).agg(F.percentile_approx(column, probs, 1000).alias("_b")).collect()
+        return {tuple(r[k] for k in keys): sorted(set(v for v in (r["_b"] or []) if v is not None)) for r in rows}
+    total = df.count()
+    if total == 0:
+        return {}
+    frac = min(1.0, 64.0 * blocks / total)
+    sample = df.select(*keys, column).sample(False, frac, seed=17).collect()
+    groups: dict = {}
+    for r in sample:
+        if r[column] is not None:
+            groups.setdefault(tuple(r[k] for k in keys), []).append(r[column])
+    out = {}
+    for k, vals in groups.items():
+        vals.sort()
+        out[k] = sorted(set(vals[(i * len(vals)) // blocks] for i in range(1, blocks)))
+    return out
+
+
+def _block_of(df: DataFrame, keys: list[str], column: str, bounds: dict) -> Column:
+    dt = df.schema[column].dataType
+    arr_type = T.ArrayType(dt)
+
+    def lit_array(values) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast(arr_type) if values else F.array().cast(arr_type)
+
+    if not bounds:
+        return F.lit(0)
+    if not keys:
+        arr = lit_array(bounds.get((), []))
+    else:
+        key = F.struct(*[F.col(k) for k in keys])
+        pairs = []
+        for k, values in bounds.items():
+            pairs += [F.struct(*[F.lit(v).alias(name) for v, name in zip(k, keys)]), lit_array(values)]
+        lookup = F.create_map(*pairs)
+        arr = F.coalesce(F.try_element_at(lookup, key), lit_array([]))
+    return F.size(F.filter(arr, lambda b: b <= F.col(column)))
+
+
 def prefix_sum(
     df: DataFrame,
     keys: list[str],
-    order: list[Column | str],
+    order: list[str],
     weight: Column | str,
     out: str = "before",
     blocks: int | None = None,
@@ -28,17 +82,16 @@ def prefix_sum(
     """Add ``out`` = sum of ``weight`` over the rows of the same ``keys`` that sort
     strictly before this row by ``order`` (rows should be unique in keys+order).
 
-    Rows are range-partitioned on keys+order; block totals (at most one row per
-    key and block) give each block's offset, and a window inside each block adds
-    the running sum. Both branches read the same range exchange, so block ids agree.
+    Rows are cut into blocks by boundaries of the first order column (fixed on
+    the driver, so both uses agree); block totals (at most one row per key and
+    block) give each block's offset, and a window inside each block adds the
+    running sum. ``keys`` should have few groups; each group needs its own
+    boundaries.
     """
     blocks = blocks or _blocks(df)
     w = F.col(weight) if isinstance(weight, str) else weight
-    ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(blocks, *[F.col(k) for k in keys], *order)
-        .withColumn("_blk", F.spark_partition_id())
-    )
+    bounds = block_boundaries(df, keys, order[0], blocks)
+    ranged = df.withColumn("_w", w).withColumn("_blk", _block_of(df, keys, order[0], bounds))
     totals = ranged.groupBy(*keys, "_blk").agg(F.sum("_w").alias("_blk_total"))
     by_key = Window.partitionBy(*keys).orderBy("_blk") if keys else Window.orderBy("_blk")
     offsets = totals.select(
@@ -63,7 +116,7 @@ def average_ranks(df: DataFrame, keys: list[str], value: str, out: str = "rank")
     row in the prefix sum; the ranks are joined back to the rows.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sum(counts, keys, [F.col(value)], "_c", out="_below")
+    ranked = prefix_sum(counts, keys, [value], "_c", out="_below")
     ranked = ranked.select(*keys, value, (F.col("_below") + (F.col("_c") + 1) / 2.0).alias(out))
     return df.join(ranked, [*keys, value])
 
@@ -72,7 +125,7 @@ def row_positions(df: DataFrame, order: list[str], out: str = "position") -> Dat
     """Number rows 0..n-1 by ``order`` (ties between fully equal rows broken
     arbitrarily) without sorting everything in one task."""
     counted = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_c"))
-    offsets = prefix_sum(counted, [], [F.col(c) for c in order], "_c", out="_start")
+    offsets = prefix_sum(counted, [], list(order), "_c", out="_start")
     tie = Window.partitionBy(*order).orderBy(*order)
     # Rows equal on every order column are interchangeable: number them inside
     # their tie group (the group is one key of this window, hence one task).
@@ -85,5 +138,5 @@ def row_positions(df: DataFrame, order: list[str], out: str = "position") -> Dat
 def dense_codes(values: DataFrame, value: str, out: str = "code") -> DataFrame:
     """Number the distinct values 0..k-1 in ascending order (code-point order for text)."""
     distinct = values.select(value).distinct().withColumn("_one", F.lit(1))
-    coded = prefix_sum(distinct, [], [F.col(value)], "_one", out=out)
+    coded = prefix_sum(distinct, [], [value], "_one", out=out)
     return coded.select(value, F.col(out).cast("long").alias(out))
