@@ -94,7 +94,7 @@ def _scorer(forest, psi: int, columns: list[str]):
 def isolation_forest(filled: DataFrame, id_col: str, columns: list[str], contamination: float = 0.1,
                      trees: int = 100, sample_size: int = 256, seed: int = 42) -> DataFrame:
     """``(id, raw, decision, is_anomaly)`` per row: raw = -2^(-mean path / c(psi)),
-    decision = raw minus its ``contamination`` percentile (linear interpolation);
+    decision = raw minus its ``contamination`` percentile (an observed score);
     negative decisions are anomalies. ``filled`` must have no missing features."""
     spark = filled.sparkSession
     n = filled.count()
@@ -113,7 +113,9 @@ def isolation_forest(filled: DataFrame, id_col: str, columns: list[str], contami
         .withColumnRenamed("_id", id_col)
         .persist()
     )
-    cut = scored.agg(F.percentile("raw", contamination)).first()[0]
+    # The cut is an observed score (the smallest whose cumulative share reaches
+    # ``contamination``), so at most that share of rows lies strictly below it.
+    cut = scored.agg(F.expr(f"percentile_disc({float(contamination)}) WITHIN GROUP (ORDER BY raw)")).first()[0]
     out = scored.select(id_col, "raw", (F.col("raw") - F.lit(cut)).alias("decision"))
     return out.withColumn("is_anomaly", F.col("decision") < 0)
 
