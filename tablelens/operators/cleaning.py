@@ -163,13 +163,21 @@ def vocabulary(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list
 def one_hot_encode(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> DataFrame:
     """Replace each listed column by boolean columns ``<column>_<value>``, one per
     distinct non-null value in ascending order, appended after the other columns.
-    NULL gives false everywhere."""
+    NULL gives false everywhere. Spark resolves names without regard to case, so
+    a name equal to an earlier one up to case gets a numeric suffix."""
     out = df
     for c in columns:
         levels = vocabulary(out, c, max_levels)
         dt = field_type(out, c)
         keep = [col(x) for x in out.columns if x != c]
-        flags = [F.coalesce(col(c) == F.lit(v).cast(dt), F.lit(False)).alias(f"{c}_{v}") for v in levels]
+        taken = {x.lower() for x in out.columns if x != c}
+        flags = []
+        for v in levels:
+            name, k = f"{c}_{v}", 2
+            while name.lower() in taken:
+                name, k = f"{c}_{v}_{k}", k + 1
+            taken.add(name.lower())
+            flags.append(F.coalesce(col(c) == F.lit(v).cast(dt), F.lit(False)).alias(name))
         out = out.select(*keep, *flags)
     return out
 
