@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import as_double
 from tablelens.functions.distributions import t_two_sided
-from tablelens.operators.ordering import average_ranks, prefix_sum
+from tablelens.operators.ordering import prefix_sum
 
 # Strength bands of |r| (strictly above each cut), strongest first.
 STRENGTH_BANDS = ((0.7, "strong"), (0.3, "moderate"), (0.1, "weak"))
@@ -71,13 +71,38 @@ def pair_points(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(F.array(*items))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def axis_ranks(pts: DataFrame, axis: str) -> DataFrame:
+    """Per pair and distinct value of one axis: its weight, the weight below it,
+    and its average rank (ties share the mean rank)."""
+    vals = pts.groupBy("pair", axis).agg(F.sum("w").alias("c" + axis))
+    ranked = prefix_sum(vals, ["pair"], [axis], "c" + axis, out="below" + axis)
+    return ranked.withColumn("r" + axis, F.col("below" + axis) + (F.col("c" + axis) + 1) / 2.0)
+
+
+def weighted_points(points: DataFrame) -> DataFrame:
+    """Distinct (pair, x, y) points with their multiplicity ``w``."""
+    return points.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+
+def spearman_from_ranks(ranked: DataFrame) -> DataFrame:
+    """``(pair, spearman)``: weighted Pearson r of the average ranks."""
+    w, rx, ry = F.col("w"), F.col("rx"), F.col("ry")
+    s = ranked.groupBy("pair").agg(
+        F.sum(w).alias("n"), F.sum(w * rx).alias("sx"), F.sum(w * ry).alias("sy"),
+        F.sum(w * rx * rx).alias("sxx"), F.sum(w * ry * ry).alias("syy"), F.sum(w * rx * ry).alias("sxy"),
+    )
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    return s.select("pair", F.when(n >= 2, F.try_divide(cov, F.sqrt(vx * vy))).alias("spearman"))
+
+
 def spearman_pairs(points: DataFrame) -> DataFrame:
     """``(pair, spearman)``: Pearson r of average ranks within each pair's rows."""
-    rx = average_ranks(points, ["pair"], "x", out="rx")
-    ranked = average_ranks(rx, ["pair"], "y", out="ry")
-    return ranked.groupBy("pair").agg(
-        F.when(F.regr_count("ry", "rx") >= 2, _pearson(F.regr_sxy("ry", "rx"), F.regr_sxx("ry", "rx"), F.regr_syy("ry", "rx"))).alias("spearman")
-    )
+    pts = weighted_points(points)
+    ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"])
+    return spearman_from_ranks(ranked)
 
 
 def _discordant(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray) -> float:
@@ -92,7 +117,6 @@ def _discordant(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray) -> float:
     total = 0.0
     seen = 0.0
     for r, w in zip(ranks.tolist(), ws.tolist()):
-        # points already inserted with rank <= r
         i, below = r, 0.0
         while i > 0:
             below += tree[i]
@@ -106,37 +130,41 @@ def _discordant(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray) -> float:
     return total
 
 
-def _strip_discordance(key_cols: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = _discordant(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float))
-        return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d]})
-    return run
+def _x_strip(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Discordance within one x strip, and within each of its cells."""
+    x, y, w = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
+    d = _discordant(x, y, w)
+    dc = sum(_discordant(x[m], y[m], w[m]) for m in (pdf["by"].to_numpy() == b for b in np.unique(pdf["by"].to_numpy())))
+    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d], "dc": [dc]})
 
 
-def kendall_pairs(points: DataFrame, strips: int = 16) -> DataFrame:
+def _y_strip(pdf: pd.DataFrame) -> pd.DataFrame:
+    d = _discordant(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float))
+    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d], "dc": [0.0]})
+
+
+def kendall_from_ranks(ranked: DataFrame, strips: int = 16) -> DataFrame:
     """``(pair, kendall)``: tau-b = (n0 - n1 - n2 + n3 - 2D) / sqrt((n0 - n1)(n0 - n2)).
 
     n0 counts all pairs, n1/n2 pairs tied on x/y, n3 pairs tied on both, and D
     discordant pairs. Both axes are cut into rank strips that keep ties
-    together; D adds the discordance between strip cells (a prefix sum over a
+    together; D adds the discordance between strip cells (from the
     strips-by-strips grid), within each x strip and each y strip, minus the
-    within-cell part counted twice.
+    within-cell part counted twice. ``ranked`` holds pair, x, y, w and the
+    per-axis weights below each value (``belowx``, ``belowy``).
     """
-    pts = points.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    n_pair = pts.groupBy("pair").agg(F.sum("w").alias("n"))
-    # rank strips per axis from prefix sums of distinct values
-    def strip(axis: str) -> DataFrame:
-        vals = pts.groupBy("pair", axis).agg(F.sum("w").alias("_c"))
-        ranked = prefix_sum(vals, ["pair"], [axis], "_c", out="_below").join(n_pair, "pair")
-        return ranked.select("pair", axis, F.floor(F.col("_below") * strips / F.col("n")).cast("int").alias("b" + axis))
-    cells = pts.join(strip("x"), ["pair", "x"]).join(strip("y"), ["pair", "y"])
-    cells = cells.persist()
+    n_pair = ranked.groupBy("pair").agg(F.sum("w").alias("n"))
+    cells = ranked.join(n_pair, "pair").select(
+        "pair", "x", "y", "w", "cx", "cy", "n",
+        F.least(F.floor(F.col("belowx") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("bx"),
+        F.least(F.floor(F.col("belowy") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("by"),
+    ).persist()
     # The strip grid holds at most strips x strips cells per pair, so it is
     # brought to the driver to count discordance between cells exactly.
     grid = cells.groupBy("pair", "bx", "by").agg(F.sum("w").alias("g")).collect()
     cross_rows = []
     for pair in sorted({r["pair"] for r in grid}):
-        g = np.zeros((strips + 1, strips + 1))
+        g = np.zeros((strips, strips))
         for r in grid:
             if r["pair"] == pair:
                 g[r["bx"], r["by"]] += r["g"]
@@ -145,16 +173,16 @@ def kendall_pairs(points: DataFrame, strips: int = 16) -> DataFrame:
         above = np.cumsum(smaller_x[:, ::-1], axis=1)[:, ::-1] - smaller_x
         cross_rows.append((int(pair), float((g * above).sum())))
     cross = cells.sparkSession.createDataFrame(cross_rows, "pair int, d_cross double")
-    schema = "pair int, d double"
-    dx = cells.groupBy("pair", "bx").applyInPandas(_strip_discordance(["bx"]), schema).groupBy("pair").agg(F.sum("d").alias("dx"))
-    dy = cells.groupBy("pair", "by").applyInPandas(_strip_discordance(["by"]), schema).groupBy("pair").agg(F.sum("d").alias("dy"))
-    dc = cells.groupBy("pair", "bx", "by").applyInPandas(_strip_discordance(["bx", "by"]), schema).groupBy("pair").agg(F.sum("d").alias("dc"))
-    tx = pts.groupBy("pair", "x").agg(F.sum("w").alias("t")).groupBy("pair").agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n1"))
-    ty = pts.groupBy("pair", "y").agg(F.sum("w").alias("t")).groupBy("pair").agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n2"))
-    txy = pts.groupBy("pair").agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("n3"))
-    parts = n_pair
-    for extra in (cross, dx, dy, dc, tx, ty, txy):
-        parts = parts.join(extra, "pair", "left")
+    schema = "pair int, d double, dc double"
+    dx = cells.groupBy("pair", "bx").applyInPandas(_x_strip, schema).groupBy("pair").agg(F.sum("d").alias("dx"), F.sum("dc").alias("dc"))
+    dy = cells.groupBy("pair", "by").applyInPandas(_y_strip, schema).groupBy("pair").agg(F.sum("d").alias("dy"))
+    ties = cells.groupBy("pair").agg(
+        F.first("n").alias("n"),
+        F.sum(F.col("w") * (F.col("cx") - 1) / 2).alias("n1"),
+        F.sum(F.col("w") * (F.col("cy") - 1) / 2).alias("n2"),
+        F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("n3"),
+    )
+    parts = ties.join(cross, "pair", "left").join(dx, "pair", "left").join(dy, "pair", "left")
     parts = parts.fillna(0.0, subset=["d_cross", "dx", "dy", "dc"])
     n0 = F.col("n") * (F.col("n") - 1) / 2
     d = F.col("d_cross") + F.col("dx") + F.col("dy") - F.col("dc")
@@ -163,11 +191,18 @@ def kendall_pairs(points: DataFrame, strips: int = 16) -> DataFrame:
     return parts.select("pair", F.when(F.col("n") >= 2, F.try_divide(num, den)).alias("kendall"))
 
 
+def kendall_pairs(points: DataFrame, strips: int = 16) -> DataFrame:
+    pts = weighted_points(points)
+    ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"])
+    return kendall_from_ranks(ranked, strips)
+
+
 def correlation_analysis(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson, Spearman and Kendall per pair (col_a before col_b) with the Pearson band."""
     base = pearson_pairs(df, columns)
-    points = pair_points(df, columns)
-    out = base.join(spearman_pairs(points), "pair", "left").join(kendall_pairs(points), "pair", "left")
+    pts = weighted_points(pair_points(df, columns)).persist()
+    ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"]).persist()
+    out = base.join(spearman_from_ranks(ranked), "pair", "left").join(kendall_from_ranks(ranked), "pair", "left")
     return out.orderBy("pair").select(
         "col_a", "col_b", "n", F.col("r").alias("pearson"), "spearman", "kendall", strength(F.col("r")).alias("strength")
     )
