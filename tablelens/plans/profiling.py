@@ -78,3 +78,67 @@ def preview(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_profile(customers(spark, base_dir), CUSTOMER_MEASURES)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# same results, used by the tests to check the jobs above.
+
+DESCRIPTIVE_ANALYSIS_SQL = """
+WITH long AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM (UNPIVOT (SELECT CAST(age AS DOUBLE) AS age, income, spending, satisfaction, score, discount_rate FROM customer_records)
+        ON age, income, spending, satisfaction, score, discount_rate INTO NAME column_name VALUE value)
+), s AS (
+  SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+         quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+         max(value) AS max, skewness(value) AS skewness, kurtosis(value) AS kurtosis
+  FROM long GROUP BY column_name
+), f AS (
+  SELECT *, std / sqrt(count) AS std_error, q1 - 1.5 * (q3 - q1) AS iqr_low, q3 + 1.5 * (q3 - q1) AS iqr_high FROM s
+), o AS (
+  SELECT f.column_name, CAST(count_if(l.value < f.iqr_low OR l.value > f.iqr_high) AS BIGINT) AS outlier_count
+  FROM f JOIN long l USING (column_name) GROUP BY f.column_name
+)
+SELECT f.column_name, count, mean, std, min, q1, median, q3, max, skewness, kurtosis, std_error,
+       mean - 1.96 * std_error AS ci_low, mean + 1.96 * std_error AS ci_high, iqr_low, iqr_high,
+       outlier_count, 100.0 * outlier_count / count AS outlier_percent
+FROM f JOIN o USING (column_name)
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT segment AS value, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM customer_records WHERE segment IS NOT NULL GROUP BY segment
+"""
+
+CROSSTAB_SQL = """
+WITH r AS (SELECT segment, is_active FROM customer_records WHERE segment IS NOT NULL AND is_active IS NOT NULL)
+SELECT a.segment, b.is_active, count(r.segment) AS count
+FROM (SELECT DISTINCT segment FROM r) a CROSS JOIN (SELECT DISTINCT is_active FROM r) b
+LEFT JOIN r ON r.segment = a.segment AND r.is_active = b.is_active
+GROUP BY a.segment, b.is_active
+"""
+
+PIVOT_MEAN_SQL = """
+SELECT store_id, CAST(isodow(day) - 1 AS INTEGER) AS weekday,
+       avg(CASE WHEN isnan(sales) THEN NULL ELSE sales END) AS mean_sales
+FROM daily_metrics GROUP BY 1, 2
+"""
+
+GROUP_AGGREGATE_SQL = """
+WITH d AS (
+  SELECT store_id,
+         CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales,
+         CASE WHEN isnan(marketing_spend) THEN NULL ELSE marketing_spend END AS marketing_spend,
+         CASE WHEN isnan(customer_satisfaction) THEN NULL ELSE customer_satisfaction END AS customer_satisfaction
+  FROM daily_metrics WHERE store_id IS NOT NULL
+)
+SELECT store_id, coalesce(sum(sales), 0) AS sales_sum, avg(sales) AS sales_mean, count(sales) AS sales_count,
+       max(marketing_spend) AS marketing_spend_max, median(customer_satisfaction) AS customer_satisfaction_median
+FROM d GROUP BY store_id
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)) AS duplicate_rows
+FROM customer_records
+"""

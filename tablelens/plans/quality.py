@@ -62,3 +62,22 @@ def quality_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_issues(spark, _facts(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the pattern checks, used by the tests.
+
+VALIDATE_EMAIL_SQL = r"""
+SELECT 'email' AS column_name, count(email) AS checked,
+       count(email) - count_if(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')) AS invalid,
+       CASE WHEN count(email) = 0 THEN 1.0
+            ELSE count_if(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')) / count(email) END AS validity
+FROM customer_records
+"""
+
+VALIDATE_PHONE_SQL = r"""
+SELECT 'phone' AS column_name, count(phone) AS checked,
+       count(phone) - count_if(regexp_full_match(phone, '\+?[1-9][0-9]{0,15}')) AS invalid,
+       CASE WHEN count(phone) = 0 THEN 1.0
+            ELSE count_if(regexp_full_match(phone, '\+?[1-9][0-9]{0,15}')) / count(phone) END AS validity
+FROM customer_records
+"""
