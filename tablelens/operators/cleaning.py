@@ -30,8 +30,9 @@ MAX_LEVELS = 10000
 
 
 def select_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Keep the listed columns in the given order; an empty list keeps all."""
-    return df.select(*[col(c) for c in columns]) if columns else df
+    """Keep the listed columns (those present) in the given order; an empty list keeps all."""
+    present = [c for c in (columns or []) if c in df.columns]
+    return df.select(*[col(c) for c in present]) if columns else df
 
 
 def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
@@ -49,7 +50,9 @@ def filter_rows(df: DataFrame, condition: str | Column | None = None) -> DataFra
 
 def drop_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop rows with NULL (or NaN) in any listed column (default: all columns)."""
-    columns = columns or df.columns
+    columns = [c for c in (columns or df.columns) if c in df.columns]
+    if not columns:
+        return df
     keep = reduce(lambda a, b: a & b, [~is_missing(df, c) for c in columns])
     return df.where(keep)
 
@@ -65,7 +68,7 @@ def column_means(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
 def fill_mean(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Replace NULL/NaN in numeric columns by the column mean; other columns are skipped.
     Filled columns become double; a column without values stays NULL."""
-    targets = [c for c in (columns or df.columns) if is_numeric_type(field_type(df, c))]
+    targets = [c for c in (columns or df.columns) if c in df.columns and is_numeric_type(field_type(df, c))]
     means = column_means(df, targets)
     return df.select(*[
         F.coalesce(as_double(df, c), F.lit(means[c]).cast("double")).alias(c) if c in means else col(c)
@@ -106,6 +109,7 @@ def remove_duplicates(df: DataFrame, subset: list[str] | None = None, order_by:
     The keyed form is an aggregate, so map-side partial aggregation already
     collapses a key that holds a large share of the rows.
     """
+    subset = [c for c in (subset or []) if c in df.columns]
     if not subset:
         return df.distinct()
     rest = [c for c in df.columns]
@@ -118,7 +122,7 @@ def remove_duplicates(df: DataFrame, subset: list[str] | None = None, order_by:
 
 def normalize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Min-max scale to [0, 1]; a constant column is unchanged; NULL/NaN become NULL."""
-    targets = [c for c in (columns or numeric_columns(df)) if is_numeric_type(field_type(df, c))]
+    targets = [c for c in (columns or numeric_columns(df)) if c in df.columns and is_numeric_type(field_type(df, c))]
     if not targets:
         return df
     row = df.agg(*[x for i, c in enumerate(targets) for x in (F.min(as_double(df, c)).alias(f"lo{i}"), F.max(as_double(df, c)).alias(f"hi{i}"))]).first()
@@ -136,7 +140,7 @@ def normalize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def standardize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """z-score with the sample standard deviation; s = 0 leaves the column unchanged."""
-    targets = [c for c in (columns or numeric_columns(df)) if is_numeric_type(field_type(df, c))]
+    targets = [c for c in (columns or numeric_columns(df)) if c in df.columns and is_numeric_type(field_type(df, c))]
     if not targets:
         return df
     row = df.agg(*[x for i, c in enumerate(targets) for x in (F.avg(as_double(df, c)).alias(f"m{i}"), F.stddev_samp(as_double(df, c)).alias(f"s{i}"))]).first()
@@ -166,7 +170,7 @@ def one_hot_encode(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVE
     NULL gives false everywhere. Spark resolves names without regard to case, so
     a name equal to an earlier one up to case gets a numeric suffix."""
     out = df
-    for c in columns:
+    for c in [c for c in columns if c in df.columns]:
         levels = vocabulary(out, c, max_levels)
         dt = field_type(out, c)
         keep = [col(x) for x in out.columns if x != c]

@@ -60,14 +60,16 @@ def apply_step(df: DataFrame, step: Step) -> DataFrame | None:
             return cleaning.one_hot_encode(df, cols)
         if method == "label":
             out = df
-            for c in cols:
+            for c in [c for c in cols if c in df.columns]:
                 out = cleaning.label_encode(out, c)
             return out
         return None
     if t == "select_columns":
         return cleaning.select_columns(df, cols)
     if t == "aggregate":
-        return profile.group_aggregate(df, p.get("group_by", []), p.get("agg_functions", {}))
+        keys = [k for k in p.get("group_by", []) if k in df.columns]
+        funcs = {c: f for c, f in p.get("agg_functions", {}).items() if c in df.columns}
+        return profile.group_aggregate(df, keys, funcs)
     return None
 
 
