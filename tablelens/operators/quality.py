@@ -96,7 +96,7 @@ def quality_facts(df: DataFrame, rules=ACCURACY_RULES) -> QualityFacts:
         v = col(c)
         if is_floating_type(dt):
             v = F.nanvl(v, F.lit(None).cast(dt))
-        keys = {"missing": F.count_if(is_missing(df, c)), "present": F.count(v), "distinct": F.count_distinct(v)}
+        keys = {"missing": F.count_if(is_missing(df, c)), "present": F.count(v)}
         if isinstance(dt, T.StringType):
             keys.update(
                 upper=F.count_if(is_upper(v)),
@@ -124,16 +124,36 @@ def quality_facts(df: DataFrame, rules=ACCURACY_RULES) -> QualityFacts:
             aggs.append(F.coalesce(e, F.lit(0)).cast("long").alias(f"{k}_{i}"))
         plan.append((c, dt, list(keys)))
     row = df.agg(*aggs).first()
+    distinct = distinct_counts(df)
     dup = duplicate_rows(df).first()
     facts = QualityFacts(rows=row["rows"], distinct_rows=dup["distinct_rows"])
     for i, (c, dt, keys) in enumerate(plan):
         cf = ColumnFacts(c, dt)
         for k in keys:
             setattr(cf, k, row[f"{k}_{i}"])
+        cf.distinct = distinct.get(i, 0)
         facts.columns.append(cf)
     return facts
 
 
+def distinct_counts(df: DataFrame) -> dict[int, int]:
+    """Exact distinct non-missing values per column position. The values are
+    stacked into one narrow ``(position, text)`` column pair and grouped once,
+    instead of one distinct aggregate per column (which would copy every row
+    once per column). Doubles are written exactly; -0.0 counts as 0.0."""
+    items = []
+    for i, c in enumerate(df.columns):
+        dt = field_type(df, c)
+        v = col(c)
+        if is_floating_type(dt):
+            v = F.nanvl(v, F.lit(None).cast(dt))
+            v = F.when(v == 0, F.lit(0.0).cast(dt)).otherwise(v)
+        items.append(F.struct(F.lit(i).alias("i"), v.cast("string").alias("v")))
+    long = df.select(F.inline(F.array(*items))).where(F.col("v").isNotNull())
+    counts = long.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d")).collect()
+    return {r["i"]: r["d"] for r in counts}
+
+
 def detected_type(cf: ColumnFacts) -> str:
     """unknown, numeric, date, email or text, judged over the whole column."""
     if cf.present == 0:
