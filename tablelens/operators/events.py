@@ -24,14 +24,18 @@ RATE_LIMITS = {"default": (100, 15), "upload": (10, 60), "analysis": (50, 60), "
 METRIC_THRESHOLDS = {"cpu": (80.0, 95.0), "memory": (85.0, 95.0), "disk": (90.0, 98.0)}
 
 
-def distinct_events(audit_log: DataFrame) -> DataFrame:
-    """One row per event_id (redeliveries are identical copies)."""
+def distinct_events(audit_log: DataFrame, condition: Column | None = None) -> DataFrame:
+    """One row per event_id (redeliveries are identical copies). Copies agree on
+    every column, so ``condition`` is applied before de-duplicating, where it
+    can reach the Parquet scan and shrink the shuffle."""
+    if condition is not None:
+        audit_log = audit_log.where(condition)
     return audit_log.dropDuplicates(["event_id"])
 
 
-def scored_events(audit_log: DataFrame) -> DataFrame:
+def scored_events(audit_log: DataFrame, condition: Column | None = None) -> DataFrame:
     """Distinct audit events with their failed/admin/bulk flags and risk score."""
-    return distinct_events(audit_log).select(
+    return distinct_events(audit_log, condition).select(
         "*",
         audit.failed_flag().alias("failed"),
         audit.admin_flag().alias("admin"),
@@ -49,15 +53,16 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
 
 def audit_search(audit_log: DataFrame, user_id=None, event_type=None, start=None, end=None, limit: int = 100) -> DataFrame:
     """Events matching every given filter (dates inclusive, whole UTC days), newest first."""
-    ev = distinct_events(audit_log)
+    cond = F.lit(True)
     if user_id is not None:
-        ev = ev.where(F.col("user_id") == user_id)
+        cond = cond & (F.col("user_id") == user_id)
     if event_type is not None:
-        ev = ev.where(F.col("event_type") == event_type)
+        cond = cond & (F.col("event_type") == event_type)
     if start is not None:
-        ev = ev.where(F.col("ts") >= F.to_timestamp(F.lit(str(start))))
+        cond = cond & (F.col("ts") >= F.to_timestamp(F.lit(str(start))))
     if end is not None:
-        ev = ev.where(F.col("ts") < F.date_add(F.to_date(F.lit(str(end))), 1).cast("timestamp"))
+        cond = cond & (F.col("ts") < F.date_add(F.to_date(F.lit(str(end))), 1).cast("timestamp"))
+    ev = distinct_events(audit_log, cond)
     ranked = top_k(ev, [F.desc("ts"), F.asc("event_id")], limit)
     return ranked.select("rank", "event_id", "event_type", "user_id", "ts", "ip_address", "session_id")
 
@@ -94,7 +99,7 @@ def activity_violations(audit_log: DataFrame, listed_ips=("192.168.1.100",), max
     previous hour's rows as context, so a window never spans more than two hours
     of one user.
     """
-    ev = scored_events(audit_log).where(F.col("user_id").isNotNull())
+    ev = scored_events(audit_log, F.col("user_id").isNotNull())
     ev = ev.select("event_id", "user_id", "ts", "ip_address", "failed", F.unix_micros("ts").alias("_t"))
     bucket = F.floor(F.col("_t") / HOUR_MICROS)
     spread = ev.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
@@ -128,7 +133,7 @@ def failed_login_bursts(audit_log: DataFrame, threshold: int = 20, window_hours:
     """
     step = step_minutes * MINUTE_MICROS
     span = window_hours * HOUR_MICROS
-    failed = scored_events(audit_log).where((F.col("event_type") == "user_login") & F.col("failed"))
+    failed = scored_events(audit_log, F.col("event_type") == "user_login").where(F.col("failed"))
     t = F.unix_micros("ts")
     ceil_t = F.ceil(t / step).cast("long") * step
     counts = failed.groupBy(ceil_t.alias("k")).agg(F.count(F.lit(1)).alias("n"))
@@ -250,16 +255,20 @@ def metric_summary(samples: DataFrame, window: str = "1 hour") -> DataFrame:
     return g.select("host", "metric", F.col("w.start").alias("window_start"), "samples", "mean", "min", "max")
 
 
-def distinct_activities(activity_log: DataFrame) -> DataFrame:
-    return activity_log.dropDuplicates(["activity_id"]).withColumn(
-        "project_id", F.try_element_at(F.col("details"), F.lit("project_id"))
-    )
+def distinct_activities(activity_log: DataFrame, condition: Column | None = None) -> DataFrame:
+    """One row per activity_id with its project_id; ``condition`` filters first
+    (copies are identical)."""
+    acts = activity_log.withColumn("project_id", F.try_element_at(F.col("details"), F.lit("project_id")))
+    if condition is not None:
+        acts = acts.where(condition)
+    return acts.dropDuplicates(["activity_id"])
 
 
 def activity_feed(activity_log: DataFrame, project_id: str, user_id: str | None = None, limit: int = 50) -> DataFrame:
-    acts = distinct_activities(activity_log).where(F.col("project_id") == project_id)
+    cond = F.col("project_id") == project_id
     if user_id is not None:
-        acts = acts.where(F.col("user_id") == user_id)
+        cond = cond & (F.col("user_id") == user_id)
+    acts = distinct_activities(activity_log, cond)
     ranked = top_k(acts, [F.desc("ts"), F.asc("activity_id")], limit)
     return ranked.select("rank", "activity_id", "action", "user_id", "ts")
 
@@ -284,7 +293,7 @@ def retain_latest(audit_log: DataFrame, keep: int = 10000) -> DataFrame:
 
 def user_risk_profile(audit_log: DataFrame, alert_acks: DataFrame, activity_log: DataFrame) -> DataFrame:
     """One row per user seen in either log: audit counts and risk, alerts, activity and projects."""
-    scored = scored_events(audit_log).where(F.col("user_id").isNotNull())
+    scored = scored_events(audit_log, F.col("user_id").isNotNull())
     acks = first_acks(alert_acks).select("event_id", F.lit(True).alias("_acked"))
     ev = scored.join(acks, "event_id", "left")
     alert = F.col("risk_score") > audit.ALERT_ABOVE
@@ -297,7 +306,7 @@ def user_risk_profile(audit_log: DataFrame, alert_acks: DataFrame, activity_log:
         F.min("ts").alias("_a_first"),
         F.max("ts").alias("_a_last"),
     )
-    acts = distinct_activities(activity_log).where(F.col("user_id").isNotNull())
+    acts = distinct_activities(activity_log, F.col("user_id").isNotNull())
     b = acts.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("activities"),
         F.count_distinct("project_id").alias("projects"),
