@@ -79,3 +79,52 @@ def user_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.top_clients(read_table(spark, base_dir, "api_requests"), 10)
+
+
+# Reference SQL (DuckDB dialect) for some monitoring jobs, used by the tests.
+
+_FLAG = "coalesce(lower(regexp_replace(details['{key}'], '^\\s+|\\s+$', '', 'g')) IN ('true', '1', 'yes'), false)"
+
+RISK_SCORE_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, event_type, details FROM audit_log),
+f AS (
+  SELECT event_id, event_type, {_FLAG.format(key='failed_attempt')} AS failed,
+         {_FLAG.format(key='admin_action')} AS admin, {_FLAG.format(key='bulk_operation')} AS bulk
+  FROM e
+)
+SELECT event_id, event_type, failed, admin, bulk,
+       CAST(least(100, CASE event_type WHEN 'user_login' THEN 10 WHEN 'user_logout' THEN 5 WHEN 'user_created' THEN 30
+                                       WHEN 'user_deleted' THEN 80 WHEN 'data_uploaded' THEN 40 WHEN 'data_deleted' THEN 70
+                                       WHEN 'permission_granted' THEN 50 WHEN 'security_violation' THEN 90
+                                       WHEN 'system_config_changed' THEN 60 ELSE 20 END
+                       + CASE WHEN failed THEN 20 ELSE 0 END + CASE WHEN admin THEN 15 ELSE 0 END
+                       + CASE WHEN bulk THEN 10 ELSE 0 END) AS INTEGER) AS risk_score
+FROM f
+"""
+
+AUDIT_SEARCH_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) * FROM audit_log
+  WHERE user_id = 'u0000001' AND event_type = 'data_downloaded'
+    AND ts >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+)
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, event_id) AS INTEGER) AS rank, event_id, event_type, user_id, ts, ip_address, session_id
+FROM e QUALIFY rank <= 100
+"""
+
+COLLABORATION_STATS_SQL = """
+WITH a AS (SELECT DISTINCT ON (activity_id) * FROM activity_log)
+SELECT action, count(*) AS activities, count(DISTINCT user_id) AS users, count(DISTINCT details['project_id']) AS projects,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM a GROUP BY action
+"""
+
+METRIC_SAMPLES_INGEST_SQL = """
+WITH s AS (SELECT DISTINCT ON (host, ts) * FROM host_metrics),
+l AS (
+  SELECT host, ts, 'cpu' AS metric, cpu.percent AS value FROM s
+  UNION ALL SELECT host, ts, 'memory', memory.percent FROM s
+  UNION ALL SELECT host, ts, 'disk', disk.percent FROM s
+)
+SELECT host, ts, metric, value FROM l WHERE value IS NOT NULL AND NOT isnan(value)
+"""

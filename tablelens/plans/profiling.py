@@ -142,3 +142,25 @@ SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)) AS duplicate_rows
 FROM customer_records
 """
+
+_TEXT_VALUES_SQL = """
+WITH l AS (
+  UNPIVOT (SELECT name, email, phone, segment, signup_date, notes FROM customer_records)
+  ON name, email, phone, segment, signup_date, notes INTO NAME column_name VALUE value
+),
+c AS (SELECT column_name, value, count(*) AS count FROM l GROUP BY column_name, value)
+"""
+
+TOP_VALUES_SQL = _TEXT_VALUES_SQL + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank,
+         count(*) OVER (PARTITION BY column_name) AS distinct_count
+  FROM c
+)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count, distinct_count FROM r WHERE rank <= 5
+"""
+
+DESCRIBE_CATEGORICAL_SQL = _TEXT_VALUES_SQL + """
+SELECT column_name, sum(count)::BIGINT AS count, count(*) AS unique, arg_min(value, (-count, value)) AS top, max(count) AS freq
+FROM c GROUP BY column_name
+"""

@@ -56,3 +56,34 @@ def order_series(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_table(spark, base_dir, "customer_records")
     parsed = df.select("record_id", parse_date(F.col("signup_date"), SIGNUP_FORMATS).alias("signup_ts")).where(F.col("signup_ts").isNotNull())
     return row_positions(parsed, ["signup_ts", "record_id"]).select("position", "record_id", "signup_ts")
+
+
+# Reference SQL (DuckDB dialect) for the per-store series jobs, used by the tests.
+
+_SERIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_metrics),
+v AS (
+  SELECT store_id, day, avg(CASE WHEN isnan(sales) THEN NULL ELSE sales END) AS value
+  FROM d GROUP BY store_id, day HAVING avg(CASE WHEN isnan(sales) THEN NULL ELSE sales END) IS NOT NULL
+),
+p AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY day) - 1 AS pos FROM v)
+"""
+
+LINEAR_FORECAST_SQL = _SERIES_SQL + """,
+f AS (SELECT store_id, count(*) AS n, regr_slope(value, pos) AS slope, regr_intercept(value, pos) AS intercept
+      FROM p GROUP BY store_id HAVING count(*) >= 10)
+SELECT store_id, CAST(step AS INTEGER) AS step, n - 1 + step AS position, intercept + slope * (n - 1 + step) AS forecast
+FROM f CROSS JOIN range(1, 11) t(step)
+"""
+
+MOVING_AVERAGE_SQL = _SERIES_SQL + """
+SELECT store_id, day, value,
+       CASE WHEN pos >= 6 THEN avg(value) OVER (PARTITION BY store_id ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS ma7
+FROM p
+"""
+
+WEEKLY_SEASONALITY_SQL = _SERIES_SQL + """
+SELECT store_id, CAST(isodow(day) - 1 AS INTEGER) AS weekday, avg(value) AS mean_value, count(*) AS points
+FROM p WHERE store_id IN (SELECT store_id FROM p GROUP BY store_id HAVING count(*) >= 24)
+GROUP BY store_id, weekday
+"""
