@@ -237,9 +237,10 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
     Identical points are collapsed with a weight. Points are placed on a grid of
     side eps over the first ``grid_dims`` coordinates; candidate neighbours come
     from the 3^grid_dims surrounding cells (an equi-join on cell) and are kept
-    when the full distance is at most eps. Core points are connected by rounds
-    of minimum-label propagation with pointer jumping, checkpointed to the
-    shared folder; border points take the smallest label of a core neighbour.
+    when the full distance is at most eps. Core points are joined into
+    components by rounds of minimum-neighbour contraction
+    (:func:`connected_components`), checkpointed to the shared folder; border
+    points take the smallest label of a core neighbour.
     """
     spark = points.sparkSession
     shared_dir(spark)
@@ -253,23 +254,15 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
         F.explode(F.array(*[F.array(*[F.col("cell")[i] + int(o[i]) for i in range(g)]) for o in offsets])).alias("cell"),
     )
     cand = probe.join(uniq.select(F.col("_pid").alias("b"), F.col(features).alias("fb"), "w", "cell"), "cell")
-    d2 = F.aggregate(F.zip_with("fa", "fb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+    d2 = F.lit(0.0)
+    for i in range(dims):
+        diff = F.col("fa")[i] - F.col("fb")[i]
+        d2 = d2 + diff * diff
     edges = cand.where(d2 <= eps * eps).select("a", "b", "w").persist()
     counts = edges.groupBy("a").agg(F.sum("w").alias("nb"))
     core = counts.where(F.col("nb") >= min_samples).select(F.col("a").alias("p"))
     core_edges = edges.join(core, edges.a == core.p).drop("p").join(core.withColumnRenamed("p", "q"), F.col("b") == F.col("q")).select("a", "b")
-    labels = core.select(F.col("p").alias("v"), F.col("p").alias("label"))
-    for i in range(max_rounds):
-        nbr = core_edges.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("m"))
-        step = labels.join(nbr.withColumnRenamed("a", "v"), "v", "left").select("v", F.least("label", F.coalesce("m", "label")).alias("label"))
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.v"), "left").select(
-            F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    labels = connected_components(core.select(F.col("p").alias("v")), core_edges, max_rounds)
     core_lab = labels.withColumnRenamed("v", "b")
     border = edges.join(core_lab, "b").groupBy("a").agg(F.min("label").alias("label"))
     codes = dense_codes(labels.select("label").distinct(), "label", out="cluster")
@@ -278,6 +271,42 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
     return points.join(point_label, features).select(id_col, "cluster")
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(v, label)`` with label the smallest node id of v's component.
+
+    Each round maps every node with edges to the smallest id among itself and
+    its neighbours, then contracts the edges through that map (dropping edges
+    that fall inside a group). Contraction keeps connectivity and shrinks the
+    graph quickly; each node's label follows the maps of the rounds. Both the
+    labels and the remaining edges are checkpointed every round.
+    """
+    labels = nodes.select("v", F.col("v").alias("label"))
+    cur = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    for _ in range(max_rounds):
+        m = cur.groupBy("a").agg(F.min("b").alias("mb")).select(F.col("a").alias("node"), F.least("a", "mb").alias("m"))
+        m = m.checkpoint()
+        if m.where(F.col("node") != F.col("m")).limit(1).count() == 0:
+            break
+        ma = m.select(F.col("node").alias("a"), F.col("m").alias("ma"))
+        mb = m.select(F.col("node").alias("b"), F.col("m").alias("mb"))
+        cur = (
+            cur.join(ma, "a").join(mb, "b")
+            .where(F.col("ma") != F.col("mb"))
+            .select(F.col("ma").alias("a"), F.col("mb").alias("b"))
+            .distinct()
+            .checkpoint()
+        )
+        relabel = m.select(F.col("node").alias("label"), F.col("m").alias("next"))
+        labels = (
+            labels.join(relabel, "label", "left")
+            .select("v", F.coalesce("next", "label").alias("label"))
+            .checkpoint()
+        )
+        if cur.limit(1).count() == 0:
+            break
+    return labels
+
+
 def dbscan_summary(labels: DataFrame, noise_warning: float = 0.10) -> DataFrame:
     """Cluster count, noise count and share, and a warning above ``noise_warning``."""
     s = labels.agg(

@@ -3,7 +3,7 @@
 Each pair uses only the rows where both columns have a value. Pearson for
 all pairs comes from one aggregate of ``regr_*`` sums (which skip rows with
 a NULL on either side). Spearman ranks and Kendall's discordant pairs need
-order, so a long form ``(pair, x, y)`` is ranked with range-partitioned
+order, so a long form ``(pair, x, y)`` is ranked with range-blocked
 prefix sums and counted in range strips; no step sorts a whole pair in one task.
 """
 
@@ -143,36 +143,57 @@ def _y_strip(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d], "dc": [0.0]})
 
 
-def kendall_from_ranks(ranked: DataFrame, strips: int = 16) -> DataFrame:
+# Target number of distinct points per rank strip, and the strip count bounds.
+STRIP_POINTS = 50_000
+MIN_STRIPS, MAX_STRIPS = 16, 1024
+
+
+def strip_count(n: int) -> int:
+    """Strips per axis so that a strip holds about ``STRIP_POINTS`` points."""
+    return int(min(MAX_STRIPS, max(MIN_STRIPS, -(-n // STRIP_POINTS))))
+
+
+def cross_cell_discordance(cells: DataFrame, strips: int) -> DataFrame:
+    """``(pair, d_cross)``: weighted pairs of points in cells (bx, by), (bx', by')
+    with bx' < bx and by' > by. The strips-by-strips grid is made dense, then two
+    windows give, per cell, the weight in cells left of it in its row and the sum
+    of those over the rows above."""
+    grid = cells.groupBy("pair", "bx", "by").agg(F.sum("w").alias("g"))
+    axis = F.sequence(F.lit(0), F.lit(strips - 1))
+    dense = (
+        grid.select("pair").distinct()
+        .select("pair", F.explode(axis).alias("bx"))
+        .select("pair", "bx", F.explode(axis).alias("by"))
+        .join(grid, ["pair", "bx", "by"], "left")
+        .fillna(0.0, subset=["g"])
+    )
+    left = Window.partitionBy("pair", "by").orderBy("bx").rowsBetween(Window.unboundedPreceding, -1)
+    q = dense.withColumn("q", F.coalesce(F.sum("g").over(left), F.lit(0.0)))
+    above = Window.partitionBy("pair", "bx").orderBy(F.desc("by")).rowsBetween(Window.unboundedPreceding, -1)
+    p = q.withColumn("above", F.coalesce(F.sum("q").over(above), F.lit(0.0)))
+    return p.groupBy("pair").agg(F.sum(F.col("g") * F.col("above")).alias("d_cross"))
+
+
+def kendall_from_ranks(ranked: DataFrame, strips: int | None = None) -> DataFrame:
     """``(pair, kendall)``: tau-b = (n0 - n1 - n2 + n3 - 2D) / sqrt((n0 - n1)(n0 - n2)).
 
     n0 counts all pairs, n1/n2 pairs tied on x/y, n3 pairs tied on both, and D
     discordant pairs. Both axes are cut into rank strips that keep ties
-    together; D adds the discordance between strip cells (from the
+    together; D adds the discordance between strip cells (from the dense
     strips-by-strips grid), within each x strip and each y strip, minus the
     within-cell part counted twice. ``ranked`` holds pair, x, y, w and the
     per-axis weights below each value (``belowx``, ``belowy``).
     """
-    n_pair = ranked.groupBy("pair").agg(F.sum("w").alias("n"))
-    cells = ranked.join(n_pair, "pair").select(
+    n_pair = ranked.groupBy("pair").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("points"))
+    if strips is None:
+        most = n_pair.agg(F.max("points")).first()[0] or 0
+        strips = strip_count(most)
+    cells = ranked.join(n_pair.drop("points"), "pair").select(
         "pair", "x", "y", "w", "cx", "cy", "n",
         F.least(F.floor(F.col("belowx") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("bx"),
         F.least(F.floor(F.col("belowy") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("by"),
     ).persist()
-    # The strip grid holds at most strips x strips cells per pair, so it is
-    # brought to the driver to count discordance between cells exactly.
-    grid = cells.groupBy("pair", "bx", "by").agg(F.sum("w").alias("g")).collect()
-    cross_rows = []
-    for pair in sorted({r["pair"] for r in grid}):
-        g = np.zeros((strips, strips))
-        for r in grid:
-            if r["pair"] == pair:
-                g[r["bx"], r["by"]] += r["g"]
-        # points in cells with a smaller bx and a larger by than (bx, by)
-        smaller_x = np.cumsum(g, axis=0) - g
-        above = np.cumsum(smaller_x[:, ::-1], axis=1)[:, ::-1] - smaller_x
-        cross_rows.append((int(pair), float((g * above).sum())))
-    cross = cells.sparkSession.createDataFrame(cross_rows, "pair int, d_cross double")
+    cross = cross_cell_discordance(cells, strips)
     schema = "pair int, d double, dc double"
     dx = cells.groupBy("pair", "bx").applyInPandas(_x_strip, schema).groupBy("pair").agg(F.sum("d").alias("dx"), F.sum("dc").alias("dc"))
     dy = cells.groupBy("pair", "by").applyInPandas(_y_strip, schema).groupBy("pair").agg(F.sum("d").alias("dy"))
@@ -191,7 +212,7 @@ def kendall_from_ranks(ranked: DataFrame, strips: int = 16) -> DataFrame:
     return parts.select("pair", F.when(F.col("n") >= 2, F.try_divide(num, den)).alias("kendall"))
 
 
-def kendall_pairs(points: DataFrame, strips: int = 16) -> DataFrame:
+def kendall_pairs(points: DataFrame, strips: int | None = None) -> DataFrame:
     pts = weighted_points(points)
     ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"])
     return kendall_from_ranks(ranked, strips)
