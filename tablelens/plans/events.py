@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import events
+from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 # The fixed time at which the dashboard and quota figures are taken.
@@ -68,8 +69,11 @@ def collaboration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.collaboration_stats(read_table(spark, base_dir, "activity_log"))
 
 
-def retain_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.retain_latest(_audit(spark, base_dir), 10000)
+def retain_latest(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The newest 10,000 distinct audit events, written over the retained table."""
+    path = table or new_output_dir(spark, "retained-audit")
+    events.retain_latest(_audit(spark, base_dir), 10000).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:

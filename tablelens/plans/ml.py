@@ -66,23 +66,51 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.classification_report(logistic_regression(spark, base_dir))
 
 
+def _test_accuracy(pred: DataFrame) -> float | None:
+    test = pred.where(F.col("split") == "test")
+    return test.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four models on one split; the fits run as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
     reg = _regression(spark, base_dir).persist()
     cls, labels = _classification(spark, base_dir)
     cls = cls.persist()
-    results = []
-    for name, model in (("linear_regression", models.fit_linear(reg)), ("forest_regression", models.fit_forest_regressor(reg))):
-        m = models.regression_metrics(models.regression_predictions(model, reg, ID)).first()
-        results.append((name, "regression", "r2", m["r2"]))
-    for name, model in (("logistic_regression", models.fit_logistic(cls)), ("forest_classification", models.fit_forest_classifier(cls))):
-        pred = models.class_predictions(model, cls, ID, labels).where(F.col("split") == "test")
-        acc = pred.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
-        results.append((name, "classification", "accuracy", acc))
+
+    def regression(name, fit):
+        m = models.regression_metrics(models.regression_predictions(fit(reg), reg, ID)).first()
+        return name, "regression", "r2", m["r2"]
+
+    def classification(name, fit):
+        return name, "classification", "accuracy", _test_accuracy(models.class_predictions(fit(cls), cls, ID, labels))
+
+    jobs = [
+        (regression, "linear_regression", models.fit_linear),
+        (regression, "forest_regression", models.fit_forest_regressor),
+        (classification, "logistic_regression", models.fit_logistic),
+        (classification, "forest_classification", models.fit_forest_classifier),
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda j: j[0](j[1], j[2]), jobs))
     reg.unpersist()
     cls.unpersist()
     return models.compare(results, spark)
 
 
+def forest_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout MSE and R² of the random-forest regressor."""
+    return models.regression_metrics(forest_regression(spark, base_dir))
+
+
+def forest_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout accuracy of the random-forest classifier."""
+    pred = forest_classification(spark, base_dir)
+    test = pred.where(F.col("split") == "test")
+    return test.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
+
+
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.importances(models.fit_forest_regressor(_regression(spark, base_dir)), FEATURES, spark)
 

@@ -89,8 +89,9 @@ def run_steps(df: DataFrame, steps: list[Step]) -> tuple[DataFrame, list[tuple[i
 
 
 def run_pipeline(spark: SparkSession, base_dir: str, pipeline_id: int, out_path: str | None = None):
-    """Run a saved pipeline over the customer dataset, write the output and
-    return (output path, per-step rows).
+    """Run a saved pipeline over the customer dataset, write the output (and the
+    per-step rows next to it, in ``<output>-steps``) and return (output path,
+    per-step rows).
 
     Per-step rows: (pipeline_id, step_index, step_type, status, rows_after, columns_after).
     """
@@ -104,6 +105,7 @@ def run_pipeline(spark: SparkSession, base_dir: str, pipeline_id: int, out_path:
         n = obs.get["rows"] if ran else last_rows
         last_rows = n
         rows.append((pipeline_id, i, step.step_type, "applied" if ran else "skipped", n, width))
+    spark.createDataFrame(rows, METRICS_SCHEMA).write.mode("overwrite").parquet(out_path.rstrip("/") + "-steps")
     return out_path, rows
 
 

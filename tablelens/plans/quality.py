@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import quality
+from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 
@@ -56,8 +57,11 @@ def validate_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.pattern_check(spark, _facts(spark, base_dir), "phone", "numeric")
 
 
-def quality_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_assessment(spark, _facts(spark, base_dir))
+def quality_assessment(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Scorecard of the customer dataset from shared scans, written as a table."""
+    path = table or new_output_dir(spark, "quality-scorecard")
+    quality.quality_assessment(spark, _facts(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
