@@ -117,7 +117,10 @@ def calinski_harabasz(points: DataFrame, label: str, dims: int, features: str =
     return spark.createDataFrame([(score, n, k)], "score double, n bigint, k int")
 
 
-def _silhouette_sums(anchor_pdf: pd.DataFrame, dims: int):
+def _silhouette_sums(anchor_pdf: pd.DataFrame, dims: int, chunk: int = 256):
+    """Per point batch: summed distances from every anchor to the batch's points
+    of each label. Points are taken ``chunk`` at a time so the anchors-by-chunk
+    difference array stays small whatever the batch size."""
     anchors = np.array(anchor_pdf["features"].tolist(), dtype=float).reshape(-1, dims)
     ids = anchor_pdf["_aid"].to_numpy()
 
@@ -130,7 +133,10 @@ def _silhouette_sums(anchor_pdf: pd.DataFrame, dims: int):
             out = []
             for lab in np.unique(labels):
                 sel = pts[labels == lab]
-                dist = np.sqrt(((anchors[:, None, :] - sel[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
+                dist = np.zeros(len(anchors))
+                for start in range(0, len(sel), chunk):
+                    part = sel[start:start + chunk]
+                    dist += np.sqrt(((anchors[:, None, :] - part[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
                 out.append(pd.DataFrame({"_aid": ids, "_label": lab, "s": dist, "c": np.int64(len(sel))}))
             yield pd.concat(out)
     return run

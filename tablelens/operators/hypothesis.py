@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import as_double
 from tablelens.functions.distributions import chi2_upper, f_upper, normal_quantile, normal_upper, t_two_sided
-from tablelens.operators.ordering import prefix_sum
+from tablelens.operators.ordering import expand_positions, prefix_sum
 from tablelens.operators.profile import level_grid, melt_numeric
 
 ALPHA = 0.05
@@ -93,8 +93,6 @@ SW_LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 SW_LARGE_LOGSD = (-0.4803, -0.082676, 0.0030302)
 # Sample size up to which the p-value approximation is calibrated.
 SW_CALIBRATED_N = 5000
-# Positions per block when expanding value counts into sorted positions.
-POSITION_BLOCK = 4096
 
 
 def _poly_expr(coefs, x: Column) -> Column:
@@ -104,19 +102,6 @@ def _poly_expr(coefs, x: Column) -> Column:
     return out
 
 
-def expand_positions(counts: DataFrame, start: str, count: str, out: str = "pos") -> DataFrame:
-    """One row per position start+1 .. start+count, expanded in blocks so a value
-    with a huge count is spread over many rows before the second expansion."""
-    blk = POSITION_BLOCK
-    lo = F.col(start) + 1
-    hi = F.col(start) + F.col(count)
-    blocks = counts.withColumn("_blk", F.explode(F.sequence(F.floor(lo / blk), F.floor(hi / blk))))
-    blocks = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism)
-    first = F.greatest(lo, F.col("_blk") * blk)
-    last = F.least(hi, F.col("_blk") * blk + blk - 1)
-    return blocks.withColumn(out, F.explode(F.sequence(first.cast("long"), last.cast("long")))).drop("_blk")
-
-
 def shapiro_wilk(df: DataFrame, columns: list[str]) -> DataFrame:
     """Shapiro-Wilk W and its p-value per column (columns with n <= 3 give no row).
 

@@ -121,11 +121,36 @@ def average_ranks(df: DataFrame, keys: list[str], value: str, out: str = "rank")
     return df.join(ranked, [*keys, value])
 
 
+# Positions per block when expanding counts into consecutive positions.
+POSITION_BLOCK = 4096
+
+
+def expand_positions(counts: DataFrame, start: str, count: str, out: str = "pos") -> DataFrame:
+    """One row per position start+1 .. start+count, expanded in blocks so a value
+    with a huge count is spread over many rows before the second expansion."""
+    blk = POSITION_BLOCK
+    lo = F.col(start) + 1
+    hi = F.col(start) + F.col(count)
+    blocks = counts.withColumn("_blk", F.explode(F.sequence(F.floor(lo / blk), F.floor(hi / blk))))
+    blocks = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism)
+    first = F.greatest(lo, F.col("_blk") * blk)
+    last = F.least(hi, F.col("_blk") * blk + blk - 1)
+    return blocks.withColumn(out, F.explode(F.sequence(first.cast("long"), last.cast("long")))).drop("_blk")
+
+
 def row_positions(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
-    """Number rows 0..n-1 by ``order`` (ties between fully equal rows broken
-    arbitrarily) without sorting everything in one task."""
+    """Number rows 0..n-1 by ``order`` without sorting everything in one task.
+
+    When the rows carry only the order columns, rows tied on all of them are
+    interchangeable: their count is expanded into consecutive positions in
+    blocks, so even a very large group of copies is spread over many tasks.
+    Otherwise ties are numbered by a window over the tie group.
+    """
     counted = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_c"))
     offsets = prefix_sum(counted, [], list(order), "_c", out="_start")
+    if set(df.columns) <= set(order):
+        expanded = expand_positions(offsets, "_start", "_c", out="_p")
+        return expanded.select(*df.columns, (F.col("_p") - 1).alias(out))
     tie = Window.partitionBy(*order).orderBy(*order)
     # Rows equal on every order column are interchangeable: number them inside
     # their tie group (the group is one key of this window, hence one task).

@@ -87,3 +87,14 @@ SELECT store_id, CAST(isodow(day) - 1 AS INTEGER) AS weekday, avg(value) AS mean
 FROM p WHERE store_id IN (SELECT store_id FROM p GROUP BY store_id HAVING count(*) >= 24)
 GROUP BY store_id, weekday
 """
+
+ORDER_SERIES_SQL = r"""
+WITH p AS (
+  SELECT record_id,
+         coalesce(try_strptime(regexp_replace(signup_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d'),
+                  try_strptime(regexp_replace(signup_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%dT%H:%M:%S')) AS signup_ts
+  FROM customer_records
+)
+SELECT row_number() OVER (ORDER BY signup_ts, record_id) - 1 AS position, record_id, signup_ts
+FROM p WHERE signup_ts IS NOT NULL
+"""
