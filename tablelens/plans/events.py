@@ -132,3 +132,76 @@ l AS (
 )
 SELECT host, ts, metric, value FROM l WHERE value IS NOT NULL AND NOT isnan(value)
 """
+
+APPROX_TOP_CLIENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, client_id) AS INTEGER) AS rank, client_id, count(*) AS approx_requests
+FROM api_requests GROUP BY client_id QUALIFY rank <= 10
+"""
+
+RETAIN_LATEST_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM audit_log)
+SELECT event_id, event_type, user_id, ts, ip_address, user_agent, session_id FROM e ORDER BY ts DESC, event_id LIMIT 10000
+"""
+
+ACTIVITY_FEED_SQL = """
+WITH a AS (SELECT DISTINCT ON (activity_id) * FROM activity_log WHERE details['project_id'] = 'prj-00-0001')
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, activity_id) AS INTEGER) AS rank, activity_id, action, user_id, ts
+FROM a QUALIFY rank <= 50
+"""
+
+METRIC_ALERTS_SQL = METRIC_SAMPLES_INGEST_SQL.replace(
+    "SELECT host, ts, metric, value FROM l WHERE value IS NOT NULL AND NOT isnan(value)",
+    """SELECT * FROM (
+  SELECT host, ts, metric, value,
+         CASE WHEN value >= CASE metric WHEN 'cpu' THEN 95 WHEN 'memory' THEN 95 ELSE 98 END THEN 'critical'
+              WHEN value > CASE metric WHEN 'cpu' THEN 80 WHEN 'memory' THEN 85 ELSE 90 END THEN 'warning' END AS level
+  FROM l WHERE value IS NOT NULL AND NOT isnan(value)
+) WHERE level IS NOT NULL""",
+)
+
+METRIC_SUMMARY_SQL = METRIC_SAMPLES_INGEST_SQL.replace(
+    "SELECT host, ts, metric, value FROM l WHERE value IS NOT NULL AND NOT isnan(value)",
+    """SELECT host, metric, time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(*) AS samples, avg(value) AS mean,
+       min(value) AS min, max(value) AS max
+FROM l WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL""",
+)
+
+_SCORED_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM audit_log),
+f AS (
+  SELECT *, {_FLAG.format(key='failed_attempt')} AS failed, {_FLAG.format(key='admin_action')} AS admin,
+         {_FLAG.format(key='bulk_operation')} AS bulk
+  FROM e
+),
+s AS (
+  SELECT *, CAST(least(100, CASE event_type WHEN 'user_login' THEN 10 WHEN 'user_logout' THEN 5 WHEN 'user_created' THEN 30
+                                           WHEN 'user_deleted' THEN 80 WHEN 'data_uploaded' THEN 40 WHEN 'data_deleted' THEN 70
+                                           WHEN 'permission_granted' THEN 50 WHEN 'security_violation' THEN 90
+                                           WHEN 'system_config_changed' THEN 60 ELSE 20 END
+                           + CASE WHEN failed THEN 20 ELSE 0 END + CASE WHEN admin THEN 15 ELSE 0 END
+                           + CASE WHEN bulk THEN 10 ELSE 0 END) AS INTEGER) AS risk_score
+  FROM f
+),
+a AS (
+  SELECT alert_event_id AS event_id, arg_min(acknowledged_by, (acknowledged_at, acknowledged_by IS NULL, acknowledged_by)) AS acknowledged_by,
+         min(acknowledged_at) AS acknowledged_at
+  FROM alert_acks GROUP BY alert_event_id
+)
+"""
+
+RISK_ALERTS_SQL = _SCORED_SQL + """
+SELECT s.event_id, user_id, ts, event_type, risk_score, CASE WHEN risk_score >= 90 THEN 'critical' ELSE 'high' END AS severity,
+       a.event_id IS NOT NULL AS acknowledged, a.acknowledged_by, a.acknowledged_at
+FROM s LEFT JOIN a USING (event_id) WHERE risk_score > 70
+"""
+
+SECURITY_SUMMARY_SQL = _SCORED_SQL + """
+SELECT TIMESTAMPTZ '2024-07-01 00:00:00+00' AS as_of,
+       count_if(ts > TIMESTAMPTZ '2024-06-30 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00') AS events_24h,
+       count_if(ts > TIMESTAMPTZ '2024-06-30 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND risk_score > 70) AS high_risk_24h,
+       count_if(ts > TIMESTAMPTZ '2024-06-30 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND event_type = 'user_login' AND failed) AS failed_logins_24h,
+       count_if(risk_score > 70 AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+                AND (a.acknowledged_at IS NULL OR a.acknowledged_at > TIMESTAMPTZ '2024-07-01 00:00:00+00')) AS open_alerts,
+       count_if(event_type = 'system_config_changed' AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00') AS config_changes
+FROM s LEFT JOIN a USING (event_id)
+"""

@@ -146,3 +146,12 @@ def cleaning_quality_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     after_rows = {r[0]: r[1] for r in quality.scorecard_rows(quality.quality_facts(after))}
     rows = [(d, before_rows[d], after_rows[d], after_rows[d] - before_rows[d]) for d in (*quality.DIMENSIONS, "overall")]
     return spark.createDataFrame(rows, "dimension string, before double, after double, gain double")
+
+
+# Reference SQL (DuckDB dialect) for the saved roll-up pipeline, used by the tests.
+
+SAVED_ROLLUP_RUN_SQL = """
+SELECT segment, avg(CASE WHEN isnan(income) THEN NULL ELSE income END) AS income_mean,
+       coalesce(sum(CASE WHEN isnan(spending) THEN NULL ELSE spending END), 0) AS spending_sum, count(record_id) AS record_id_count
+FROM customer_records WHERE segment IS NOT NULL GROUP BY segment
+"""

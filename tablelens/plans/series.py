@@ -98,3 +98,32 @@ WITH p AS (
 SELECT row_number() OVER (ORDER BY signup_ts, record_id) - 1 AS position, record_id, signup_ts
 FROM p WHERE signup_ts IS NOT NULL
 """
+
+STORE_ANOMALY_DAYS_SQL = _SERIES_SQL + """,
+q AS (SELECT store_id, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM p GROUP BY store_id)
+SELECT store_id, day, value, CASE WHEN value > q3 + 1.5 * (q3 - q1) THEN 'high' ELSE 'low' END AS side,
+       q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high
+FROM p JOIN q USING (store_id)
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
+
+STORE_SALES_DRIVERS_SQL = """
+WITH d AS (
+  SELECT DISTINCT * FROM daily_metrics
+), r AS (
+  SELECT store_id, sales AS y, marketing_spend AS x1, competitor_price AS x2 FROM d
+  WHERE sales IS NOT NULL AND NOT isnan(sales) AND marketing_spend IS NOT NULL AND NOT isnan(marketing_spend)
+    AND competitor_price IS NOT NULL AND NOT isnan(competitor_price)
+), m AS (
+  SELECT store_id, count(*) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2,
+         covar_pop(x1, x1) AS c11, covar_pop(x2, x2) AS c22, covar_pop(x1, x2) AS c12,
+         covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y, var_pop(y) AS cyy
+  FROM r GROUP BY store_id
+), b AS (
+  SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1, (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) AS b2
+  FROM m WHERE n >= 3 AND c11 * c22 > 0 AND c11 * c22 - c12 * c12 > 1e-12 * c11 * c22
+)
+SELECT store_id, n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_marketing, b2 AS coef_competitor,
+       CASE WHEN cyy > 0 THEN (b1 * c1y + b2 * c2y) / cyy END AS r2
+FROM b
+"""
