@@ -105,3 +105,45 @@ def insight_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     pts.unpersist()
     return spark.createDataFrame(rows, "rule string, severity string, value double, reducible boolean")
+
+
+# Reference SQL (DuckDB dialect) for some insight scans, used by the tests.
+
+_NUMERIC_LONG_SQL = """
+WITH long AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM (UNPIVOT (SELECT CAST(record_id AS DOUBLE) AS record_id, CAST(age AS DOUBLE) AS age, income, spending, satisfaction, score,
+                        discount_rate FROM customer_records)
+        ON record_id, age, income, spending, satisfaction, score, discount_rate INTO NAME column_name VALUE value)
+)
+"""
+
+INSIGHT_SKEW_SQL = _NUMERIC_LONG_SQL + """
+SELECT 'distribution' AS type, CASE WHEN s > 0 THEN 'right_skew' ELSE 'left_skew' END AS rule,
+       CASE WHEN abs(s) > 2 THEN 'medium' ELSE 'low' END AS severity, column_name AS subject, s AS value
+FROM (SELECT column_name, skewness(value) AS s FROM long GROUP BY column_name) WHERE abs(s) > 1
+"""
+
+INSIGHT_VARIABILITY_SQL = """
+WITH long AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM (UNPIVOT (SELECT CAST(age AS DOUBLE) AS age, income, spending, satisfaction, score, discount_rate FROM customer_records)
+        ON age, income, spending, satisfaction, score, discount_rate INTO NAME column_name VALUE value)
+), s AS (SELECT column_name, 100 * stddev_samp(value) / abs(avg(value)) AS cv FROM long GROUP BY column_name HAVING avg(value) <> 0)
+SELECT 'variability' AS type, CASE WHEN cv > 50 THEN 'high_variability' ELSE 'low_variability' END AS rule, 'info' AS severity,
+       column_name AS subject, cv AS value
+FROM s WHERE cv > 50 OR cv < 10
+"""
+
+INSIGHT_CARDINALITY_SQL = """
+WITH t AS (
+  SELECT count(*) AS n, count(DISTINCT name) AS name, count(DISTINCT email) AS email, count(DISTINCT phone) AS phone,
+         count(DISTINCT segment) AS segment, count(DISTINCT signup_date) AS signup_date, count(DISTINCT notes) AS notes
+  FROM customer_records
+), r AS (
+  SELECT column_name, d / n AS ratio FROM (UNPIVOT t ON name, email, phone, segment, signup_date, notes INTO NAME column_name VALUE d)
+)
+SELECT 'cardinality' AS type, CASE WHEN ratio < 0.05 THEN 'grouping_key' ELSE 'identifier' END AS rule,
+       CASE WHEN ratio < 0.05 THEN 'low' ELSE 'medium' END AS severity, column_name AS subject, ratio AS value
+FROM r WHERE ratio < 0.05 OR ratio > 0.95
+"""

@@ -85,3 +85,61 @@ SELECT 'phone' AS column_name, count(phone) AS checked,
             ELSE count_if(regexp_full_match(phone, '\+?[1-9][0-9]{0,15}')) / count(phone) END AS validity
 FROM customer_records
 """
+
+# Columns of the customer dataset and their kinds, for the reference SQL below.
+_CUSTOMER_KINDS = [
+    ("record_id", "integer"), ("name", "text"), ("email", "text"), ("phone", "text"), ("age", "integer"),
+    ("income", "double"), ("spending", "double"), ("satisfaction", "double"), ("score", "double"),
+    ("discount_rate", "double"), ("segment", "text"), ("signup_date", "text"), ("is_active", "boolean"), ("notes", "text"),
+]
+
+
+def _present(c: str, kind: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if kind == "double" else c
+
+
+_FACTS_SQL = "WITH t AS (SELECT count(*) AS n, " + ", ".join(
+    f"count({_present(c, k)}) AS v_{c}, count(DISTINCT {_present(c, k)}) AS d_{c}" for c, k in _CUSTOMER_KINDS
+) + " FROM customer_records)\n"
+
+COMPLETENESS_SQL = _FACTS_SQL + " UNION ALL ".join(
+    f"SELECT 'column' AS scope, '{c}' AS column_name, n - v_{c} AS missing, n AS cells, "
+    f"CASE WHEN n = 0 THEN 1.0 ELSE 1 - (n - v_{c}) / n END AS score FROM t"
+    for c, _ in _CUSTOMER_KINDS
+) + " UNION ALL SELECT 'dataset', '*', " + " + ".join(f"(n - v_{c})" for c, _ in _CUSTOMER_KINDS) + f", n * {len(_CUSTOMER_KINDS)}, " + (
+    "CASE WHEN n = 0 THEN 1.0 ELSE 1 - (" + " + ".join(f"(n - v_{c})" for c, _ in _CUSTOMER_KINDS) + f") / (n * {len(_CUSTOMER_KINDS)}) END FROM t"
+)
+
+UNIQUENESS_SQL = _FACTS_SQL + " UNION ALL ".join(
+    f"SELECT 'column' AS scope, '{c}' AS column_name, v_{c} - d_{c} AS duplicates, "
+    f"CASE WHEN v_{c} = 0 THEN 0.0 ELSE d_{c} / v_{c} END AS score FROM t"
+    for c, _ in _CUSTOMER_KINDS
+) + """ UNION ALL SELECT 'dataset', '*', n - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)),
+       CASE WHEN n = 0 THEN 1.0 ELSE (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)) / n END FROM t"""
+
+COLUMN_QUALITY_SQL = _FACTS_SQL.replace(
+    " FROM customer_records)", ", " + ", ".join(f"count_if(length({c}) <= 1000) AS s_{c}" for c, k in _CUSTOMER_KINDS if k == "text")
+    + " FROM customer_records)"
+) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, v_{c} / n AS completeness, CASE WHEN v_{c} = 0 THEN 0.0 ELSE d_{c} / v_{c} END AS uniqueness, "
+    + (f"CASE WHEN v_{c} = 0 THEN 1.0 ELSE s_{c} / v_{c} END" if k == "text" else "1.0") + " AS length_ok, "
+    + f"(v_{c} / n + CASE WHEN v_{c} = 0 THEN 0.0 ELSE d_{c} / v_{c} END + "
+    + (f"CASE WHEN v_{c} = 0 THEN 1.0 ELSE s_{c} / v_{c} END" if k == "text" else "1.0") + ") / 3 AS score FROM t"
+    for c, k in _CUSTOMER_KINDS
+)
+
+ACCURACY_SQL = """
+WITH h AS (
+  SELECT count(age) AS n_age, count_if(age < 0 OR age > 150) AS h_age,
+         count(CASE WHEN isnan(discount_rate) THEN NULL ELSE discount_rate END) AS n_rate,
+         count_if(NOT isnan(discount_rate) AND (discount_rate < 0 OR discount_rate > 100)) AS h_rate
+  FROM customer_records
+), c AS (
+  SELECT 'age' AS column_name, h_age AS hits, CASE WHEN n_age = 0 THEN 1.0 ELSE greatest(0, 1 - h_age / n_age) END AS score FROM h
+  UNION ALL SELECT 'discount_rate', h_rate, CASE WHEN n_rate = 0 THEN 1.0 ELSE greatest(0, 1 - h_rate / n_rate) END FROM h
+  UNION ALL SELECT unnest(['record_id', 'name', 'email', 'phone', 'income', 'spending', 'satisfaction', 'score', 'segment',
+                           'signup_date', 'is_active', 'notes']), 0, 1.0
+)
+SELECT 'column' AS scope, column_name, hits, score FROM c
+UNION ALL SELECT 'dataset', '*', sum(hits), (sum(score) / 14) FROM c
+"""
