@@ -165,3 +165,38 @@ def dense_codes(values: DataFrame, value: str, out: str = "code") -> DataFrame:
     distinct = values.select(value).distinct().withColumn("_one", F.lit(1))
     coded = prefix_sum(distinct, [], [value], "_one", out=out)
     return coded.select(value, F.col(out).cast("long").alias(out))
+
+
+def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles per key by linear interpolation at rank p*(n-1), without
+    holding a key's values in one buffer.
+
+    Distinct values are counted and ranked by range-blocked prefix sums; the
+    wanted ranks (two per probability and key, a bounded table) are broadcast
+    and matched to the value whose rank interval holds them. Returns ``keys``
+    plus an array ``q`` of the quantiles in ``probs`` order (NULL without values).
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_sum(counts, keys, [value], "_c", out="_below")
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    wanted = sizes.select(
+        *keys, "_n",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("_q"),
+    ).select(*keys, F.col("_q.i").alias("_i"), (F.col("_q.p") * (F.col("_n") - 1)).alias("_pos"))
+    wanted = wanted.select(
+        *keys, "_i", "_pos",
+        F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_r"),
+    ).distinct()
+    # One row per key, probability and rank, so at most 2 x probs rows per key.
+    hit = ranked.join(F.broadcast(wanted), keys).where(
+        (F.col("_r") >= F.col("_below")) & (F.col("_r") < F.col("_below") + F.col("_c"))
+    )
+    per_prob = hit.groupBy(*keys, "_i", "_pos").agg(
+        F.max_by(value, F.col("_r")).alias("_hi"), F.min_by(value, F.col("_r")).alias("_lo")
+    )
+    q = per_prob.select(
+        *keys, "_i", (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("_v")
+    )
+    gathered = q.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_i", "_v"))).alias("_l"))
+    out = gathered.select(*keys, F.transform("_l", lambda x: x["_v"]).alias("q"))
+    return values.select(*keys).distinct().join(out, keys, "left")

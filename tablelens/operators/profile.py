@@ -61,16 +61,26 @@ def sample_kurtosis(n: Column, g2: Column, constant: Column) -> Column:
     )
 
 
-def describe(df: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
+def describe(df: DataFrame, columns: list[str] | None = None, quantiles: str = "exact") -> DataFrame:
     """Moments, quartiles, 95% confidence interval and IQR outliers per column.
 
-    One aggregation gives the moments and quartiles; the fences (one row per
-    column, so the broadcast is bounded by the schema) are joined back to count
-    values strictly outside them.
+    One aggregation gives the moments; the fences (one row per column, so the
+    broadcast is bounded by the schema) are joined back to count values
+    strictly outside them. ``quantiles`` picks how quartiles are found:
+    ``"exact"`` (Spark's ``percentile``, one buffer of distinct values per
+    column), ``"ranked"`` (exact, from range-blocked ranks, for columns with
+    very many distinct values) or ``"approx"`` (a quantile sketch).
     """
+    from tablelens.operators.ordering import rank_quantiles
+
     columns = columns if columns is not None else numeric_columns(df)
     long = melt_numeric(df, columns)
-    pct = (F.percentile_approx("value", QUARTILES, 10000) if approx else F.percentile("value", QUARTILES))
+    if quantiles == "approx":
+        pct = F.percentile_approx("value", QUARTILES, 10000)
+    elif quantiles == "exact":
+        pct = F.percentile("value", QUARTILES)
+    else:
+        pct = F.lit(None).cast("array<double>")
     stats = long.groupBy("column_name", "ord").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -81,6 +91,9 @@ def describe(df: DataFrame, columns: list[str] | None = None, approx: bool = Fal
         F.skewness("value").alias("_g1"),
         F.kurtosis("value").alias("_g2"),
     )
+    if quantiles == "ranked":
+        ranks = rank_quantiles(long, ["column_name"], "value", QUARTILES)
+        stats = stats.drop("_q").join(ranks.withColumnRenamed("q", "_q"), "column_name", "left")
     constant = F.col("min") == F.col("max")
     q1, med, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double"), F.col("_q")[2].cast("double")
     stats = stats.select(

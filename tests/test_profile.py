@@ -75,3 +75,16 @@ def test_level_grid_keeps_zero_cells(spark):
     df = spark.createDataFrame([("x", True), ("y", False), (None, True)], "a string, b boolean")
     got = {(r["a"], r["b"]): r["count"] for r in profile.level_grid(df, "a", "b").collect()}
     assert got == {("x", True): 1, ("x", False): 0, ("y", True): 0, ("y", False): 1}
+
+
+def test_ranked_quartiles_equal_exact(spark):
+    rng = np.random.RandomState(11)
+    pdf = pd.DataFrame({"a": rng.randint(0, 20, 400).astype(float), "b": rng.normal(size=400)})
+    pdf.loc[::7, "b"] = np.nan
+    df = spark.createDataFrame(pdf)
+    exact = {r["column_name"]: r for r in profile.describe(df, ["a", "b"], quantiles="exact").collect()}
+    ranked = {r["column_name"]: r for r in profile.describe(df, ["a", "b"], quantiles="ranked").collect()}
+    for c in ("a", "b"):
+        for k in ("q1", "median", "q3", "outlier_count"):
+            assert ranked[c][k] == pytest.approx(exact[c][k], abs=1e-12), (c, k)
+        assert ranked[c]["median"] == pytest.approx(pdf[c].median())
