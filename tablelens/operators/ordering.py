@@ -50,6 +50,15 @@ def block_boundaries(df: DataFrame, keys: list[str], column: str, blocks: int) -
     return out
 
 
+def _literal(v) -> Column:
+    """A literal column for a collected value, structs included."""
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return F.struct(*[_literal(v[f]).alias(f) for f in v.__fields__])
+    return F.lit(v)
+
+
 def _block_of(df: DataFrame, keys: list[str], column: str, bounds: dict) -> Column:
     dt = df.schema[column].dataType
     arr_type = T.ArrayType(dt)
@@ -65,7 +74,8 @@ def _block_of(df: DataFrame, keys: list[str], column: str, bounds: dict) -> Colu
         key = F.struct(*[F.col(k) for k in keys])
         pairs = []
         for k, values in bounds.items():
-            pairs += [F.struct(*[F.lit(v).alias(name) for v, name in zip(k, keys)]), lit_array(values)]
+            key_type = T.StructType([df.schema[name] for name in keys])
+            pairs += [F.struct(*[_literal(v).alias(name) for v, name in zip(k, keys)]).cast(key_type), lit_array(values)]
         lookup = F.create_map(*pairs)
         arr = F.coalesce(F.try_element_at(lookup, key), lit_array([]))
     return F.size(F.filter(arr, lambda b: b <= F.col(column)))

@@ -61,15 +61,16 @@ def sample_kurtosis(n: Column, g2: Column, constant: Column) -> Column:
     )
 
 
-def describe(df: DataFrame, columns: list[str] | None = None, quantiles: str = "exact") -> DataFrame:
+def describe(df: DataFrame, columns: list[str] | None = None, quantiles: str = "ranked") -> DataFrame:
     """Moments, quartiles, 95% confidence interval and IQR outliers per column.
 
     One aggregation gives the moments; the fences (one row per column, so the
     broadcast is bounded by the schema) are joined back to count values
     strictly outside them. ``quantiles`` picks how quartiles are found:
-    ``"exact"`` (Spark's ``percentile``, one buffer of distinct values per
-    column), ``"ranked"`` (exact, from range-blocked ranks, for columns with
-    very many distinct values) or ``"approx"`` (a quantile sketch).
+    ``"ranked"`` (exact, from range-blocked ranks; no task holds a whole
+    column), ``"exact"`` (Spark's ``percentile``: exact, faster on small
+    inputs, but one buffer of a column's distinct values) or ``"approx"``
+    (a quantile sketch).
     """
     from tablelens.operators.ordering import rank_quantiles
 
