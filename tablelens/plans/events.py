@@ -205,3 +205,42 @@ SELECT TIMESTAMPTZ '2024-07-01 00:00:00+00' AS as_of,
        count_if(event_type = 'system_config_changed' AND ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00') AS config_changes
 FROM s LEFT JOIN a USING (event_id)
 """
+
+ACTIVITY_VIOLATIONS_SQL = _SCORED_SQL + """,
+w AS (
+  SELECT event_id, user_id, ts, ip_address,
+         count(*) OVER win AS events_in_hour, sum(CASE WHEN failed THEN 1 ELSE 0 END) OVER win AS failures_in_hour
+  FROM (SELECT *, epoch_us(ts) AS t FROM s WHERE user_id IS NOT NULL)
+  WINDOW win AS (PARTITION BY user_id ORDER BY t RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)
+)
+SELECT event_id, user_id, ts, 'too_many_failures' AS violation, events_in_hour, CAST(failures_in_hour AS BIGINT) FROM w WHERE failures_in_hour > 5
+UNION ALL SELECT event_id, user_id, ts, 'unusual_volume', events_in_hour, CAST(failures_in_hour AS BIGINT) FROM w WHERE events_in_hour > 50
+UNION ALL SELECT event_id, user_id, ts, 'listed_ip', events_in_hour, CAST(failures_in_hour AS BIGINT) FROM w WHERE ip_address = '192.168.1.100'
+"""
+
+FAILED_LOGIN_BURSTS_SQL = _SCORED_SQL + """,
+fl AS (SELECT ts FROM s WHERE event_type = 'user_login' AND failed),
+b AS (SELECT to_timestamp(ceil(epoch(min(ts)) / 300) * 300) AS lo, max(ts) + INTERVAL 24 HOUR AS hi FROM fl),
+c AS (SELECT unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS check_time FROM b)
+SELECT check_time, count(*) AS failed_logins
+FROM c JOIN fl ON fl.ts > c.check_time - INTERVAL 24 HOUR AND fl.ts <= c.check_time
+GROUP BY check_time HAVING count(*) > 20
+"""
+
+USER_RISK_PROFILE_SQL = _SCORED_SQL + """,
+au AS (
+  SELECT user_id, count(*) AS audit_events, count_if(event_type = 'user_login' AND failed) AS failed_logins,
+         max(risk_score) AS max_risk, count_if(risk_score > 70) AS alerts, count_if(risk_score > 70 AND a.event_id IS NULL) AS open_alerts,
+         min(ts) AS af, max(ts) AS al
+  FROM s LEFT JOIN a USING (event_id) WHERE user_id IS NOT NULL GROUP BY user_id
+),
+ac AS (
+  SELECT user_id, count(*) AS activities, count(DISTINCT details['project_id']) AS projects, min(ts) AS bf, max(ts) AS bl
+  FROM (SELECT DISTINCT ON (activity_id) * FROM activity_log) WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT user_id, coalesce(audit_events, 0) AS audit_events, coalesce(failed_logins, 0) AS failed_logins,
+       CAST(max_risk AS INTEGER) AS max_risk, coalesce(alerts, 0) AS alerts, coalesce(open_alerts, 0) AS open_alerts,
+       coalesce(activities, 0) AS activities, coalesce(projects, 0) AS projects,
+       least(af, bf) AS first_seen, greatest(al, bl) AS last_seen
+FROM au FULL JOIN ac USING (user_id)
+"""
