@@ -280,25 +280,25 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(v, label)`` with label the smallest node id of v's component.
 
-    Each round maps every node with edges to the smallest id among itself and
-    its neighbours, then contracts the edges through that map (dropping edges
-    that fall inside a group). Contraction keeps connectivity and shrinks the
-    graph quickly; each node's label follows the maps of the rounds. Both the
-    labels and the remaining edges are checkpointed every round.
+    Edges are kept once, as (smaller id, larger id). Each round maps every node
+    to the smallest id among itself and its smaller neighbours (only smaller
+    neighbours can lower the minimum), then contracts the edges through that
+    map, dropping edges that fall inside a group. Contraction keeps
+    connectivity and shrinks the graph quickly; each node's label follows the
+    maps of the rounds. Labels and remaining edges are checkpointed every round.
     """
     labels = nodes.select("v", F.col("v").alias("label"))
-    cur = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    cur = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(F.col("a") != F.col("b")).distinct()
     for _ in range(max_rounds):
-        m = cur.groupBy("a").agg(F.min("b").alias("mb")).select(F.col("a").alias("node"), F.least("a", "mb").alias("m"))
-        m = m.checkpoint()
-        if m.where(F.col("node") != F.col("m")).limit(1).count() == 0:
-            break
+        m = cur.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("m")).checkpoint()
         ma = m.select(F.col("node").alias("a"), F.col("m").alias("ma"))
         mb = m.select(F.col("node").alias("b"), F.col("m").alias("mb"))
+        mapped = cur.join(ma, "a", "left").join(mb, "b", "left").select(
+            F.coalesce("ma", "a").alias("x"), F.coalesce("mb", "b").alias("y")
+        )
         cur = (
-            cur.join(ma, "a").join(mb, "b")
-            .where(F.col("ma") != F.col("mb"))
-            .select(F.col("ma").alias("a"), F.col("mb").alias("b"))
+            mapped.where(F.col("x") != F.col("y"))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
             .checkpoint()
         )
