@@ -81,3 +81,22 @@ def test_csv_and_json_exports_round_trip(spark, tmp_path):
     exports.write_json(df, str(tmp_path / "json"))
     j = {r["id"]: r for r in exports.read_json(spark, str(tmp_path / "json"), df.schema).collect()}
     assert j[2]["x"] is None and j[1]["s"] == 'a,b "q"' and j[2]["s"] == "  pad\nnext  "
+
+
+def test_read_csv_and_json_files(spark, tmp_path):
+    from tablelens.sources import files
+
+    # made-up staff rows with missing-value tokens and a quoted comma
+    (tmp_path / "staff.csv").write_text(
+        'name,age,salary,remote,hired\n"Lee, Ann",34,51000.5,True,2020-01-02\nBo,NA,N/A,false,2021-03-04\n'
+    )
+    df = files.read_csv(spark, str(tmp_path / "staff.csv"))
+    assert dict(df.dtypes) == {"name": "string", "age": "bigint", "salary": "double", "remote": "boolean", "hired": "string"}
+    rows = {r["name"]: r for r in df.collect()}
+    assert rows["Lee, Ann"]["salary"] == 51000.5 and rows["Bo"]["age"] is None and rows["Bo"]["remote"] is False
+    (tmp_path / "cols.json").write_text('{"a": {"0": "1", "1": "2"}, "b": {"0": "x", "1": null}}')
+    cols = files.read_json(spark, str(tmp_path / "cols.json"))
+    assert sorted(map(tuple, cols.collect()), key=str) == [(1, "x"), (2, None)]
+    (tmp_path / "recs.json").write_text('[{"a": 1, "b": "x"}, {"a": 2}]')
+    recs = files.read_json(spark, str(tmp_path / "recs.json"))
+    assert sorted((r["a"], r["b"]) for r in recs.collect()) == [(1, "x"), (2, None)]
