@@ -23,13 +23,23 @@ _SKETCHABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+# Above this many key groups one set of boundaries serves every group.
+MAX_KEYED_BOUNDARIES = 1000
+
+
 def block_boundaries(df: DataFrame, keys: list[str], column: str, blocks: int) -> dict:
     """Upper block boundaries of ``column`` per key group, computed once on the
     driver (at most ``blocks`` values per key), so every later use of them
-    assigns rows to the same blocks."""
+    assigns rows to the same blocks. With many key groups, boundaries over all
+    rows are shared by the groups (key ``()``): blocks stay ordered by value
+    within every group, only less even."""
     dt = df.schema[column].dataType
     if blocks <= 1:
         return {}
+    if keys:
+        groups = df.agg(F.approx_count_distinct(F.struct(*[F.col(k) for k in keys]))).first()[0] or 0
+        if groups > MAX_KEYED_BOUNDARIES:
+            return block_boundaries(df, [], column, blocks)
     if isinstance(dt, _SKETCHABLE):
         probs = [i / blocks for i in range(1, blocks)]
         rows = df.groupBy(*keys).agg(F.percentile_approx(column, probs, 1000).alias("_b")).collect()
@@ -68,7 +78,7 @@ def _block_of(df: DataFrame, keys: list[str], column: str, bounds: dict) -> Colu
 
     if not bounds:
         return F.lit(0)
-    if not keys:
+    if not keys or () in bounds:
         arr = lit_array(bounds.get((), []))
     else:
         key = F.struct(*[F.col(k) for k in keys])

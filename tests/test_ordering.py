@@ -26,3 +26,19 @@ def test_row_positions_and_codes(spark):
     assert [r["t"] for r in pos] == [1, 3, 5, 5]
     codes = dict(dense_codes(df, "s").collect())
     assert codes == {"a": 0, "b": 1, "c": 2}
+
+
+def test_prefix_sum_with_many_keys_shares_boundaries(spark):
+    from tablelens.operators import ordering
+
+    rng = np.random.RandomState(4)
+    pdf = pd.DataFrame({"k": rng.randint(0, 60, 2000), "v": rng.permutation(2000).astype(float), "w": 1})
+    old = ordering.MAX_KEYED_BOUNDARIES
+    ordering.MAX_KEYED_BOUNDARIES = 10
+    try:
+        got = prefix_sum(spark.createDataFrame(pdf), ["k"], ["v"], "w", blocks=5).toPandas()
+    finally:
+        ordering.MAX_KEYED_BOUNDARIES = old
+    exp = pdf.sort_values(["k", "v"]).assign(before=lambda d: d.groupby("k").cumcount())
+    m = got.merge(exp, on=["k", "v"], suffixes=("", "_e"))
+    assert len(m) == 2000 and (m["before"] == m["before_e"]).all()
