@@ -106,27 +106,39 @@ def spearman_pairs(points: DataFrame) -> DataFrame:
 
 
 def _discordant(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray) -> float:
-    """Weighted count of pairs with x_i < x_j and y_i > y_j (Fenwick tree on y ranks)."""
-    if len(xs) < 2:
+    """Weighted count of pairs with x_i < x_j and y_i > y_j.
+
+    After sorting by (x, y), these are the weighted inversions of the y
+    sequence. A bottom-up merge sort counts them level by level with NumPy:
+    at each level every left run is matched against its right neighbour by
+    one global ``searchsorted`` (run index times the rank range is added to
+    keep runs apart), then runs are merged by a stable sort.
+    """
+    n = len(xs)
+    if n < 2:
         return 0.0
     order = np.lexsort((ys, xs))
-    ys, ws = ys[order], ws[order]
-    ranks = np.searchsorted(np.unique(ys), ys) + 1
-    size = int(ranks.max())
-    tree = np.zeros(size + 1)
+    r = np.unique(ys[order], return_inverse=True)[1].astype(np.int64)
+    w = ws[order].astype(float)
+    big = int(r.max()) + 1
+    idx = np.arange(n)
     total = 0.0
-    seen = 0.0
-    for r, w in zip(ranks.tolist(), ws.tolist()):
-        i, below = r, 0.0
-        while i > 0:
-            below += tree[i]
-            i -= i & -i
-        total += w * (seen - below)
-        i = r
-        while i <= size:
-            tree[i] += w
-            i += i & -i
-        seen += w
+    size = 1
+    while size < n:
+        block = idx // (2 * size)
+        right = (idx % (2 * size)) >= size
+        left = ~right
+        key_left = block[left] * big + r[left]
+        cum = np.concatenate([[0.0], np.cumsum(w[left])])
+        blocks = np.arange(int(block.max()) + 1)
+        start = np.searchsorted(block[left], blocks, "left")
+        end = np.searchsorted(block[left], blocks, "right")
+        b = block[right]
+        at_or_below = cum[np.searchsorted(key_left, b * big + r[right], "right")] - cum[start[b]]
+        total += float((w[right] * ((cum[end[b]] - cum[start[b]]) - at_or_below)).sum())
+        merged = np.lexsort((r, block))
+        r, w = r[merged], w[merged]
+        size *= 2
     return total
 
 
