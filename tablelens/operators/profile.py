@@ -286,7 +286,7 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     w = (hi - lo) / bins
 
     def edge(i: Column) -> Column:
-        return F.when(i >= bins, F.lit(hi)).otherwise(F.lit(lo) + (i - 1) * F.lit(w))
+        return F.when(i > bins, F.lit(hi)).otherwise(F.lit(lo) + (i - 1) * F.lit(w))
 
     guess = F.least(F.greatest(F.floor((F.col("x") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
     b = values.withColumn("b", guess)

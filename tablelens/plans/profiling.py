@@ -164,3 +164,27 @@ DESCRIBE_CATEGORICAL_SQL = _TEXT_VALUES_SQL + """
 SELECT column_name, sum(count)::BIGINT AS count, count(*) AS unique, arg_min(value, (-count, value)) AS top, max(count) AS freq
 FROM c GROUP BY column_name
 """
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT income AS x FROM customer_records WHERE income IS NOT NULL AND NOT isnan(income)),
+b AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v
+),
+e AS (
+  SELECT i AS bin, lo + (i - 1) * ((hi - lo) / 20) AS lower, CASE WHEN i = 20 THEN hi ELSE lo + i * ((hi - lo) / 20) END AS upper
+  FROM b CROSS JOIN range(1, 21) t(i)
+)
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper,
+       (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 20 AND x <= upper))) AS count
+FROM e
+"""
+
+PREVIEW_SQL = """
+SELECT *, count(*) OVER () AS total_rows FROM customer_records
+ORDER BY record_id NULLS FIRST, name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, age NULLS FIRST, income NULLS FIRST,
+         spending NULLS FIRST, satisfaction NULLS FIRST, score NULLS FIRST, discount_rate NULLS FIRST, segment NULLS FIRST,
+         signup_date NULLS FIRST, is_active NULLS FIRST, notes NULLS FIRST
+LIMIT 10
+"""

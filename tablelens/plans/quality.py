@@ -143,3 +143,25 @@ WITH h AS (
 SELECT 'column' AS scope, column_name, hits, score FROM c
 UNION ALL SELECT 'dataset', '*', sum(hits), (sum(score) / 14) FROM c
 """
+
+VALIDATE_NUMERIC_SQL = r"""
+SELECT 'phone' AS column_name, count(phone) AS checked,
+       count(phone) - count_if(regexp_full_match(regexp_replace(phone, '^\s+|\s+$', '', 'g'),
+                                                 '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS invalid,
+       CASE WHEN count(phone) = 0 THEN 1.0
+            ELSE count_if(regexp_full_match(regexp_replace(phone, '^\s+|\s+$', '', 'g'),
+                                            '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) / count(phone) END AS validity
+FROM customer_records
+"""
+
+VALIDATE_DATE_SQL = r"""
+WITH d AS (
+  SELECT signup_date, regexp_replace(signup_date, '^\s+|\s+$', '', 'g') AS t FROM customer_records WHERE signup_date IS NOT NULL
+), p AS (
+  SELECT coalesce(try_strptime(t, '%Y-%m-%d'), try_strptime(t, '%Y-%m-%d %H:%M:%S'), try_strptime(t, '%Y-%m-%dT%H:%M:%S'),
+                  try_strptime(t, '%d/%m/%Y')) IS NOT NULL AS ok FROM d
+)
+SELECT 'signup_date' AS column_name, count(*) AS checked, count_if(NOT ok) AS invalid,
+       CASE WHEN count(*) = 0 THEN 1.0 ELSE count_if(ok) / count(*) END AS validity
+FROM p
+"""

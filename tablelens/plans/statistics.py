@@ -40,3 +40,21 @@ def anova_test(spark: SparkSession, base_dir: str) -> DataFrame:
 def normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["feature1", "feature2", "feature3", "feature4", "feature5", "outcome"]
     return hypothesis.shapiro_wilk(read_table(spark, base_dir, "feature_samples"), cols)
+
+
+# Reference SQL (DuckDB dialect) for the correlated points, used by the tests.
+_MEASURES_SQL = ", ".join(
+    f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in CUSTOMER_MEASURES
+)
+_PAIRS = [(a, b) for i, a in enumerate(CUSTOMER_MEASURES) for b in CUSTOMER_MEASURES[i + 1:]]
+
+CORRELATED_POINTS_SQL = (
+    f"WITH m AS (SELECT {_MEASURES_SQL} FROM customer_records), r AS (SELECT "
+    + ", ".join(f"corr({b}, {a}) AS r_{a}_{b}" for a, b in _PAIRS)
+    + " FROM m)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, {a} AS x, {b} AS y FROM m, r "
+        f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND abs(r_{a}_{b}) > 0.5"
+        for a, b in _PAIRS
+    )
+)

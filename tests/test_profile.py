@@ -88,3 +88,11 @@ def test_ranked_quartiles_equal_exact(spark):
         for k in ("q1", "median", "q3", "outlier_count"):
             assert ranked[c][k] == pytest.approx(exact[c][k], abs=1e-12), (c, k)
         assert ranked[c]["median"] == pytest.approx(pdf[c].median())
+
+
+def test_histogram_last_bins_match_numpy(spark):
+    rng = np.random.RandomState(8)
+    x = np.concatenate([rng.uniform(0, 10, 500), [9.99, 9.7, 10.0]])
+    df = spark.createDataFrame(pd.DataFrame({"x": x}))
+    got = [r["count"] for r in profile.histogram(df, "x", bins=20).collect()]
+    assert got == np.histogram(x, bins=20)[0].tolist()
