@@ -147,3 +147,55 @@ SELECT 'cardinality' AS type, CASE WHEN ratio < 0.05 THEN 'grouping_key' ELSE 'i
        CASE WHEN ratio < 0.05 THEN 'low' ELSE 'medium' END AS severity, column_name AS subject, ratio AS value
 FROM r WHERE ratio < 0.05 OR ratio > 0.95
 """
+
+INSIGHT_OUTLIERS_SQL = _NUMERIC_LONG_SQL + """,
+f AS (
+  SELECT column_name, avg(value) AS mean, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM long GROUP BY column_name
+), o AS (
+  SELECT f.column_name, count(*) AS k, avg(l.value) AS omean, any_value(f.mean) AS mean
+  FROM long l JOIN f USING (column_name)
+  WHERE l.value < q1 - 1.5 * (q3 - q1) OR l.value > q3 + 1.5 * (q3 - q1)
+  GROUP BY f.column_name
+)
+SELECT 'outlier' AS type, CASE WHEN omean > mean THEN 'outliers_high_side' ELSE 'outliers_low_side' END AS rule,
+       CASE WHEN 100.0 * k / (SELECT count(*) FROM customer_records) > 5 THEN 'high' ELSE 'medium' END AS severity,
+       column_name AS subject, 100.0 * k / (SELECT count(*) FROM customer_records) AS value
+FROM o
+"""
+
+_ALL_NUMERIC = ["record_id", "age", "income", "spending", "satisfaction", "score", "discount_rate"]
+_NUMERIC_PAIRS = [(a, b) for i, a in enumerate(_ALL_NUMERIC) for b in _ALL_NUMERIC[i + 1:]]
+
+INSIGHT_RELATIONSHIPS_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in _ALL_NUMERIC)
+    + " FROM customer_records), r AS ("
+    + " UNION ALL ".join(f"SELECT '{a}|{b}' AS subject, corr({b}, {a}) AS r FROM m" for a, b in _NUMERIC_PAIRS)
+    + ")\nSELECT 'relationship' AS type, CASE WHEN r > 0 THEN 'positive_correlation' ELSE 'negative_correlation' END AS rule, "
+    + "CASE WHEN abs(r) > 0.9 THEN 'high' ELSE 'medium' END AS severity, subject, r AS value FROM r WHERE abs(r) > 0.7 AND NOT isnan(r)"
+)
+
+INSIGHT_QUALITY_SQL = """
+WITH t AS (
+  SELECT count(*) AS n,
+         count_if(record_id IS NULL) AS record_id, count_if(name IS NULL) AS name, count_if(email IS NULL) AS email,
+         count_if(phone IS NULL) AS phone, count_if(age IS NULL) AS age, count_if(income IS NULL OR isnan(income)) AS income,
+         count_if(spending IS NULL OR isnan(spending)) AS spending, count_if(satisfaction IS NULL OR isnan(satisfaction)) AS satisfaction,
+         count_if(score IS NULL OR isnan(score)) AS score, count_if(discount_rate IS NULL OR isnan(discount_rate)) AS discount_rate,
+         count_if(segment IS NULL) AS segment, count_if(signup_date IS NULL) AS signup_date, count_if(is_active IS NULL) AS is_active,
+         count_if(notes IS NULL) AS notes
+  FROM customer_records
+), m AS (
+  SELECT column_name, missing FROM (UNPIVOT t ON record_id, name, email, phone, age, income, spending, satisfaction, score,
+                                    discount_rate, segment, signup_date, is_active, notes INTO NAME column_name VALUE missing)
+), d AS (
+  SELECT (SELECT n FROM t) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_records)) AS distinct_rows
+)
+SELECT 'quality' AS type, 'high_missing' AS rule, 'high' AS severity, column_name AS subject, 100.0 * missing / (SELECT n FROM t) AS value
+FROM m WHERE 100.0 * missing / (SELECT n FROM t) > 20
+UNION ALL
+SELECT 'quality', 'duplicate_rows', 'medium', '*', 100.0 * (n - distinct_rows) / n FROM d WHERE n > distinct_rows
+UNION ALL
+SELECT 'quality', 'quality_score', 'info', '*',
+       ((100 - 100.0 * (SELECT sum(missing) FROM m) / (n * 14)) + (100 - 100.0 * (n - distinct_rows) / n) + 85) / 3 FROM d
+"""

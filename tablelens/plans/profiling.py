@@ -188,3 +188,26 @@ ORDER BY record_id NULLS FIRST, name NULLS FIRST, email NULLS FIRST, phone NULLS
          signup_date NULLS FIRST, is_active NULLS FIRST, notes NULLS FIRST
 LIMIT 10
 """
+
+# Columns of the customer dataset with their Spark type names, for the SQL below.
+_CUSTOMER_TYPES = [
+    ("record_id", "bigint"), ("name", "string"), ("email", "string"), ("phone", "string"), ("age", "bigint"),
+    ("income", "double"), ("spending", "double"), ("satisfaction", "double"), ("score", "double"),
+    ("discount_rate", "double"), ("segment", "string"), ("signup_date", "string"), ("is_active", "boolean"), ("notes", "string"),
+]
+
+
+def _profile_select(c: str, t: str) -> str:
+    present = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if t == "double" else c
+    missing = f"count_if({c} IS NULL OR isnan({c}))" if t == "double" else f"count_if({c} IS NULL)"
+    value = f"CAST(CAST({c} AS INTEGER) AS DOUBLE)" if t == "boolean" else f"CAST({present} AS DOUBLE)"
+    numeric = t != "string"
+    stats = f"min({value}), max({value}), avg({value})" if numeric else "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+    return (
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, {missing} AS null_count, "
+        f"CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * {missing} / count(*) END AS null_percent, "
+        f"count(DISTINCT {present}) AS distinct_count, {stats} FROM customer_records"
+    )
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(c, t) for c, t in _CUSTOMER_TYPES)
