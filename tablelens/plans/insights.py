@@ -199,3 +199,16 @@ UNION ALL
 SELECT 'quality', 'quality_score', 'info', '*',
        ((100 - 100.0 * (SELECT sum(missing) FROM m) / (n * 14)) + (100 - 100.0 * (n - distinct_rows) / n) + 85) / 3 FROM d
 """
+
+
+def _date_share(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    ok = (f"coalesce(try_strptime({t}, '%Y-%m-%d'), try_strptime({t}, '%Y-%m-%d %H:%M:%S'), "
+          f"try_strptime({t}, '%Y-%m-%dT%H:%M:%S'), try_strptime({t}, '%d/%m/%Y')) IS NOT NULL")
+    return f"SELECT '{c}' AS subject, count({c}) AS n, count_if({ok}) / count({c}) AS share FROM customer_records"
+
+
+INSIGHT_DATE_COLUMNS_SQL = (
+    "WITH s AS (" + " UNION ALL ".join(_date_share(c) for c in ["name", "email", "phone", "segment", "signup_date", "notes"]) + ")\n"
+    "SELECT 'data_type' AS type, 'date_as_text' AS rule, 'low' AS severity, subject, share AS value FROM s WHERE n > 0 AND share >= 0.9"
+)

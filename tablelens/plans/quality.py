@@ -165,3 +165,42 @@ SELECT 'signup_date' AS column_name, count(*) AS checked, count_if(NOT ok) AS in
        CASE WHEN count(*) = 0 THEN 1.0 ELSE count_if(ok) / count(*) END AS validity
 FROM p
 """
+
+_TEXT_COLUMNS = [c for c, k in _CUSTOMER_KINDS if k == "text"]
+
+
+def _trimmed(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _parses_as_date(c: str) -> str:
+    t = _trimmed(c)
+    return (f"coalesce(try_strptime({t}, '%Y-%m-%d'), try_strptime({t}, '%Y-%m-%d %H:%M:%S'), "
+            f"try_strptime({t}, '%Y-%m-%dT%H:%M:%S'), try_strptime({t}, '%d/%m/%Y')) IS NOT NULL")
+
+
+def _detect(c: str) -> str:
+    number = f"regexp_full_match({_trimmed(c)}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    email = f"regexp_full_match({c}, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{{2,}}')"
+    return (
+        f"SELECT '{c}' AS column_name, CASE WHEN count({c}) = 0 THEN 'unknown' "
+        f"WHEN count_if(NOT {number}) = 0 THEN 'numeric' WHEN count_if(NOT ({_parses_as_date(c)})) = 0 THEN 'date' "
+        f"WHEN count_if({email}) >= 0.1 * count({c}) THEN 'email' ELSE 'text' END AS detected_type, "
+        f"CASE WHEN count({c}) = 0 THEN 1.0 ELSE count_if({email}) / count({c}) END AS email_share FROM customer_records"
+    )
+
+
+_DETECTED_SQL = "WITH d AS (" + " UNION ALL ".join(
+    [_detect(c) for c in _TEXT_COLUMNS]
+    + [f"SELECT '{c}', CASE WHEN count({c}) = 0 THEN 'unknown' ELSE 'numeric' END, 1.0 FROM customer_records"
+       for c, k in _CUSTOMER_KINDS if k != "text"]
+) + ")\n"
+
+DETECT_TYPES_SQL = _DETECTED_SQL + "SELECT column_name, detected_type FROM d"
+
+VALIDITY_SQL = _DETECTED_SQL + """, s AS (
+  SELECT column_name, detected_type, CASE WHEN detected_type = 'email' THEN email_share ELSE 1.0 END AS score FROM d
+)
+SELECT 'column' AS scope, column_name, detected_type, score FROM s
+UNION ALL SELECT 'dataset', '*', NULL, avg(score) FROM s
+"""

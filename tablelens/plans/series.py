@@ -127,3 +127,11 @@ SELECT store_id, n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_marketing, b
        CASE WHEN cyy > 0 THEN (b1 * c1y + b2 * c2y) / cyy END AS r2
 FROM b
 """
+
+INSIGHT_TREND_SQL = _SERIES_SQL + """,
+t AS (SELECT store_id, regr_slope(value, pos) AS slope, corr(value, pos) AS r FROM p GROUP BY store_id)
+SELECT store_id, CASE WHEN r * r >= 0.8 THEN 'strong' ELSE 'moderate' END AS strength,
+       CASE WHEN slope > 0 THEN 'increasing' WHEN slope < 0 THEN 'decreasing' ELSE 'stable' END AS direction,
+       r * r AS r2, slope AS rate
+FROM t WHERE r * r >= 0.5
+"""
