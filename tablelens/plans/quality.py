@@ -204,3 +204,51 @@ VALIDITY_SQL = _DETECTED_SQL + """, s AS (
 SELECT 'column' AS scope, column_name, detected_type, score FROM s
 UNION ALL SELECT 'dataset', '*', NULL, avg(score) FROM s
 """
+
+
+def _consistency(c: str) -> str:
+    cased = "\\p{Lu}\\p{Ll}\\p{Lt}"
+    upper = f"(regexp_matches({c}, '\\p{{Lu}}') AND NOT regexp_matches({c}, '[\\p{{Ll}}\\p{{Lt}}]'))"
+    lower = f"(regexp_matches({c}, '\\p{{Ll}}') AND NOT regexp_matches({c}, '[\\p{{Lu}}\\p{{Lt}}]'))"
+    title = (f"(regexp_matches({c}, '[\\p{{Lu}}\\p{{Lt}}]') AND NOT regexp_matches({c}, '[{cased}][\\p{{Lu}}\\p{{Lt}}]') "
+             f"AND NOT regexp_matches({c}, '(^|[^{cased}])\\p{{Ll}}'))")
+    return (
+        f"SELECT '{c}' AS column_name, count({c}) AS n, count_if({upper}) AS u, count_if({lower}) AS l, count_if({title}) AS t, "
+        f"count_if(regexp_matches({c}, '^\\s|\\s$')) AS p FROM customer_records"
+    )
+
+
+CONSISTENCY_SQL = "WITH c AS (" + " UNION ALL ".join(_consistency(c) for c in _TEXT_COLUMNS) + """),
+s AS (
+  SELECT column_name, CASE WHEN n = 0 THEN 1.0 ELSE greatest(0, 1 - ((CASE WHEN n > 1 AND NOT (u = n OR l = n OR t = n)
+                                                                      THEN greatest(0, n - u - l - t) ELSE 0 END) + p) / n) END AS score
+  FROM c
+  UNION ALL SELECT unnest(['record_id', 'age', 'income', 'spending', 'satisfaction', 'score', 'discount_rate', 'is_active']), 1.0
+)
+SELECT 'column' AS scope, column_name, score FROM s
+UNION ALL SELECT 'dataset', '*', avg(score) FROM s
+"""
+
+_DIMENSIONS_SQL = f"""
+WITH dims AS (
+  SELECT 'completeness' AS dimension, (SELECT score FROM ({COMPLETENESS_SQL}) WHERE scope = 'dataset') AS score, CAST(0.95 AS DOUBLE) AS threshold
+  UNION ALL SELECT 'uniqueness', (SELECT score FROM ({UNIQUENESS_SQL}) WHERE scope = 'dataset'), 0.95
+  UNION ALL SELECT 'validity', (SELECT score FROM ({VALIDITY_SQL}) WHERE scope = 'dataset'), 0.90
+  UNION ALL SELECT 'consistency', (SELECT score FROM ({CONSISTENCY_SQL}) WHERE scope = 'dataset'), 0.95
+  UNION ALL SELECT 'accuracy', (SELECT score FROM ({ACCURACY_SQL}) WHERE scope = 'dataset'), 0.90
+)
+"""
+
+QUALITY_ASSESSMENT_SQL = _DIMENSIONS_SQL + """
+SELECT dimension, score, threshold, score >= threshold AS passed, NULL AS rating FROM dims
+UNION ALL
+SELECT 'overall', avg(score), NULL, NULL,
+       CASE WHEN avg(score) >= 0.9 THEN 'Excellent' WHEN avg(score) >= 0.8 THEN 'Good' WHEN avg(score) >= 0.7 THEN 'Fair' ELSE 'Poor' END
+FROM dims
+"""
+
+QUALITY_ISSUES_SQL = _DIMENSIONS_SQL + f"""
+SELECT 'dimension' AS issue_type, dimension AS subject, 'high' AS severity, score FROM dims WHERE score < threshold
+UNION ALL
+SELECT 'column', column_name, 'medium', score FROM ({COLUMN_QUALITY_SQL}) WHERE score < 0.7
+"""
