@@ -36,14 +36,15 @@ def block_boundaries(df: DataFrame, keys: list[str], column: str, blocks: int) -
     dt = df.schema[column].dataType
     if blocks <= 1:
         return {}
-    if keys:
-        groups = df.agg(F.approx_count_distinct(F.struct(*[F.col(k) for k in keys]))).first()[0] or 0
-        if groups > MAX_KEYED_BOUNDARIES:
-            return block_boundaries(df, [], column, blocks)
     if isinstance(dt, _SKETCHABLE):
         probs = [i / blocks for i in range(1, blocks)]
-        rows = df.groupBy(*keys).agg(F.percentile_approx(column, probs, 1000).alias("_b")).collect()
+        sketch = df.groupBy(*keys).agg(F.percentile_approx(column, probs, 1000).alias("_b"))
+        rows = sketch.limit(MAX_KEYED_BOUNDARIES + 1).collect()
+        if keys and len(rows) > MAX_KEYED_BOUNDARIES:
+            return block_boundaries(df, [], column, blocks)
         return {tuple(r[k] for k in keys): sorted(set(v for v in (r["_b"] or []) if v is not None)) for r in rows}
+    if keys and df.select(*keys).distinct().limit(MAX_KEYED_BOUNDARIES + 1).count() > MAX_KEYED_BOUNDARIES:
+        return block_boundaries(df, [], column, blocks)
     total = df.count()
     if total == 0:
         return {}
