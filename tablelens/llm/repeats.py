@@ -91,7 +91,7 @@ def _send(length: int, parts: int):
                 [pa.array((docs % parts).astype(np.int32)), pa.array(rank[docs]), pa.array(row[docs]), _binary(span, counts), empty, empty, empty], names)
         doc, at, window, least = (x[~later] for x in (doc, at, window, least))
         new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1])
+        new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1]) | (at[1:] % 128 == 0)  # n has 8 bits
         first = np.flatnonzero(new)
         n = np.diff(np.append(first, len(doc)))
         part = (least[first] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
