@@ -23,7 +23,11 @@ KNOWN_WORDS = 700_000  #: words a worker remembers before it starts anew
 BLOCK_BYTES = 1 << 22
 
 #: White space next to white space (line breaks in a row excepted), or at either end of a text.
-_UNUSUAL = r"[^\S\n][\s\p{Z}]|[\s\p{Z}][^\S\n]|\p{Z}\p{Z}|^[\s\p{Z}]|[\s\p{Z}]$|[\x{85}\x{a0}\x{1c}-\x{1f}]"
+_UNUSUAL = r"[^\S\n][\s\p{Z}]|[\s\p{Z}][^\S\n]|\p{Z}\p{Z}|^[\s\p{Z}]|[\s\p{Z}]$|[\x{02}\x{85}\x{a0}\x{1c}-\x{1f}]"
+
+_MARK = "\x02"  #: begins a piece that follows no space
+#: More places where pieces always part: before a stop or comma that ends a word, and around a line break.
+_CUTS = [(r"([\p{L}\p{N}])([.,])(\s|$)", "\\1 \x02\\2\\3"), (r"(\S)\n(\S)", "\\1 \x02\n \x02\\2")]
 
 _encoders: dict[str, Encoder] = {}
 
@@ -50,55 +54,49 @@ class Encoder:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        ids = self.direct([" " + " ".join(words)])[0]
+        """Remember the ids of words: after a space, or without one where they carry the mark."""
+        after = [x for x in words if not x.startswith(_MARK)]
+        bare = [x for x in words if x.startswith(_MARK)]
+        ids = self.direct([" " + " ".join(after)])[0] if after else np.zeros(0, np.uint32)
         first = np.flatnonzero(self.leads[ids])
-        if len(first) != len(words):
-            each = self.direct([" " + x for x in words])
-            ids, count = np.concatenate(each), np.array([len(x) for x in each])
-            first = np.cumsum(count) - count
-        else:
+        if len(first) == len(after):
             count = np.diff(np.append(first, len(ids)))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.first = np.concatenate([self.first, first + len(self.ids)])
+        else:
+            each = self.direct([" " + x for x in after])
+            ids, count = np.concatenate(each), np.array([len(x) for x in each])
+        rest = self.direct([x[1:] for x in bare])
+        count = np.concatenate([count, np.array([len(x) for x in rest], np.int64)])
+        self.known.update(zip(after + bare, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, ids, *rest])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each."""
         odd = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
-        pieces = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        plain = texts.filter(pa.array(~odd))
+        for pattern, parts in _CUTS:
+            plain = pc.replace_substring_regex(plain, pattern, parts)
+        pieces = pc.split_pattern(pc.binary_join_element_wise(_MARK, plain, ""), " ")
         bound = pieces.offsets.to_numpy()
-        # texts' first words follow no space; direct() also takes the odd texts
-        head = np.zeros(len(pieces.values), bool)
-        head[bound[:-1]] = True
-        rest = pieces.values.filter(pa.array(~head)).dictionary_encode()
-        words = rest.dictionary.to_pylist()
+        coded = pieces.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(words) > KNOWN_WORDS:
             self._forget()
         new = [x for x in words if x not in self.known]
         if new:
             self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[rest.indices.to_numpy()]
-        starts = self.direct(pieces.values.filter(pa.array(head)).to_pylist())
-        whole = self.direct(texts.filter(pa.array(odd)).to_pylist())
-        # gather: words from what is known, first words and odd texts from a list behind it
-        source = np.concatenate([self.ids, *starts, *whole])
-        extra = np.array([len(x) for x in starts + whole], np.int64)
-        at = len(self.ids) + np.cumsum(extra) - extra
-        first, count = np.empty(len(head), np.int64), np.empty(len(head), np.int64)
-        first[~head], count[~head] = self.first[place], self.count[place]
-        first[head], count[head] = at[: len(starts)], extra[: len(starts)]
+        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        first, count = self.first[place], self.count[place]
         n = np.zeros(len(texts), np.int64)
-        upto = np.concatenate([[0], np.cumsum(count)])
-        n[~odd] = np.diff(upto[bound])
-        n[odd] = extra[len(starts) :]
-        if odd.any():
-            where = np.repeat(np.flatnonzero(~odd), np.diff(bound))
-            order = np.argsort(np.concatenate([where, np.flatnonzero(odd)]), kind="stable")
-            first = np.concatenate([first, at[len(starts) :]])[order]
-            count = np.concatenate([count, extra[len(starts) :]])[order]
-        return source[ranges(first, count)], n
+        n[~odd] = np.diff(np.concatenate([[0], np.cumsum(count)])[bound])
+        if not odd.any():
+            return self.ids[ranges(first, count)], n
+        whole = self.direct(texts.filter(pa.array(odd)).to_pylist())
+        n[odd] = [len(x) for x in whole]
+        order = np.argsort(np.concatenate([np.repeat(np.flatnonzero(~odd), np.diff(bound)), np.flatnonzero(odd)]), kind="stable")
+        first = np.concatenate([first, len(self.ids) + np.cumsum(n[odd]) - n[odd]])[order]
+        return np.concatenate([self.ids, *whole])[ranges(first, np.concatenate([count, n[odd]])[order])], n
 
 
 def encoder(path: str) -> Encoder:
