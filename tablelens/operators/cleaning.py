@@ -139,18 +139,20 @@ def normalize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def standardize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """z-score with the sample standard deviation; s = 0 leaves the column unchanged."""
+    """z-score with the sample standard deviation; a constant column stays unchanged."""
     targets = [c for c in (columns or numeric_columns(df)) if c in df.columns and is_numeric_type(field_type(df, c))]
     if not targets:
         return df
-    row = df.agg(*[x for i, c in enumerate(targets) for x in (F.avg(as_double(df, c)).alias(f"m{i}"), F.stddev_samp(as_double(df, c)).alias(f"s{i}"))]).first()
+    x = {c: as_double(df, c) for c in targets}
+    # rounding can give a constant column a tiny deviation, so its extremes decide
+    row = df.agg(*[a for i, c in enumerate(targets) for a in (
+        F.avg(x[c]).alias(f"m{i}"), F.when(F.min(x[c]) < F.max(x[c]), F.stddev_samp(x[c])).alias(f"s{i}"))]).first()
     out = []
     for c in df.columns:
         if c in targets:
             i = targets.index(c)
             m, s = row[f"m{i}"], row[f"s{i}"]
-            x = as_double(df, c)
-            out.append((x if s is None or s == 0 else (x - m) / s).alias(c))
+            out.append((x[c] if s is None or s == 0 else (x[c] - m) / s).alias(c))
         else:
             out.append(col(c))
     return df.select(*out)

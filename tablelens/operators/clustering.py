@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelens.operators.graph import connected_components
 from tablelens.operators.ordering import dense_codes
 from tablelens.session import shared_dir
 
@@ -237,15 +238,14 @@ def _cell(features: str, eps: float, dims: int):
 
 
 def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int = 5, features: str = "features",
-           grid_dims: int = 3, max_rounds: int = 100) -> DataFrame:
+           grid_dims: int = 3) -> DataFrame:
     """Density clusters (Ester et al. 1996); noise is -1.
 
     Identical points are collapsed with a weight. Points are placed on a grid of
     side eps over the first ``grid_dims`` coordinates; candidate neighbours come
     from the 3^grid_dims surrounding cells (an equi-join on cell) and are kept
     when the full distance is at most eps. Core points are joined into
-    components by rounds of minimum-neighbour contraction
-    (:func:`connected_components`), checkpointed to the shared folder; border
+    components (:func:`tablelens.operators.graph.connected_components`); border
     points take the smallest label of a core neighbour.
     """
     spark = points.sparkSession
@@ -268,7 +268,7 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
     counts = edges.groupBy("a").agg(F.sum("w").alias("nb"))
     core = counts.where(F.col("nb") >= min_samples).select(F.col("a").alias("p"))
     core_edges = edges.join(core, edges.a == core.p).drop("p").join(core.withColumnRenamed("p", "q"), F.col("b") == F.col("q")).select("a", "b")
-    labels = connected_components(core.select(F.col("p").alias("v")), core_edges, max_rounds)
+    labels = connected_components(core.select(F.col("p").alias("v")), core_edges)
     core_lab = labels.withColumnRenamed("v", "b")
     border = edges.join(core_lab, "b").groupBy("a").agg(F.min("label").alias("label"))
     codes = dense_codes(labels.select("label").distinct(), "label", out="cluster")
@@ -277,42 +277,6 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
     return points.join(point_label, features).select(id_col, "cluster")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(v, label)`` with label the smallest node id of v's component.
-
-    Edges are kept once, as (smaller id, larger id). Each round maps every node
-    to the smallest id among itself and its smaller neighbours (only smaller
-    neighbours can lower the minimum), then contracts the edges through that
-    map, dropping edges that fall inside a group. Contraction keeps
-    connectivity and shrinks the graph quickly; each node's label follows the
-    maps of the rounds. Labels and remaining edges are checkpointed every round.
-    """
-    labels = nodes.select("v", F.col("v").alias("label"))
-    cur = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(F.col("a") != F.col("b")).distinct()
-    for _ in range(max_rounds):
-        m = cur.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("m")).checkpoint()
-        ma = m.select(F.col("node").alias("a"), F.col("m").alias("ma"))
-        mb = m.select(F.col("node").alias("b"), F.col("m").alias("mb"))
-        mapped = cur.join(ma, "a", "left").join(mb, "b", "left").select(
-            F.coalesce("ma", "a").alias("x"), F.coalesce("mb", "b").alias("y")
-        )
-        cur = (
-            mapped.where(F.col("x") != F.col("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        relabel = m.select(F.col("node").alias("label"), F.col("m").alias("next"))
-        labels = (
-            labels.join(relabel, "label", "left")
-            .select("v", F.coalesce("next", "label").alias("label"))
-            .checkpoint()
-        )
-        if cur.limit(1).count() == 0:
-            break
-    return labels
-
-
 def dbscan_summary(labels: DataFrame, noise_warning: float = 0.10) -> DataFrame:
     """Cluster count, noise count and share, and a warning above ``noise_warning``."""
     s = labels.agg(

@@ -37,7 +37,10 @@ def pearson_pairs(df: DataFrame, columns: list[str], diagonal: bool = False) ->
     x = {c: as_double(df, c) for c in columns}
     aggs = []
     for i, (a, b) in enumerate(pairs):
+        shared = x[a].isNotNull() & x[b].isNotNull()
+        one = [F.min(v) == F.max(v) for v in (F.when(shared, x[a]), F.when(shared, x[b]))]
         aggs += [
+            (one[0] | one[1]).alias(f"flat{i}"),
             F.regr_count(x[b], x[a]).alias(f"n{i}"),
             F.regr_sxy(x[b], x[a]).alias(f"sxy{i}"),
             F.regr_sxx(x[b], x[a]).alias(f"sxx{i}"),
@@ -48,7 +51,7 @@ def pearson_pairs(df: DataFrame, columns: list[str], diagonal: bool = False) ->
         F.struct(
             F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("pair"),
             F.col(f"n{i}").cast("long").alias("n"),
-            F.when(F.col(f"n{i}") >= 2, _pearson(F.col(f"sxy{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"))).alias("r"),
+            F.when((F.col(f"n{i}") >= 2) & ~F.col(f"flat{i}"), _pearson(F.col(f"sxy{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"))).alias("r"),
         )
         for i, (a, b) in enumerate(pairs)
     ]
@@ -90,12 +93,13 @@ def spearman_from_ranks(ranked: DataFrame) -> DataFrame:
     s = ranked.groupBy("pair").agg(
         F.sum(w).alias("n"), F.sum(w * rx).alias("sx"), F.sum(w * ry).alias("sy"),
         F.sum(w * rx * rx).alias("sxx"), F.sum(w * ry * ry).alias("syy"), F.sum(w * rx * ry).alias("sxy"),
+        ((F.min(rx) == F.max(rx)) | (F.min(ry) == F.max(ry))).alias("flat"),
     )
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    return s.select("pair", F.when(n >= 2, F.try_divide(cov, F.sqrt(vx * vy))).alias("spearman"))
+    return s.select("pair", F.when((n >= 2) & ~F.col("flat"), F.try_divide(cov, F.sqrt(vx * vy))).alias("spearman"))
 
 
 def spearman_pairs(points: DataFrame) -> DataFrame:
