@@ -42,14 +42,24 @@ class Encoder:
         self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.leads[i] = token.startswith("Ġ")  # how byte-level vocabularies write a space
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
+        self.blocks = np.zeros(0, np.int64)  # in how many blocks each word was met
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Make room: only words met in several blocks stay, if they leave half of the room."""
+        keep = np.flatnonzero(self.blocks > 1)
+        if len(keep) > KNOWN_WORDS // 2:
+            keep = keep[:0]
+        words = list(self.known)
+        self.known = {words[i]: k for k, i in enumerate(keep)}
+        self.ids = self.ids[ranges(self.first[keep], self.count[keep])]
+        self.count = self.count[keep]
+        self.first = np.cumsum(self.count) - self.count
+        self.blocks = np.zeros(len(keep), np.int64)
+
     def direct(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -69,6 +79,7 @@ class Encoder:
         self.known.update(zip(after + bare, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
+        self.blocks = np.concatenate([self.blocks, np.zeros(len(words), np.int64)])
         self.ids = np.concatenate([self.ids, ids, *rest])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +97,9 @@ class Encoder:
         new = [x for x in words if x not in self.known]
         if new:
             self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.blocks[place] += 1
+        place = place[coded.indices.to_numpy()]
         first, count = self.first[place], self.count[place]
         n = np.zeros(len(texts), np.int64)
         n[~odd] = np.diff(np.concatenate([[0], np.cumsum(count)])[bound])
