@@ -3,11 +3,15 @@
 Candidates are the lines, the paragraphs (lines up to an empty one) and the whole
 of each text. After normalising, a candidate is compared only with templates
 whose number of bigrams allows the wanted coefficient, and only through bigrams
-they share. All steps are DataFrame operations.
+they share. Texts and candidates without any word that a match needs are left out
+before they are normalised. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +64,27 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(left, right, lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _needed_words(pairs: list[str], ratio: float) -> set[str]:
+    """Words of a template, longest first, of which every match holds one.
+
+    A match shares at least ``ratio`` of the template's bigrams, so it can't do
+    without all words that touch more than the rest of them.
+    """
+    chosen: set[str] = set()
+    open_pairs = [set(p.split(" ")) for p in pairs]
+    spare = len(open_pairs) * (1 - ratio) + 1e-9
+    for word in sorted(set().union(*open_pairs) - {""}, key=lambda w: (-len(w), w)):
+        chosen.add(word)
+        if sum(not chosen.isdisjoint(p) for p in open_pairs) > spare:
+            break
+    return chosen
+
+
+def _holds_any(text: Column, words: list[str]) -> Column:
+    """Whether the text holds one of the words in any case; the array has the text lower-cased once, not once a word."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [low.contains(w) for w in words], F.lit(False)))
+
+
 def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, license, dice, notice``: the best match of each licence in each document.
 
@@ -70,15 +95,20 @@ def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.
     """
     known = templates.where("license is not null and template is not null").select("license", "template", _bigrams(_words(F.col("template"))).alias("pairs"))
     known = known.where(F.size(_words(F.col("template"))) > 0).select("license", "template", F.size("pairs").alias("t_size"), "pairs")
-    low, high = known.agg(F.min("t_size"), F.max("t_size")).first()
     # 2 * common / (a + b) >= threshold needs sizes within this ratio
     ratio = threshold / (2 - threshold)
-    low, high = (low or 0) * ratio, (high or 0) / ratio
+    sizes, needed = [0], set()
+    for row in known.select("t_size", "pairs").toLocalIterator():
+        sizes.append(row.t_size)
+        needed |= _needed_words(row.pairs, ratio)
+    low, high = min(sizes[1:], default=0) * ratio, max(sizes) / ratio
+    needed = sorted(w for w in needed if not any(other in w for other in needed - {w}))
     text = F.col(text_col).cast("string")
     lines = F.split(text, r"\r?\n")
     paragraphs = F.split(text, r"\r?\n\s*\n")
     units = F.array_distinct(F.concat(lines, F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array().cast("array<string>")), F.array(text)))
-    unit = docs.where(text.isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice"))
+    unit = docs.where(_holds_any(text, needed)).select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice"))
+    unit = unit.where(_holds_any(F.col("notice"), needed))
     unit = unit.withColumn("words", _words(F.col("notice"))).where((F.size("words") > 0) & (F.size("words") + 1 >= low))
     unit = unit.select("doc_id", "notice", _bigrams(F.col("words")).alias("pairs")).where(F.size("pairs").between(low, high))
     parts = unit.select("doc_id", "notice", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
