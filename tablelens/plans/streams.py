@@ -21,7 +21,7 @@ def _paths(spark, name):
 def audit_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "audit-ingest")
     jobs.run_once(jobs.audit_ingest(spark, base_dir, table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.read_appended(spark, table)
 
 
 def activity_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def metric_stream_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "metric-alerts")
     jobs.run_once(jobs.metric_alert_stream(spark, base_dir, table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.read_appended(spark, table)
 
 
 def live_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def rate_limit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "risk-alerts")
     jobs.run_once(jobs.risk_alert_stream(spark, base_dir, table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.read_appended(spark, table)

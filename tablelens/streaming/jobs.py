@@ -3,7 +3,7 @@
 Sources are Parquet files arriving in a folder (``readStream`` with a file
 filter); every query keeps its progress in a checkpoint folder, so a stopped
 query resumes without losing or repeating rows. Results go either to an
-append-only Parquet table (exactly once through the file sink's log) or,
+append-only Parquet table (each row once) or,
 for aggregates that change, to an upsert log written per micro-batch by
 ``foreachBatch`` and read back as the latest row per key.
 """
@@ -23,16 +23,17 @@ HOUR_MICROS = events.HOUR_MICROS
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table's Parquet files as a stream (schema taken from the files present)."""
-    pattern = f"{name}.parquet"
-    schema = spark.read.parquet(os.path.join(base_dir, pattern)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A table's Parquet files as a stream (schema taken from the files present).
+
+    The table may be one file or a folder of files, on any file system Spark
+    reads. The braces make the path a pattern, which a stream also takes for a
+    single file.
+    """
+    schema = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet")).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = os.path.join(base_dir, pattern)
-    if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
-    return reader.parquet(base_dir)
+    return reader.parquet(os.path.join(base_dir, f"{name}.{{parquet}}"))
 
 
 def run_once(query) -> None:
@@ -48,6 +49,34 @@ def append_table(stream: DataFrame, path: str, checkpoint: str, once: bool = Tru
     return w.start()
 
 
+def append_new(stream: DataFrame, path: str, checkpoint: str, keys: list[str], time_col: str = "ts", prepare=None, once: bool = True):
+    """Append rows whose ``keys`` the table doesn't hold yet, however late they arrive.
+
+    ``prepare`` turns a micro-batch into the rows to append. Rows with equal keys
+    are copies, so they have the same time, and a batch is compared only with
+    stored rows of its own time span (Parquet statistics skip the other files).
+    Each batch has its own folder, which a batch run again replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = (prepare(batch) if prepare else batch).dropDuplicates(keys).persist()
+        first, last = new.agg(F.min(time_col), F.max(time_col)).first()
+        fresh = new
+        if batch_id > 0 and first is not None:
+            stored = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
+            fresh = new.join(stored.where(F.col(time_col).between(F.lit(first), F.lit(last))).select(*keys), keys, "left_anti")
+        fresh.select(*new.columns).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        new.unpersist()
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``append_new`` wrote."""
+    return spark.read.parquet(path).drop("batch")
+
+
 def upsert_log(stream: DataFrame, path: str, checkpoint: str, mode: str = "update", once: bool = True, trigger: str = "5 seconds"):
     """Each micro-batch's changed rows go to ``path/batch=<id>`` (overwritten on
     replay, so a restarted batch is idempotent)."""
@@ -68,12 +97,9 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str]) -> DataFram
 
 
 def scored_audit(stream: DataFrame) -> DataFrame:
-    """Redeliveries are identical rows (same arrival time), so deduplicating on
-    (event_id, received_at) under a watermark on arrival time drops them with
-    state that expires."""
-    dedup = stream.withWatermark("received_at", "72 hours").dropDuplicates(["event_id", "received_at"])
+    """Audit events with their flags and risk score."""
     unknown = F.lit("unknown")
-    return dedup.select(
+    return stream.select(
         "event_id", "event_type", "user_id", "ts",
         F.coalesce("ip_address", unknown).alias("ip_address"),
         F.coalesce("user_agent", unknown).alias("user_agent"),
@@ -84,7 +110,8 @@ def scored_audit(stream: DataFrame) -> DataFrame:
 
 
 def audit_ingest(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
-    return append_table(scored_audit(read_table_stream(spark, base_dir, "audit_log")), table, checkpoint, once)
+    """Every event once, redeliveries and late arrivals included."""
+    return append_new(scored_audit(read_table_stream(spark, base_dir, "audit_log")), table, checkpoint, ["event_id"], once=once)
 
 
 def activity_ingest(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
@@ -109,8 +136,11 @@ def audit_hourly(spark: SparkSession, base_dir: str, path: str, checkpoint: str,
 
 
 def metric_alert_stream(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
-    s = read_table_stream(spark, base_dir, "host_metrics").withWatermark("ts", "1 hour").dropDuplicates(["host", "ts"])
-    return append_table(events.metric_alerts(events.metric_samples(s)), table, checkpoint, once)
+    """Alerts of every sample once, however late the sample arrives."""
+    return append_new(
+        read_table_stream(spark, base_dir, "host_metrics"), table, checkpoint, ["host", "metric", "ts"],
+        prepare=lambda samples: events.metric_alerts(events.metric_samples(samples)), once=once,
+    )
 
 
 def metric_summary_stream(spark: SparkSession, base_dir: str, path: str, checkpoint: str, once: bool = True):
@@ -122,7 +152,8 @@ def risk_alert_stream(spark: SparkSession, base_dir: str, table: str, checkpoint
     """Alerts appended as scored events arrive (acknowledgements are joined at read time)."""
     alerts = scored_audit(read_table_stream(spark, base_dir, "audit_log")).where(F.col("risk_score") > audit.ALERT_ABOVE)
     alerts = alerts.withColumn("severity", F.when(F.col("risk_score") >= audit.CRITICAL_AT, "critical").otherwise("high"))
-    return append_table(alerts.select("event_id", "user_id", "ts", "event_type", "risk_score", "severity"), table, checkpoint, once)
+    alerts = alerts.select("event_id", "user_id", "ts", "event_type", "risk_score", "severity")
+    return append_new(alerts, table, checkpoint, ["event_id"], once=once)
 
 
 DAILY_MEASURES = ["sales", "marketing_spend", "customer_satisfaction", "competitor_price", "website_visits", "revenue", "temperature"]

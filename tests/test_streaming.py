@@ -74,3 +74,23 @@ def test_live_stats_match_batch(spark, tables_dir, tmp_path):
     assert got["sales"]["rows"] == len(pdf)
     assert got["sales"]["mean"] == pytest.approx(pdf["sales"].mean())
     assert got["sales"]["std"] == pytest.approx(pdf["sales"].std())
+
+
+def test_late_files_lose_nothing(spark, tables_dir, tmp_path):
+    """Files delivered newest first, read from a folder named by a URI."""
+    for name, order in [("audit_log", "received_at"), ("host_metrics", "ts")]:
+        folder, _ = _split(tables_dir, name, str(tmp_path / "src"), 1)
+        table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).sort_by([(order, "descending")])
+        for i in range(3):
+            pq.write_table(table.slice(i * table.num_rows // 3, table.num_rows // 3 + 1), os.path.join(folder, f"part-{i}.parquet"))
+            base = f"file://{tmp_path}/src"
+            if name == "audit_log":
+                jobs.run_once(jobs.audit_ingest(spark, base, str(tmp_path / "audit"), str(tmp_path / "audit-progress")))
+            else:
+                jobs.run_once(jobs.metric_alert_stream(spark, base, str(tmp_path / "alerts"), str(tmp_path / "alerts-progress")))
+    audit = jobs.read_appended(spark, str(tmp_path / "audit"))
+    source = spark.read.parquet(os.path.join(tables_dir, "audit_log.parquet"))
+    assert audit.count() == audit.select("event_id").distinct().count() == source.select("event_id").distinct().count()
+    samples = events.metric_samples(spark.read.parquet(os.path.join(tables_dir, "host_metrics.parquet")))
+    rows = lambda df: sorted(map(tuple, df.select("host", "ts", "metric", "level").collect()))
+    assert rows(jobs.read_appended(spark, str(tmp_path / "alerts"))) == rows(events.metric_alerts(samples))
