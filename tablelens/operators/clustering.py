@@ -51,7 +51,12 @@ def total_sum_of_squares(points: DataFrame, dims: int, features: str = "features
 
 
 def elbow(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features"):
-    """Inertia for k = first_k..min(max_k, n-1); k = 1 is the total sum of squares.
+    """Inertia for k = first_k..min(max_k, n-1); k = 1 is the total sum of squares."""
+    return elbow_models(points, dims, max_k, restarts, first_k, features)[0]
+
+
+def elbow_models(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features"):
+    """The curve of ``elbow`` and, for each k above 1, the model with that inertia.
     Fits (and restarts with other seeds) run as concurrent Spark jobs on a cached input."""
     pts = points.select(features).persist()
     n = pts.count()
@@ -60,17 +65,20 @@ def elbow(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, firs
 
     def run(job):
         k, seed = job
-        return k, float(fit_kmeans(pts, k, seed, features).summary.trainingCost)
+        model = fit_kmeans(pts, k, seed, features)
+        return k, float(model.summary.trainingCost), model
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         fitted = list(pool.map(run, jobs))
     best: dict[int, float] = {}
-    for k, cost in fitted:
-        best[k] = min(best.get(k, float("inf")), cost)
+    models = {}
+    for k, cost, model in fitted:
+        if cost < best.get(k, float("inf")):
+            best[k], models[k] = cost, model
     if 1 in ks:
         best[1] = total_sum_of_squares(pts, dims, features)
     pts.unpersist()
-    return [(k, best[k]) for k in ks]
+    return [(k, best[k]) for k in ks], models
 
 
 def choose_k(curve: list[tuple[int, float]]) -> int:
@@ -94,7 +102,7 @@ def cluster_profile(rows: DataFrame, labels: DataFrame, id_col: str, columns: li
     items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in columns])
     long = j.select("cluster", F.inline(items))
     g = long.groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("size"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
-    sizes = [r[0] for r in labels.groupBy("cluster").count().select("count").collect()]
+    sizes = [r["count"] for r in j.groupBy("cluster").count().collect()]
     unbalanced = bool(sizes) and min(sizes) > 0 and max(sizes) / min(sizes) > 5
     return g.select(F.col("cluster").cast("int"), "feature", F.col("size").cast("long"), "mean", "std", F.lit(unbalanced).alias("unbalanced"))
 

@@ -236,6 +236,24 @@ def metric_samples(host_metrics: DataFrame) -> DataFrame:
     return long.select("host", "ts", "metric", v.alias("value")).where(F.col("value").isNotNull())
 
 
+def data_access(audit_log: DataFrame) -> DataFrame:
+    """What each user did with each dataset, from distinct events; events without a user count as one user."""
+    detail = lambda key: F.try_element_at("details", F.lit(key))
+    seen = audit_log.where(detail("dataset_id").isNotNull()).dropDuplicates(["event_id"])
+    is_type = lambda name: F.coalesce(F.col("event_type") == name, F.lit(False))
+    records = F.when(is_type("data_downloaded") & detail("records").rlike(r"^[+-]?[0-9]+$"), detail("records").try_cast("bigint"))
+    return seen.groupBy(detail("dataset_id").alias("dataset_id"), "user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_type("data_uploaded")).alias("uploads"),
+        F.count_if(is_type("data_downloaded")).alias("downloads"),
+        F.count_if(is_type("data_deleted")).alias("deletions"),
+        F.count_if(is_type("analysis_executed")).alias("analyses"),
+        F.coalesce(F.sum(records), F.lit(0)).alias("records_downloaded"),
+        F.count_distinct(F.when(F.col("ip_address") != "unknown", F.col("ip_address"))).alias("addresses"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+
+
 def metric_alerts(samples: DataFrame) -> DataFrame:
     """Warning and critical levels per sample and metric (higher level only)."""
     warn = F.create_map(*[x for k, (w, c) in METRIC_THRESHOLDS.items() for x in (F.lit(k), F.lit(w))])

@@ -28,14 +28,18 @@ def regression_frame(df: DataFrame, id_col: str, features: list[str], target: st
 
 
 def classification_frame(df: DataFrame, id_col: str, features: list[str], target: str, seed: int = SEED):
-    """Rows with a label; labels indexed in ascending text order; features mean-filled
-    (means over all rows)."""
+    """Rows with a label; labels of the training side indexed in ascending text order
+    (a label found only on the test side can't be predicted, and counts as a miss);
+    features mean-filled (means over all rows)."""
     filled = mean_filled(df, features)
     labelled = filled.where(F.col(target).isNotNull())
     framed = labelled.select(id_col, *features, F.col(target).alias("actual"), split_column(id_col, 0.2, seed).alias("split"))
     framed = with_vector(framed.withColumn("_arr", F.array(*features)), "_arr", "vec")
-    indexer = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc").fit(framed.where(F.col("split") == "train"))
-    return indexer.transform(framed), list(indexer.labels)
+    indexer = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep").fit(framed.where(F.col("split") == "train"))
+    labels = list(indexer.labels)
+    # the classifiers take their classes from the column's metadata, which must not count the unknown ones
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": labels}}
+    return indexer.transform(framed).withMetadata("label", classes), labels
 
 
 def fit_linear(frame: DataFrame):

@@ -25,6 +25,11 @@ def audit_search(spark: SparkSession, base_dir: str) -> DataFrame:
                                start="2024-03-01", end="2024-03-31", limit=100)
 
 
+def data_access_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who used which dataset, for an access audit."""
+    return events.data_access(_audit(spark, base_dir))
+
+
 def risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.risk_alerts(_audit(spark, base_dir), read_table(spark, base_dir, "alert_acks"))
 
@@ -143,6 +148,17 @@ WITH e AS (SELECT DISTINCT ON (event_id) * FROM audit_log)
 SELECT event_id, event_type, user_id, ts, ip_address, user_agent, session_id FROM e ORDER BY ts DESC, event_id LIMIT 10000
 """
 
+DATA_ACCESS_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) *, details['dataset_id'] AS dataset_id FROM audit_log WHERE details['dataset_id'] IS NOT NULL)
+SELECT dataset_id, user_id, count(*) AS events,
+       count(*) FILTER (event_type = 'data_uploaded') AS uploads, count(*) FILTER (event_type = 'data_downloaded') AS downloads,
+       count(*) FILTER (event_type = 'data_deleted') AS deletions, count(*) FILTER (event_type = 'analysis_executed') AS analyses,
+       coalesce(sum(CASE WHEN event_type = 'data_downloaded' AND regexp_full_match(details['records'], '[+-]?[0-9]+')
+                         THEN try_cast(details['records'] AS BIGINT) END), 0)::BIGINT AS records_downloaded,
+       count(DISTINCT ip_address) FILTER (ip_address <> 'unknown') AS addresses, min(ts) AS first_ts, max(ts) AS last_ts
+FROM e GROUP BY ALL
+"""
+
 ACTIVITY_FEED_SQL = """
 WITH a AS (SELECT DISTINCT ON (activity_id) * FROM activity_log WHERE details['project_id'] = 'prj-00-0001')
 SELECT CAST(row_number() OVER (ORDER BY ts DESC, activity_id) AS INTEGER) AS rank, activity_id, action, user_id, ts

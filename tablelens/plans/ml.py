@@ -145,9 +145,9 @@ def kmeans_auto(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_auto_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows labelled by the k-means model of the k the elbow rule chose."""
-    chosen = [r["k"] for r in kmeans_auto(spark, base_dir).where("chosen").collect()]
     pts = _points(spark, base_dir)
-    return clustering.kmeans_labels(clustering.fit_kmeans(pts, chosen[0]), pts, ID)
+    curve, fitted = clustering.elbow_models(pts, len(FEATURES), max_k=10, restarts=10, first_k=2)
+    return clustering.kmeans_labels(fitted[clustering.choose_k(curve)], pts, ID)
 
 
 def dbscan(spark: SparkSession, base_dir: str) -> DataFrame:

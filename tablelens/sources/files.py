@@ -20,13 +20,16 @@ BOOLEAN_TEXT = ("True", "False", "true", "false")
 
 def infer_types(text: DataFrame) -> DataFrame:
     """Cast string columns whose every non-null value is an integer, a number or a
-    boolean; other columns stay text. One aggregate decides all columns."""
+    boolean; other columns stay text, also those with integers too long for a
+    bigint, so that no digit is lost. One aggregate decides all columns."""
     checks = []
     for i, c in enumerate(text.columns):
         v = col(c)
+        digits = full_match(v, INTEGER_PATTERN)
+        fits = ~digits | v.try_cast("bigint").isNotNull()
         checks += [
-            F.bool_and(v.isNull() | full_match(v, INTEGER_PATTERN)).alias(f"i{i}"),
-            F.bool_and(v.isNull() | full_match(v, NUMBER_PATTERN) | v.isin("NaN", "inf", "-inf")).alias(f"n{i}"),
+            F.bool_and(v.isNull() | (digits & fits)).alias(f"i{i}"),
+            F.bool_and(v.isNull() | (full_match(v, NUMBER_PATTERN) & fits) | v.isin("NaN", "inf", "-inf")).alias(f"n{i}"),
             F.bool_and(v.isNull() | v.isin(*BOOLEAN_TEXT)).alias(f"b{i}"),
         ]
     kinds = text.agg(*checks).first().asDict() if text.columns else {}

@@ -109,9 +109,11 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     checks = []
     for i, n in enumerate(names):
         c = F.col(n)
+        digits = full_match(c, INTEGER_PATTERN)
+        fits = ~digits | c.try_cast("bigint").isNotNull()
         checks += [
-            F.bool_and(c.isNull() | full_match(c, INTEGER_PATTERN)).alias(f"i{i}"),
-            F.bool_and(c.isNull() | full_match(c, NUMBER_PATTERN)).alias(f"n{i}"),
+            F.bool_and(c.isNull() | (digits & fits)).alias(f"i{i}"),
+            F.bool_and(c.isNull() | (full_match(c, NUMBER_PATTERN) & fits)).alias(f"n{i}"),
             F.bool_and(c.isNull() | c.isin("True", "False")).alias(f"b{i}"),
         ]
     kinds = wide.agg(*checks).first().asDict() if names else {}

@@ -125,3 +125,31 @@ def test_isolation_forest_flags_planted_outliers(spark):
     out = anomaly.isolation_forest(spark.createDataFrame(pdf), "id", ["a", "b"], contamination=0.1).toPandas()
     assert out["is_anomaly"].sum() <= 51
     assert out.set_index("id").loc[range(500, 510), "is_anomaly"].all()
+
+
+def test_a_label_without_training_rows_is_kept_and_missed(spark, planted):
+    _, df = planted
+    test_id = df.select("id", features.split_column("id", 0.2, models.SEED).alias("split")).where("split = 'test'").first().id
+    odd = df.withColumn("label", F.when(F.col("id") == test_id, "rare").otherwise(F.col("label")))
+    frame, labels = models.classification_frame(odd, "id", FEATS, "label")
+    assert labels == ["a", "b", "c"]
+    for fit in (models.fit_logistic, models.fit_forest_classifier):
+        model = fit(frame)
+        assert model.numClasses == 3
+        pred = models.class_predictions(model, frame, "id", labels)
+        assert pred.count() == odd.count()
+        row = pred.where(F.col("id") == test_id).first()
+        assert row.actual == "rare" and row.predicted in labels
+
+
+def test_cluster_sizes_count_rows(spark):
+    rows = spark.createDataFrame([(1, 0.0)] * 6 + [(2, 5.0)], "id long, x double")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "id long, cluster int")
+    profile = clustering.cluster_profile(rows, labels, "id", ["x"]).collect()
+    assert sorted((r.cluster, r["size"], r.unbalanced) for r in profile) == [(0, 6, True), (1, 1, True)]
+
+
+def test_elbow_models_have_the_inertia_of_the_curve(spark):
+    points = spark.createDataFrame([([float(i % 4 * 10 + i % 3), 0.0],) for i in range(60)], "features array<double>")
+    curve, fitted = clustering.elbow_models(points, 2, max_k=5, restarts=3, first_k=2)
+    assert all(fitted[k].summary.trainingCost == cost for k, cost in curve)
