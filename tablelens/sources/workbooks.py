@@ -10,6 +10,7 @@ becomes bigint, as numbers double, as True/False boolean; the rest stay text.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -27,7 +28,8 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
-MAX_COLUMNS = 16384
+#: Built-in number formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -43,8 +45,24 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show their number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ElementTree.fromstring(z.read("xl/styles.xml"))
+    plain = lambda code: re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code)
+    own = {int(f.get("numFmtId")) for f in styles.findall("m:numFmts/m:numFmt", _NS) if re.search("[dmyh]", plain(f.get("formatCode")), re.I)}
+    return {i for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in DATE_FORMATS | own}
+
+
+def _date_text(serial: str) -> str:
+    """ISO text of a day number that counts from the end of 1899, with the time if there is one."""
+    when = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    return when.date().isoformat() if when.time() == dt.time() else when.isoformat(" ")
+
+
 def first_sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
-    """(row, column, text) of every non-empty cell of the workbook's first sheet."""
+    """(row, column, text) of every cell of the workbook's first sheet that holds neither nothing nor an error."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheet = book.find("m:sheets/m:sheet", _NS)
@@ -55,7 +73,7 @@ def first_sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
-        cells = []
+        cells, dates = [], _date_styles(z)
         root = ElementTree.fromstring(z.read(path))
         for row in root.iter(f"{{{_NS['m']}}}row"):
             r = int(row.get("r"))
@@ -68,8 +86,10 @@ def first_sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
                     text = _text(c.find("m:is", _NS))
                 elif kind == "b" and v is not None:
                     text = "True" if v.text == "1" else "False"
+                elif kind == "e":
+                    continue
                 elif v is not None:
-                    text = v.text
+                    text = _date_text(v.text) if kind in (None, "n") and int(c.get("s", 0)) in dates else v.text
                 else:
                     continue
                 cells.append((r, _column_index(c.get("r")), text))
@@ -88,20 +108,22 @@ def _decode(batches):
         yield pd.DataFrame(out, columns=["path", "row", "col", "text", "error"])
 
 
-def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Long form of every workbook's first sheet; unreadable files give one row with ``error``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    return files.mapInPandas(_decode, "path string, row int, col int, text string, error string")
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Long form of the first sheet of every ``path, content`` row; unreadable files give one row with ``error``."""
+    return files.select("path", "content").mapInPandas(_decode, "path string, row int, col int, text string, error string")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """All workbooks as one table: ``source_file`` plus one column per header name
-    (files lacking a column have NULL there)."""
-    cells = workbook_cells(spark, folder).where(F.col("error").isNull()).persist()
+    """All workbooks of a folder as one table, see ``workbook_table``."""
+    return workbook_table(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder))
+
+
+def workbook_table(files: DataFrame) -> DataFrame:
+    """Workbooks given as ``path, content`` as one table: ``source_file`` plus one
+    column per header name (files lacking a column have NULL there)."""
+    cells = workbook_cells(files).where(F.col("error").isNull()).persist()
     header = cells.where(F.col("row") == 1).select("path", "col", F.col("text").alias("name"))
-    names = [r["name"] for r in header.select("name").distinct().limit(MAX_COLUMNS + 1).collect()]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError("more header names than a sheet can hold")
+    names = [r["name"] for r in header.select("name").distinct().collect()]
     order = {r["name"]: r["c"] for r in header.groupBy("name").agg(F.min("col").alias("c")).collect()}
     names.sort(key=lambda n: (order[n], n))
     body = cells.where(F.col("row") > 1).join(header, ["path", "col"])

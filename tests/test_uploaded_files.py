@@ -7,9 +7,11 @@ import os
 
 import pytest
 
+from tablelens.plans import ingest
 from tablelens.sources import files, uploads
 from tablelens.sources.json_documents import parse_json_documents
 from tablelens.sources.tables import read_table
+from tablelens.sources.workbooks import read_workbooks
 
 
 def test_json_documents_of_both_forms(spark):
@@ -72,3 +74,17 @@ def test_long_integers_keep_their_digits(spark):
     typed = files.infer_types(text)
     assert dict(typed.dtypes) == {"a": "string", "b": "bigint", "c": "double"}
     assert typed.first().a == "12345678901234567890"
+
+
+def test_workbooks_hold_the_uploaded_employees(spark, tables_dir, tmp_path):
+    got = ingest.workbook_ingest(spark, tables_dir)
+    for r in read_table(spark, tables_dir, "workbook_files").collect():
+        (tmp_path / f"{r.file_id}.xlsx").write_bytes(r.content)
+    folder = read_workbooks(spark, str(tmp_path))
+    assert folder.dtypes == got.dtypes and folder.count() == got.count()
+    assert {n for n, _ in uploads.EMPLOYEE_FIELDS} <= set(got.columns)
+    dates = [r.hire_date for r in got.where("hire_date is not null").select("hire_date").collect()]
+    assert dates and all(str(d)[4] == str(d)[7] == "-" and len(str(d)) == 10 for d in dates)
+    known = {r.employee_id for r in ingest.concat_datasets(spark, tables_dir).select("employee_id").distinct().collect()}
+    found = {int(r.employee_id) for r in got.where("employee_id is not null").select("employee_id").collect()}
+    assert len(found & known) > 0.8 * len(found) > 0
