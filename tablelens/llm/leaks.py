@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also when their numbers and names were changed.
 
 Words lose punctuation and case; numbers, names and units of measure become
-typed placeholders ("slots"). Windows of such template words are looked up among
+typed placeholders ("slots"). What the benchmark writes as a name is one in any
+spelling, as texts in capitals or in lower case show no names. Windows of such template words are looked up among
 the windows of the benchmark. Matching windows on one alignment of a document
 with an item count when their slots hold the item's own values, or when the
 alignment replaces values one for one (every "12" of the item by the same other
@@ -44,27 +45,59 @@ def _hashes(words: list[str]) -> np.ndarray:
     return np.sort(block_words(*string_bytes(pa.array([" ".join(words)]))).hash)
 
 
+def _capital(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a Latin capital letter starts at each place."""
+    lead, after = text[at], text[np.minimum(at + 1, len(text) - 1)]
+    return ((lead >= 65) & (lead < 91)) | ((lead == 0xC3) & (after >= 0x80) & (after < 0x9F))
+
+
+def _fold(text: np.ndarray) -> np.ndarray:
+    """Lower case for A-Z and accented Latin capitals; ß as ss, which is its capital form."""
+    out = LOWER[text]
+    at = np.flatnonzero(text[:-1] == 0xC3)
+    after = text[at + 1]
+    out[at + 1] = np.where((after >= 0x80) & (after < 0x9F), after | 32, after)
+    sharp = at[after == 0x9F]
+    out[sharp] = out[sharp + 1] = ord("s")
+    return out
+
+
+class _Names:
+    """Which words are among the known names."""
+
+    def __init__(self, names: np.ndarray):
+        self.names = np.unique(names)
+        self.maybe = np.zeros(1 << 16, bool)
+        self.maybe[self.names & np.uint64(0xFFFF)] = True
+
+    def holds(self, word: np.ndarray) -> np.ndarray:
+        out = self.maybe[word & np.uint64(0xFFFF)]
+        out[out] = np.isin(word[out], self.names)
+        return out
+
+
 class Template:
     """Template words of a block of texts: hash, the hash before replacement, and each text's first word."""
 
-    def __init__(self, data: np.ndarray, off: np.ndarray, numbers: np.ndarray, units: np.ndarray):
+    def __init__(self, data: np.ndarray, off: np.ndarray, numbers: np.ndarray, units: np.ndarray, known: _Names):
         data, off = data[off[0] : off[-1]], off - off[0]
         keep = ~_PUNCTUATION[data]
         place = np.flatnonzero(keep)
         short = data[keep]
-        w = block_words(LOWER[short], np.searchsorted(place, off))
+        w = block_words(_fold(short), np.searchsorted(place, off))
         word = w.hash
         lead = short[w.start]
         digit = (lead >= 48) & (lead < 58)
-        after = short[np.minimum(w.start + 1, len(short) - 1)] if len(short) else lead
-        capital = ((lead >= 65) & (lead < 91)) | ((lead == 0xC3) & (after >= 0x80) & (after < 0x9F))
+        second = w.start + 1 + (lead == 0xC3)
+        capital = _capital(short, w.start) & (second < w.end) & ~_capital(short, np.minimum(second, len(short) - 1))
         stops = np.concatenate([[0], np.cumsum(_STOP[data])])
         # a capital after a full stop, or first in its text, says nothing
         inner = np.zeros(len(word), bool)
         inner[1:] = stops[place[w.start[1:]]] == stops[place[w.end[:-1] - 1]]
         inner[w.first[:-1][w.first[:-1] < len(word)]] = False
         number = digit | np.isin(word, numbers)
-        name = capital & inner & ~number
+        name = (capital & inner | known.holds(word)) & ~number
+        self.names = word[name]
         unit = np.zeros(len(word), bool)
         unit[1:] = number[:-1] & np.isin(word[1:], units)
         text = word.copy()
@@ -87,7 +120,8 @@ def _search(items: list[tuple[int, str]], window: int, min_words: int):
     """Finds one pass's items in documents."""
     numbers, units = _hashes(NUMBER_WORDS), _hashes(UNITS)
     data, off = string_bytes(pa.array([t for _, t in items], pa.string()))
-    bank = Template(data, off, numbers, units)
+    names = _Names(Template(data, off, numbers, units, _Names(np.zeros(0, np.uint64))).names)
+    bank = Template(data, off, numbers, units, names)
     length = np.diff(bank.first)
     sizes = sorted({int(min(window, n)) for n in length if n >= SHORTEST})
     known = {}
@@ -137,7 +171,7 @@ def _search(items: list[tuple[int, str]], window: int, min_words: int):
     def run(batches):
         for batch in batches:
             data, off = string_bytes(batch.column(2))
-            rows = [(a + doc, *rest) for a, b in blocks(off) for doc, *rest in matches(Template(data, off[a : b + 1], numbers, units))]
+            rows = [(a + doc, *rest) for a, b in blocks(off) for doc, *rest in matches(Template(data, off[a : b + 1], numbers, units, names))]
             if rows:
                 at, item, found, size = (pa.array(x, pa.int64()) for x in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), item, found, size], ["doc_id", "row", "item_id", "n_found", "n_words"])

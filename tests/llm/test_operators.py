@@ -82,6 +82,13 @@ def test_changed_questions_are_leaks(spark):
     assert leaks.without_leaks(docs, bench).count() == docs.count() - 2
 
 
+def test_questions_in_capitals_are_leaks(spark):
+    item = "Près de la gare, Élodie Roux pèse 12 kg de pommes et la große Straße reste à côté de chez Marc"
+    docs = spark.createDataFrame([(1, f"AVANT!! {item.upper()}!! APRÈS!!"), (2, item.lower()), (3, item.replace("Marc", "Paul")), (4, "TOUT!! AUTRE!! CHOSE!!")], "doc_id long, text string")
+    got = leaks.leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == [1, 2, 3]
+
+
 def test_license_lines(spark):
     docs = spark.createDataFrame([(1, "prose\nReleased under the MIT license\nmore"), (2, "All rights were reserved for the guests"), *ODD], "doc_id long, text string")
     got = licenses.license_notices(docs, licenses.license_templates(spark)).collect()
