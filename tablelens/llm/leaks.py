@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.words import LOWER, SPACE, block_words, blocks, inside, mix, ranges, string_bytes, window_hashes
+from tablelens.llm.words import SPACE, block_words, blocks, fold, inside, mix, ranges, string_bytes, window_hashes
 
 WINDOW = 8  #: template words looked up at once
 MIN_WORDS = 13  #: words of an item that must be found (all of a shorter item)
@@ -51,17 +51,6 @@ def _capital(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((lead >= 65) & (lead < 91)) | ((lead == 0xC3) & (after >= 0x80) & (after < 0x9F))
 
 
-def _fold(text: np.ndarray) -> np.ndarray:
-    """Lower case for A-Z and accented Latin capitals; ß as ss, which is its capital form."""
-    out = LOWER[text]
-    at = np.flatnonzero(text[:-1] == 0xC3)
-    after = text[at + 1]
-    out[at + 1] = np.where((after >= 0x80) & (after < 0x9F), after | 32, after)
-    sharp = at[after == 0x9F]
-    out[sharp] = out[sharp + 1] = ord("s")
-    return out
-
-
 class _Names:
     """Which words are among the known names."""
 
@@ -84,7 +73,7 @@ class Template:
         keep = ~_PUNCTUATION[data]
         place = np.flatnonzero(keep)
         short = data[keep]
-        w = block_words(_fold(short), np.searchsorted(place, off))
+        w = block_words(fold(short), np.searchsorted(place, off))
         word = w.hash
         lead = short[w.start]
         digit = (lead >= 48) & (lead < 58)

@@ -1,7 +1,8 @@
 """Toxicity by weak supervision: many weak voters, a label model, a linear classifier.
 
-Voters are words and word beginnings that occur mostly in texts marked toxic;
-each votes "toxic" or stays silent. A generative model with a hidden label per
+Voters are words and word beginnings that occur, or occur often for the text's
+length, mostly in texts marked toxic. Inflected languages show an insult only as
+a beginning, which clean words may share once but not often. Each voter votes "toxic" or stays silent. A generative model with a hidden label per
 text estimates by expectation-maximisation how often each voter speaks in toxic
 and in clean texts. Voters that speak together more than the hidden label
 explains (a word and its own beginning) are correlated and share one vote. The
@@ -20,15 +21,18 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.words import block_words, blocks, mix, powers, string_bytes
+from tablelens.llm.words import block_words, blocks, fold, mix, powers, string_bytes
 
-PREFIXES = (4, 5, 6, 8)  #: bytes of a word's beginning that make a pattern
+PREFIXES = (4, 5, 6, 7, 8)  #: bytes of a word's beginning that make a pattern
 SAMPLE = 10_000  #: labelled texts used for fitting, at most (in expectation)
 VOTERS = 1_000  #: voters kept, strongest first
 MIN_TEXTS = 4  #: toxic texts in which a voter must occur
 PRECISION = 0.8  #: share of toxic texts among those in which a voter occurs, at least
 
+OFTEN = 250  #: a feature is frequent when it occurs twice, and once in so many words
+
 _TABLE = 1 << 20
+_FREQUENT = np.uint64(1)  # lowest bit of a feature's hash: 0 for "occurs", 1 for "is frequent"
 
 
 @dataclass
@@ -40,11 +44,11 @@ class ToxicityModel:
     intercept: float
 
 
-def _word_features(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words and word beginnings (letters of any script, A-Z folded), and their texts."""
-    spaced = data[off[0] : off[-1]].copy()
+def _word_features(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of words and word beginnings (letters of any script, case folded), their texts, and the texts' sizes in words."""
+    spaced = fold(data[off[0] : off[-1]])
     spaced[_BREAK[spaced]] = 32
-    w = block_words(spaced, off - off[0], lower=True)
+    w = block_words(spaced, off - off[0])
     doc = np.repeat(np.arange(len(off) - 1), np.diff(w.first))
     n = w.end - w.start
     hashes, docs = [w.hash], [doc]
@@ -56,7 +60,7 @@ def _word_features(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.nd
             h += w.data[start + i] * p
         hashes.append(mix(h + np.uint64(size)))
         docs.append(doc[long])
-    return np.concatenate(hashes), np.concatenate(docs)
+    return np.concatenate(hashes) & ~_FREQUENT, np.concatenate(docs), np.diff(w.first)
 
 
 _BREAK = np.zeros(256, bool)
@@ -65,20 +69,25 @@ _BREAK[[i for i in range(128) if not chr(i).isalnum()]] = True
 
 def _presence(data: np.ndarray, off: np.ndarray, features: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs of a block; with ``features``, their indexes in it only."""
-    h, doc = _word_features(data, off)
+    h, doc, words = _word_features(data, off)
+    if features is not None:
+        maybe = np.zeros(_TABLE, bool)
+        maybe[(features >> _FREQUENT) & np.uint64(_TABLE - 1)] = True
+        hit = maybe[(h >> _FREQUENT) & np.uint64(_TABLE - 1)]
+        h, doc = h[hit], doc[hit]
+    order = np.lexsort((h, doc))
+    h, doc = h[order], doc[order]
+    new = np.ones(len(h), bool)
+    new[1:] = (h[1:] != h[:-1]) | (doc[1:] != doc[:-1])
+    times = np.diff(np.append(np.flatnonzero(new), len(h)))
+    h, doc = h[new], doc[new]
+    often = (times > 1) & (times * OFTEN >= words[doc])
+    h, doc = np.concatenate([h, h[often] | _FREQUENT]), np.concatenate([doc, doc[often]])
     if features is None:
-        order = np.lexsort((h, doc))
-        h, doc = h[order], doc[order]
-        new = np.ones(len(h), bool)
-        new[1:] = (h[1:] != h[:-1]) | (doc[1:] != doc[:-1])
-        return doc[new], h[new]
-    maybe = np.zeros(_TABLE, bool)
-    maybe[features & np.uint64(_TABLE - 1)] = True
-    hit = maybe[h & np.uint64(_TABLE - 1)]
-    h, doc = h[hit], doc[hit]
+        return doc, h
     at = np.minimum(np.searchsorted(features, h), max(len(features) - 1, 0))
     same = features[at] == h if len(features) else np.zeros(len(h), bool)
-    pair = np.unique(doc[same] * max(len(features), 1) + at[same])
+    pair = np.sort(doc[same] * max(len(features), 1) + at[same])
     return pair // max(len(features), 1), pair % max(len(features), 1)
 
 

@@ -27,6 +27,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def fold(text: np.ndarray) -> np.ndarray:
+    """Lower case for A-Z and accented Latin capitals; ß as ss, which is its capital form."""
+    out = LOWER[text]
+    at = np.flatnonzero(text[:-1] == 0xC3)
+    after = text[at + 1]
+    out[at + 1] = np.where((after >= 0x80) & (after < 0x9F), after | 32, after)
+    sharp = at[after == 0x9F]
+    out[sharp] = out[sharp + 1] = ord("s")
+    return out
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finalizer (splitmix64): every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
