@@ -38,20 +38,14 @@ def t_test(df: DataFrame, a: str, b: str) -> DataFrame:
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     """Chi-square test of independence on the full level grid; Yates correction when dof = 1."""
     grid = level_grid(df, a, b).select(F.col(a).alias("a"), F.col(b).alias("b"), F.col("count").cast("double").alias("o"))
-    # The grid has |A| x |B| cells (a checked vocabulary), so window totals over it are small.
-    g = (
-        grid.withColumn("ra", F.sum("o").over(Window.partitionBy("a")))
-        .withColumn("cb", F.sum("o").over(Window.partitionBy("b")))
-        .withColumn("n", F.sum("o").over(Window.partitionBy()))
-        .withColumn("la", F.size(F.collect_set("a").over(Window.partitionBy())))
-        .withColumn("lb", F.size(F.collect_set("b").over(Window.partitionBy())))
-    )
-    e = F.col("ra") * F.col("cb") / F.col("n")
-    dof = (F.col("la") - 1) * (F.col("lb") - 1)
+    size = grid.agg(F.sum("o").alias("n"), F.count_distinct("a").alias("a"), F.count_distinct("b").alias("b")).first()
+    n, dof = F.lit(size["n"]), F.lit((size["a"] - 1) * (size["b"] - 1))
+    g = grid.withColumn("ra", F.sum("o").over(Window.partitionBy("a"))).withColumn("cb", F.sum("o").over(Window.partitionBy("b")))
+    e = F.col("ra") * F.col("cb") / n
     diff = F.col("o") - e
     corrected = F.when(dof == 1, F.col("o") - F.signum(diff) * F.least(F.lit(0.5), F.abs(diff))).otherwise(F.col("o"))
     stat = g.agg(
-        F.max("n").cast("long").alias("n"),
+        F.max(n).cast("long").alias("n"),
         F.sum(F.pow(corrected - e, 2) / e).alias("statistic"),
         F.max(dof).cast("long").alias("dof"),
     )

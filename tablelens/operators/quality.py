@@ -1,9 +1,9 @@
 """Data-quality dimensions: completeness, uniqueness, validity, consistency, accuracy.
 
-All dimensions come from two scans of the table: one wide aggregate that
-gathers every per-column count (missing, distinct, letter case, padding,
-pattern matches, range hits) and one grouping over all columns for repeated
-rows. The per-column facts are bounded by the schema, so the scores are
+A check names the measures it needs (``MEASURES``). All per-column counts (missing,
+letter case, padding, pattern matches, range hits) come from one aggregate;
+distinct values and repeated rows, which need a shuffle, are counted only for the
+checks that read them. The facts are bounded by the schema, so the scores are
 assembled from them without touching the rows again.
 """
 
@@ -46,6 +46,24 @@ EMAIL_SHARE = 0.10
 MAX_TEXT_LENGTH = 1000
 # A column whose quality score is below this is reported as an issue.
 WEAK_COLUMN = 0.7
+# Facts that each check reads.
+_TYPES = {"present", "numeric_ok", "date_ok", "email_ok"}
+_SCORECARD = _TYPES | {"phone_ok", "missing", "upper", "lower", "title", "padded", "hits", "distinct_rows"}
+MEASURES = {
+    "completeness": {"missing"},
+    "uniqueness": {"present", "distinct", "distinct_rows"},
+    "detect_types": _TYPES,
+    "validity": _TYPES | {"phone_ok"},
+    "consistency": {"present", "upper", "lower", "title", "padded"},
+    "accuracy": {"present", "hits"},
+    "column_quality": {"present", "distinct", "short"},
+    "email": {"present", "email_ok"},
+    "phone": {"present", "phone_ok"},
+    "date": {"present", "date_ok"},
+    "numeric": {"present", "numeric_ok"},
+    "quality_assessment": _SCORECARD,
+    "quality_issues": _SCORECARD | {"distinct", "short"},
+}
 
 
 @dataclass
@@ -87,8 +105,12 @@ def _rules_for(name: str, rules=ACCURACY_RULES):
     return [(lo, hi) for words, lo, hi in rules if any(w in low for w in words)]
 
 
-def quality_facts(df: DataFrame, rules=ACCURACY_RULES) -> QualityFacts:
-    """Gather every per-column count in one aggregate, plus the distinct-row count."""
+def quality_facts(df: DataFrame, rules=ACCURACY_RULES, measures: set[str] | None = None) -> QualityFacts:
+    """The given ``measures`` (fields of ColumnFacts, and distinct_rows), or all of them.
+
+    Facts that were not asked for stay 0, and distinct_rows the number of rows.
+    """
+    wanted = measures or {"distinct", "distinct_rows", *ColumnFacts.__dataclass_fields__}
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     plan = []
     for i, c in enumerate(df.columns):
@@ -120,13 +142,14 @@ def quality_facts(df: DataFrame, rules=ACCURACY_RULES) -> QualityFacts:
                     out = out | (x > hi)
                 hit = hit + F.when(out, 1).otherwise(0)
             keys["hits"] = F.sum(hit)
+        keys = {k: e for k, e in keys.items() if k in wanted}
         for k, e in keys.items():
             aggs.append(F.coalesce(e, F.lit(0)).cast("long").alias(f"{k}_{i}"))
         plan.append((c, dt, list(keys)))
     row = df.agg(*aggs).first()
-    distinct = distinct_counts(df)
-    dup = duplicate_rows(df).first()
-    facts = QualityFacts(rows=row["rows"], distinct_rows=dup["distinct_rows"])
+    distinct = distinct_counts(df) if "distinct" in wanted else {}
+    distinct_rows = duplicate_rows(df).first()["distinct_rows"] if "distinct_rows" in wanted else row["rows"]
+    facts = QualityFacts(rows=row["rows"], distinct_rows=distinct_rows)
     for i, (c, dt, keys) in enumerate(plan):
         cf = ColumnFacts(c, dt)
         for k in keys:

@@ -142,8 +142,8 @@ def cleaning_quality_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     after = df
     for s in steps:
         after = apply_step(after, s)
-    before_rows = {r[0]: r[1] for r in quality.scorecard_rows(quality.quality_facts(df))}
-    after_rows = {r[0]: r[1] for r in quality.scorecard_rows(quality.quality_facts(after))}
+    before_rows = {r[0]: r[1] for r in quality.scorecard_rows(quality.quality_facts(df, measures=quality.MEASURES["quality_assessment"]))}
+    after_rows = {r[0]: r[1] for r in quality.scorecard_rows(quality.quality_facts(after, measures=quality.MEASURES["quality_assessment"]))}
     rows = [(d, before_rows[d], after_rows[d], after_rows[d] - before_rows[d]) for d in (*quality.DIMENSIONS, "overall")]
     return spark.createDataFrame(rows, "dimension string, before double, after double, gain double")
 

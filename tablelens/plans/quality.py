@@ -9,63 +9,68 @@ from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 
-def _facts(spark: SparkSession, base_dir: str) -> quality.QualityFacts:
-    return quality.quality_facts(read_table(spark, base_dir, "customer_records"))
+def _facts(spark: SparkSession, base_dir: str, check: str) -> quality.QualityFacts:
+    return quality.quality_facts(read_table(spark, base_dir, "customer_records"), measures=quality.MEASURES[check])
+
+
+def _pattern_check(spark: SparkSession, base_dir: str, column: str, kind: str) -> DataFrame:
+    values = read_table(spark, base_dir, "customer_records").select(column)
+    return quality.pattern_check(spark, quality.quality_facts(values, measures=quality.MEASURES[kind]), column, kind)
 
 
 def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.completeness(spark, _facts(spark, base_dir))
+    return quality.completeness(spark, _facts(spark, base_dir, "completeness"))
 
 
 def uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.uniqueness(spark, _facts(spark, base_dir))
+    return quality.uniqueness(spark, _facts(spark, base_dir, "uniqueness"))
 
 
 def detect_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.detect_types(spark, _facts(spark, base_dir))
+    return quality.detect_types(spark, _facts(spark, base_dir, "detect_types"))
 
 
 def validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.validity(spark, _facts(spark, base_dir))
+    return quality.validity(spark, _facts(spark, base_dir, "validity"))
 
 
 def consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.consistency(spark, _facts(spark, base_dir))
+    return quality.consistency(spark, _facts(spark, base_dir, "consistency"))
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.accuracy(spark, _facts(spark, base_dir))
+    return quality.accuracy(spark, _facts(spark, base_dir, "accuracy"))
 
 
 def column_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.column_quality(spark, _facts(spark, base_dir))
+    return quality.column_quality(spark, _facts(spark, base_dir, "column_quality"))
 
 
 def validate_email(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.pattern_check(spark, _facts(spark, base_dir), "email", "email")
+    return _pattern_check(spark, base_dir, "email", "email")
 
 
 def validate_phone(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.pattern_check(spark, _facts(spark, base_dir), "phone", "phone")
+    return _pattern_check(spark, base_dir, "phone", "phone")
 
 
 def validate_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.pattern_check(spark, _facts(spark, base_dir), "signup_date", "date")
+    return _pattern_check(spark, base_dir, "signup_date", "date")
 
 
 def validate_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.pattern_check(spark, _facts(spark, base_dir), "phone", "numeric")
+    return _pattern_check(spark, base_dir, "phone", "numeric")
 
 
 def quality_assessment(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Scorecard of the customer dataset from shared scans, written as a table."""
     path = table or new_output_dir(spark, "quality-scorecard")
-    quality.quality_assessment(spark, _facts(spark, base_dir)).write.mode("overwrite").parquet(path)
+    quality.quality_assessment(spark, _facts(spark, base_dir, "quality_assessment")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_issues(spark, _facts(spark, base_dir))
+    return quality.quality_issues(spark, _facts(spark, base_dir, "quality_issues"))
 
 
 # Reference SQL (DuckDB dialect) for the pattern checks, used by the tests.
