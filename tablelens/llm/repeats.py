@@ -4,7 +4,7 @@ A window of ``length`` words is a repeat when the same words also form a window
 of a document with a smaller id. Every window has one anchor: the smallest hash
 among its runs of ANCHOR words. Equal windows have equal anchors, so documents
 meet on shared anchors (the seeds), and each seed is extended to the left and
-right by comparing the windows around it. Repeats that follow one another merge
+right by comparing 64-bit hashes of the windows around it. Repeats that follow one another merge
 into maximal passages.
 
 Before anything is shuffled, a block of texts settles the windows that repeat
@@ -29,7 +29,7 @@ ANCHOR = 5
 BLOCK_BYTES = 1 << 22
 PARTS_PER_PARTITION = 4  #: anchor ranges per shuffle partition; a task handles one range at a time
 
-RUN = np.dtype([("anchor", "<u8"), ("doc", "<u4"), ("at", "<u4"), ("n", "u1")])
+RUN = np.dtype([("doc", "<u4"), ("at", "<u4"), ("n", "u1")])
 DOC = np.dtype([("rank", "<i8"), ("row", "<i8")])
 SPAN = np.dtype([("start", "<u4"), ("n", "<u4")])
 
@@ -104,14 +104,13 @@ def _send(length: int, parts: int):
         own, slot = np.unique(owner, return_inverse=True)
         per_part = np.bincount(own // n_docs, minlength=len(number))
         run = np.zeros(len(first), RUN)
-        run["anchor"], run["at"], run["n"] = least[first], at[first], n
+        run["at"], run["n"] = at[first], n
         run["doc"] = slot - np.repeat(np.cumsum(per_part) - per_part, count)
         docs = np.zeros(len(own), DOC)
         docs["rank"], docs["row"] = rank[own % n_docs], row[own % n_docs]
-        short = (window[ranges(first, n)] >> np.uint64(32)).astype("<u4")
         none = pa.nulls(len(number), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(number.astype(np.int32)), none, none, pa.nulls(len(number), pa.binary()), _binary(docs, per_part), _binary(run, count), _binary(short, np.add.reduceat(n, start))], names)
+            [pa.array(number.astype(np.int32)), none, none, pa.nulls(len(number), pa.binary()), _binary(docs, per_part), _binary(run, count), _binary(window[ranges(first, n)], np.add.reduceat(n, start))], names)
 
     names = ["part", "rank", "row", "spans", "docs", "runs", "windows"]
 
@@ -132,9 +131,8 @@ def _found(docs: list[bytes], runs: list[bytes], windows: list[bytes]) -> pa.Rec
     shift = np.cumsum([0] + [len(x) // DOC.itemsize for x in docs[:-1]])
     owner = run["doc"] + np.repeat(shift, [len(x) // RUN.itemsize for x in runs])
     n = run["n"].astype(np.int64)
-    short = np.frombuffer(b"".join(windows), "<u4").astype(np.uint64)
     who = np.repeat(owner, n)
-    later = _later(np.repeat(run["anchor"], n) + short * np.uint64(0xD6E8FEB86659FD93), doc["rank"][who])
+    later = _later(np.frombuffer(b"".join(windows), "<u8"), doc["rank"][who])
     who, at = who[later], ranges(run["at"], n)[later]
     same, first = np.unique(doc, return_inverse=True)
     order = np.lexsort((at, first[who])) if len(who) else np.zeros(0, int)

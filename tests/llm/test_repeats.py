@@ -59,3 +59,10 @@ def test_odd_rows(spark):
         [("None", 20, 20, "")] * 2 + [("5", 20, 0, text)] * 2 + [("5", 21, 0, "x " + text), ("9", 21, 20, "new")]
     )
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_passages_of_half_equal_hash_stay(spark):
+    # the hashes of these two passages agree in their upper 32 bits, and their rarest five words are the same
+    head = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, f"{head} w185041"), (2, f"{head} w266095")], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeats(docs, 13).collect()] == [0, 0]
