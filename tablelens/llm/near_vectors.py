@@ -2,8 +2,8 @@
 
 Each half of the unit vectors has a codebook of its own; a pair of codewords, one
 per half, is a cell of a product grid. Every vector is stored in the cell of its
-nearest codewords and looks for partners in the cells around it, nearest first,
-until the cells left over can hold hardly any vector within the wanted distance.
+nearest codewords and looks for partners in every cell that can hold a vector
+within the wanted distance, so no partner is missed.
 Cosines of the vectors met there are computed in full, in double precision.
 """
 
@@ -21,7 +21,6 @@ from tablelens.session import new_output_dir
 SAMPLE = 10_000  #: vectors used for the codebooks, at most (in expectation)
 CELL = 300  #: vectors of one label a cell should hold on average
 CODEWORDS = 64  #: codewords of each half, at most
-REACH = 4.0  #: standard deviations of a partner's offset across a cell border that are searched
 BLOCK = 4096  #: stored or searching vectors of a cell compared at once
 
 
@@ -71,8 +70,7 @@ def _visits(books: dict[int, list[np.ndarray]], radius: float):
                     some = batch.take(pa.array(part))
                     x = _units(some.column("embedding"))
                     (a, da), (b, db) = (_borders(h, c) for h, c in zip(np.split(x, [width // 2], 1), books[int(width)], strict=True))
-                    reach = min(radius, REACH * radius / np.sqrt(width)) ** 2
-                    grid = da[:, :, None] + db[:, None, :] <= reach
+                    grid = da[:, :, None] + db[:, None, :] <= radius**2 + 1e-9  # the rest is for rounding
                     who, i, j = np.nonzero(grid)
                     n = len(part)
                     at = np.concatenate([np.arange(n), who])

@@ -72,6 +72,23 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i] == (0, i) for i in range(200, 205))
 
 
+def test_vector_links_across_cells_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 10)
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(12, 64))
+    x = kinds[rng.integers(12, size=1000)] + 0.3 * rng.normal(size=(1000, 64))
+    # partners that differ along the line between two kinds, and so across the border of their cells
+    a, b = kinds[rng.integers(12, size=(2, 500))]
+    middle = (a + b) / 2 + 0.02 * rng.normal(size=(500, 64))
+    x = np.concatenate([x, middle + 0.07 * (a - b), middle - 0.07 * (a - b)])
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.98
+    np.fill_diagonal(near, False)
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(x))] == near.sum(1).tolist()
+
+
 def test_changed_questions_are_leaks(spark):
     item = "A farmer has 12 cows and buys 30 more cows for 12 dollars each so how many cows does the farmer own now"
     same = item.replace("12", "45").replace("30", "7")
