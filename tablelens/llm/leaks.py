@@ -6,7 +6,9 @@ spelling, as texts in capitals or in lower case show no names. Windows of such t
 the windows of the benchmark. Matching windows on one alignment of a document
 with an item count when their slots hold the item's own values, or when the
 alignment replaces values one for one (every "12" of the item by the same other
-number, and no two values by the same one).
+number, and no two values by the same one). Windows made mostly of slots look like
+any list of numbers: they are compared only beside a matching window. Words as
+written are looked up too, so a copy counts whatever it is made of.
 """
 
 from __future__ import annotations
@@ -94,9 +96,11 @@ class Template:
             text[flag] = slot
         alone = np.ones(len(word), bool)  # a name of several words is one slot
         alone[1:] = ~(name[1:] & name[:-1])
+        alone[w.first[:-1][w.first[:-1] < len(word)]] = True
         upto = np.concatenate([[0], np.cumsum(alone)])
         self.word, self.text, self.first = word[alone], text[alone], upto[w.first]
         self.slot = (self.word != self.text).astype(np.int64)
+        self.written, self.begin, self.part_of = word, w.first, upto[1:] - 1  # every word, each text's first, and the template word it is in
 
 
 def _one_to_one(a: np.ndarray, b: np.ndarray) -> bool:
@@ -105,6 +109,37 @@ def _one_to_one(a: np.ndarray, b: np.ndarray) -> bool:
     return pairs == len(np.unique(a)) == len(np.unique(b))
 
 
+def _known(words: np.ndarray, first: np.ndarray, window: int, used: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted hashes and places of the items' windows by size: ``window`` words, or all of a shorter item."""
+    length, out = np.diff(first), {}
+    for size in sorted({int(min(window, n)) for n in length[used]}):
+        at = inside(first, size)
+        owner = np.searchsorted(first, at, "right") - 1
+        at = at[used[owner] & (np.minimum(length[owner], window) == size)]
+        key = window_hashes(words, size)[at]
+        order = np.argsort(key, kind="stable")
+        out[size] = key[order], at[order]
+    return out
+
+
+def _hits(known: dict[int, tuple[np.ndarray, np.ndarray]], bank_first: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rows of text, item, place in the texts, place in the items, and size for each known window in a block of texts."""
+    hits = [np.zeros((0, 5), int)]
+    for size, (keys, places) in known.items():
+        if len(words) < size or not len(keys):
+            continue
+        h = window_hashes(words, size)
+        slot = np.searchsorted(keys, h)
+        seen = np.flatnonzero(keys[np.minimum(slot, len(keys) - 1)] == h)
+        doc = np.searchsorted(first, seen, "right") - 1
+        seen, doc = seen[seen + size <= first[doc + 1]], doc[seen + size <= first[doc + 1]]
+        low, high = np.searchsorted(keys, h[seen], "left"), np.searchsorted(keys, h[seen], "right")
+        n = high - low
+        at = places[ranges(low, n)]
+        hits.append(np.stack([np.repeat(doc, n), np.searchsorted(bank_first, at, "right") - 1, np.repeat(seen, n), at, np.full(n.sum(), size)], 1))
+    return np.concatenate(hits)
+
+
 def _search(items: list[tuple[int, str]], window: int, min_words: int):
     """Finds one pass's items in documents."""
     numbers, units = _hashes(NUMBER_WORDS), _hashes(UNITS)
@@ -112,42 +147,47 @@ def _search(items: list[tuple[int, str]], window: int, min_words: int):
     names = _Names(Template(data, off, numbers, units, _Names(np.zeros(0, np.uint64))).names)
     bank = Template(data, off, numbers, units, names)
     length = np.diff(bank.first)
-    sizes = sorted({int(min(window, n)) for n in length if n >= SHORTEST})
-    known = {}
-    for size in sizes:
-        at = inside(bank.first, size)
-        owner = np.searchsorted(bank.first, at, "right") - 1
-        ok = (np.minimum(length[owner], window) == size) & (2 * (np.cumsum(bank.slot)[at + size - 1] - np.cumsum(bank.slot)[at] + bank.slot[at]) <= size)
-        at, key = at[ok], window_hashes(bank.text, size)[at[ok]]
-        order = np.argsort(key, kind="stable")
-        known[size] = key[order], at[order]
+    used = length >= SHORTEST
+    written = _known(bank.written, bank.begin, window, used)
+    slots = np.concatenate([[0], np.cumsum(bank.slot)])
+    known, dense = {}, []
+    for size, (key, at) in _known(bank.text, bank.first, window, used).items():
+        many = 2 * (slots[at + size] - slots[at]) > size
+        known[size] = key[~many], at[~many]
+        dense.append(at[many])
+    dense = np.sort(np.concatenate(dense)) if dense else np.zeros(0, int)
+
+    def beside(t: Template, line: np.ndarray) -> np.ndarray:
+        """The windows of one alignment, with those made mostly of slots that match on it."""
+        doc, item, seen, at, size = line[0]
+        more = dense[slice(*np.searchsorted(dense, bank.first[[item, item + 1]]))]
+        there = more + seen - at
+        same = [a >= t.first[doc] and a + size <= t.first[doc + 1] and np.array_equal(t.text[a : a + size], bank.text[b : b + size]) for a, b in zip(there, more, strict=True)]
+        there, more = there[np.array(same, bool)], more[np.array(same, bool)]
+        return np.concatenate([line, np.stack([np.full(len(more), x) if np.ndim(x) == 0 else x for x in (doc, item, there, more, size)], 1)])
 
     def matches(t: Template):
         """(text, item, words found) for each item found in each text of a block."""
-        hits = []
-        for size, (keys, places) in known.items():
-            if len(t.text) < size:
-                continue
-            h = window_hashes(t.text, size)
-            slot = np.searchsorted(keys, h)
-            seen = np.flatnonzero(keys[np.minimum(slot, len(keys) - 1)] == h) if len(keys) else np.zeros(0, int)
-            doc = np.searchsorted(t.first, seen, "right") - 1
-            seen, doc = seen[seen + size <= t.first[doc + 1]], doc[seen + size <= t.first[doc + 1]]
-            low, high = np.searchsorted(keys, h[seen], "left"), np.searchsorted(keys, h[seen], "right")
-            n = high - low
-            at = places[ranges(low, n)]
-            hits.append(np.stack([np.repeat(doc, n), np.searchsorted(bank.first, at, "right") - 1, np.repeat(seen, n), at, np.full(n.sum(), size)], 1))
-        hits = np.concatenate(hits) if hits else np.zeros((0, 5), int)
+        hits = [_hits(known, bank.first, t.text, t.first), _hits(written, bank.begin, t.written, t.begin)]
+        hits = np.column_stack([np.concatenate(hits), np.repeat([0, 1], [len(x) for x in hits])])
         if not len(hits):
             return
         shift = hits[:, 2] - hits[:, 3]
-        hits = hits[np.lexsort((shift, hits[:, 1], hits[:, 0]))]
+        hits = hits[np.lexsort((shift, hits[:, 5], hits[:, 1], hits[:, 0]))]
         pair = hits[:, 0] * len(items) + hits[:, 1]
         for group in np.split(hits, np.flatnonzero(np.diff(pair)) + 1):
             doc, item = group[0, :2]
             found = np.zeros(length[item], bool)
+            copied, group = group[group[:, 5] == 1, :5], group[group[:, 5] == 0, :5]
+            if len(copied):
+                a, b = bank.begin[item : item + 2]
+                rest = np.ones(b - a, bool)
+                rest[ranges(copied[:, 3], copied[:, 4]) - a] = False
+                found[:] = True
+                found[bank.part_of[a:b][rest] - bank.first[item]] = False
             shift = group[:, 2] - group[:, 3]
-            for line in np.split(group, np.flatnonzero(np.diff(shift)) + 1):
+            for line in np.split(group, np.flatnonzero(np.diff(shift)) + 1) if len(group) else []:
+                line = beside(t, line)
                 mine, theirs = (np.unique(ranges(line[:, c], line[:, 4])) for c in (2, 3))
                 slots = bank.slot[theirs] > 0
                 if not _one_to_one(t.word[mine[slots]], bank.word[theirs[slots]]):

@@ -106,6 +106,15 @@ def test_questions_in_capitals_are_leaks(spark):
     assert sorted(r.doc_id for r in got.collect()) == [1, 2, 3]
 
 
+def test_questions_made_of_numbers_are_leaks(spark):
+    short = "What is the next number: 2, 4, 8, 16, 32?"
+    long = "Sort 7, 3, 9, 12, 5, 31, 8, 44, 6, 2, 71, 15, 28, 90, 1"
+    texts = [f"Question 9 {short} Answer", f"now {long} please", short.replace("16", "17"), short.replace("16", "8"), long.replace("12", "13").replace("8", "4")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = leaks.leaks(docs, spark.createDataFrame([(7, short), (8, long)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 7), (1, 8), (2, 7)]
+
+
 def test_license_lines(spark):
     docs = spark.createDataFrame([(1, "prose\nReleased under the MIT license\nmore"), (2, "All rights were reserved for the guests"), *ODD], "doc_id long, text string")
     got = licenses.license_notices(docs, licenses.license_templates(spark)).collect()
