@@ -121,6 +121,33 @@ def test_license_lines(spark):
     assert [(r.doc_id, r.license, r.dice) for r in got] == [(1, "MIT", 1.0)]
 
 
+def test_common_licenses_are_told_apart(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+        "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    names = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from\n"
+        "this software without specific prior written permission."
+    )
+    texts = {
+        "GPL-2.0": header.format("General", 2),
+        "GPL-3.0": header.format("General", 3),
+        "LGPL-3.0": header.format("Lesser General", 3),
+        "AGPL-3.0": header.format("Affero General", 3),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": f"{bsd}\n\n{names}",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    }
+    docs = spark.createDataFrame([(i, f"some prose\n\n{t}\n\nmore prose") for i, t in enumerate(texts.values())], "doc_id long, text string")
+    got = licenses.license_notices(docs, licenses.license_templates(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts))
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     old, new = sharding.fill_table(names, 1009), sharding.fill_table(names[:-1], 1009)
