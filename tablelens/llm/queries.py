@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import languages, leaks, licenses, near_text, near_vectors, packing, repeats, sharding, token_store, toxicity
+from tablelens.llm import common_lines, languages, leaks, licenses, near_text, near_vectors, packing, repeats, sharding, token_store, toxicity
 from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
@@ -82,3 +82,19 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard, of 64, in which each document belongs."""
     docs = read_table(spark, base_dir, "documents").select("doc_id")
     return sharding.assign_shards(docs, [f"shard-{i:02d}" for i in range(64)], "doc_id")
+
+
+def common_line_removal(spark: SparkSession, base_dir: str, deliveries: int = 8) -> DataFrame:
+    """Per document, the lines lost because at least 10 documents hold them, and a digest of the rest.
+
+    The files of the table are counted as so many successive deliveries.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    runs = common_lines.LineRuns(spark, min_docs=10, min_chars=1)
+    files = sorted(docs.inputFiles())
+    size = max(1, -(-len(files) // deliveries))
+    for i in range(0, len(files), size):
+        runs.add(spark.read.schema(docs.schema).parquet(*files[i : i + size]))
+    kept = common_lines.drop_lines(docs, runs.common(), runs.min_chars)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
