@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.names import unused
 from tablelens.llm.words import SPACE, block_words, blocks, fold, inside, mix, ranges, string_bytes, window_hashes
 
 WINDOW = 8  #: template words looked up at once
@@ -231,6 +232,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    bad = leaks(docs, benchmark, id_col=id_col, text_col=text_col).select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_row"))
+    bad = leaks(docs, benchmark, id_col=id_col, text_col=text_col).select("doc_id", "row").distinct().toDF(*(names := unused(docs, "id", "row")))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col(names[0])) & (F.xxhash64(F.col(text_col).cast("string")) == F.col(names[1]))
     return docs.join(bad, same, "left_anti")

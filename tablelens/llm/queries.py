@@ -41,7 +41,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; the model never sees the labels of the held-out fifth."""
     docs = read_table(spark, base_dir, "documents")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").where(~held_out).dropDuplicates(["doc_id"])
+    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

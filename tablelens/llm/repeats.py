@@ -20,9 +20,10 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.names import unused
 from tablelens.llm.words import block_words, blocks, inside, ranges, string_bytes, window_hashes
 
 ANCHOR = 5
@@ -160,10 +161,9 @@ def _compare(batches):
         yield _found(*held)
 
 
-def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with what orders (rank) and tells apart (row) its rows; null ids rank last."""
-    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    return docs.withColumns({"_rank": rank, "_row": F.xxhash64(F.col(text_col).cast("string"))})
+def _identity(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """What orders rows (null ids last) and what tells them apart."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), F.xxhash64(F.col(text_col).cast("string"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +174,7 @@ def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id",
     document may have several rows; none if nothing in it repeats.
     """
     parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _identified(docs, id_col, text_col).select("_rank", "_row", F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(*_identity(id_col, text_col), F.col(text_col).cast("string"))
     sent = rows.mapInArrow(_send(length, parts), _SENT)
     return sent.repartition("part").sortWithinPartitions("part").mapInArrow(_compare, _FOUND)
 
@@ -199,28 +199,33 @@ def remove_repeats(docs: DataFrame, length: int = 13, layout: bool = False, id_c
     n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
-    spans = repeated_passages(docs, length, id_col, text_col).groupBy(F.col("rank").alias("_rank"), F.col("row").alias("_row")).agg(F.collect_list("spans").alias("_spans"))
-    joined = _identified(docs, id_col, text_col).join(spans, ["_rank", "_row"], "left").select(*docs.columns, "_spans")
+    rank, row, found = unused(docs, "rank", "row", "spans")
+    spans = repeated_passages(docs, length, id_col, text_col).groupBy(F.col("rank").alias(rank), F.col("row").alias(row)).agg(F.collect_list("spans").alias(found))
+    joined = docs.withColumns(dict(zip((rank, row), _identity(id_col, text_col), strict=True))).join(spans, [rank, row], "left").select(*docs.columns, found)
     schema = docs.withColumn(text_col, F.col(text_col).cast("string")).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     at = docs.columns.index(text_col)
 
+    def rewritten(batch, data, off):
+        raw = memoryview(data)
+        null = batch.column(at).is_null().to_pylist()
+        out, total, removed = [], [], []
+        for i, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+            text = bytes(raw[off[i] : off[i + 1]])
+            words = text.split()
+            total.append(len(words))
+            if spans:
+                cover = _covered(len(words), spans, length)
+                words = list(itertools.compress(words, ~cover))
+            removed.append(total[-1] - len(words))
+            out.append(None if null[i] else text if layout and not removed[-1] else b" ".join(words))
+        columns = batch.columns[:-1]
+        columns[at] = pa.array(out, pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64())], schema.names)
+
     def run(batches):
         for batch in batches:
             data, off = string_bytes(batch.column(at))
-            raw = memoryview(data)
-            null = batch.column(at).is_null().to_pylist()
-            out, total, removed = [], [], []
-            for i, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                text = bytes(raw[off[i] : off[i + 1]])
-                words = text.split()
-                total.append(len(words))
-                if spans:
-                    cover = _covered(len(words), spans, length)
-                    words = list(itertools.compress(words, ~cover))
-                removed.append(total[-1] - len(words))
-                out.append(None if null[i] else text if layout and not removed[-1] else b" ".join(words))
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(out, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64())], schema.names)
+            for a, b in blocks(off):
+                yield rewritten(batch.slice(a, b - a), data, off[a : b + 1])
 
     return joined.mapInArrow(run, schema)

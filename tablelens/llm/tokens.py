@@ -4,7 +4,8 @@ A byte-level tokenizer cuts a text before every space that follows a word and
 encodes the pieces apart, so a word always gets the same ids. Each worker
 encodes a word once and copies its ids from then on, which is several times
 faster than encoding running text. Texts with unusual white space, where pieces
-could depend on their neighbours, are encoded directly.
+could depend on their neighbours, are encoded directly, as are texts that hold
+the name of an added token such as an end mark.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: names of the vocabulary's added tokens, which have one id wherever they stand in a text
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.leads[i] = token.startswith("Ġ")  # how byte-level vocabularies write a space
@@ -84,7 +86,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each."""
-        odd = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts, _UNUSUAL)
+        for name in self.names:
+            odd = pc.or_(odd, pc.match_substring(texts, name))
+        odd = odd.to_numpy(zero_copy_only=False)
         plain = texts.filter(pa.array(~odd))
         for pattern, parts in _CUTS:
             plain = pc.replace_substring_regex(plain, pattern, parts)

@@ -217,17 +217,14 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out: st
     column already named ``out`` is replaced.
     """
     docs = docs.drop(out)
-    at = docs.columns.index(text_col)
-    schema = docs.withColumn(text_col, F.col(text_col).cast("string")).withColumn(out, F.lit(0.0)).schema
 
-    def run(batches):
-        for batch in batches:
-            data, off = string_bytes(batch.column(at))
-            margin = np.full(len(off) - 1, model.intercept)
-            for a, b in blocks(off):
-                doc, slot = _presence(data, off[a : b + 1], model.features)
-                if len(doc):
-                    margin[a:b] += np.bincount(doc, model.weights[slot], b - a)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))], schema.names)
+    def score_texts(texts: pa.Array) -> pa.Array:
+        data, off = string_bytes(texts)
+        margin = np.full(len(off) - 1, model.intercept)
+        for a, b in blocks(off):
+            doc, slot = _presence(data, off[a : b + 1], model.features)
+            if len(doc):
+                margin[a:b] += np.bincount(doc, model.weights[slot], b - a)
+        return pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
-    return docs.withColumn(text_col, F.col(text_col).cast("string")).mapInArrow(run, schema)
+    return docs.withColumn(out, F.arrow_udf(score_texts, "double")(F.col(text_col).cast("string")))

@@ -13,12 +13,11 @@ from tablelens.llm import languages, leaks, licenses, near_vectors, packing, sha
 from tablelens.session import new_output_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = [(None, "no id"), (1, None), (2, ""), (3, " \n\t "), (4, "one two"), (4, "one two"), (5, "é ü 漢字  x   y\n\nz 1.5, it's. \n"), (6, "word " * 5000)]
+ODD = [(None, "no id"), (1, None), (2, ""), (3, " \n\t "), (4, "one two"), (4, "one two"), (5, "é ü 漢字  x   y\n\nz 1.5, it's. \n"), (6, "word " * 5000), (7, "one<|endoftext|> two")]
 
 
 def ids(text):
     t = Tokenizer.from_file(TOKENIZER)
-    t.encode_special_tokens = True
     return np.array([*t.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
