@@ -13,22 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import leaks, near_text, packing, repeats, toxicity
+from tablelens.llm.names import unused
 from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, doesn't find toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model, out="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    (score,) = unused(docs, "toxicity")
+    return toxicity.score(docs, model, out=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles: the one with the smallest id."""
+    """One document of each group that shares 80% of its five-word shingles: the one with the smallest id.
+
+    Of rows that repeat both id and text, one stays. Rows without an id are
+    compared by their text alone.
+    """
     groups = near_text.near_duplicates(docs, size=5, threshold_percent=80)
     gone = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    (row,) = unused(docs, "row")
+    rows = docs.withColumn(row, F.concat_ws(":", F.xxhash64("text"), F.length("text"), "doc_id"))
+    repeated = rows.groupBy(row).count().where("count > 1").select(row)
+    once = rows.join(repeated, row, "left_anti").unionByName(rows.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return once.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
