@@ -18,7 +18,7 @@ from tablelens.operators.ordering import dense_codes
 from tablelens.session import shared_dir
 
 SEED = 42
-# Anchors scored exactly by the silhouette; above this a uniform hash sample is used.
+# Distinct points up to which the silhouette is exact; the first sample's size above that.
 SILHOUETTE_ANCHORS = 5000
 
 
@@ -26,10 +26,13 @@ def _vec(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn("_vec", array_to_vector(F.col(features)))
 
 
-def fit_kmeans(points: DataFrame, k: int, seed: int = SEED, features: str = "features"):
+def fit_kmeans(points: DataFrame, k: int, seed: int = SEED, features: str = "features", weight: str | None = None):
     """Lloyd iterations run to a fixed point (tol 0), so each row's label is its
-    nearest centre and each centre the mean of its rows."""
+    nearest centre and each centre the mean of its rows. ``weight`` names a column
+    with the number of rows that a point stands for."""
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster", maxIter=500, tol=0.0)
+    if weight:
+        km = km.setWeightCol(weight)
     return km.fit(_vec(points, features))
 
 
@@ -55,17 +58,17 @@ def elbow(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, firs
     return elbow_models(points, dims, max_k, restarts, first_k, features)[0]
 
 
-def elbow_models(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features"):
+def elbow_models(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features", weight: str | None = None):
     """The curve of ``elbow`` and, for each k above 1, the model with that inertia.
     Fits (and restarts with other seeds) run as concurrent Spark jobs on a cached input."""
-    pts = points.select(features).persist()
+    pts = points.select(features, *([weight] if weight else [])).persist()
     n = pts.count()
     ks = list(range(first_k, min(max_k, n - 1) + 1))
     jobs = [(k, SEED + r) for k in ks if k > 1 for r in range(restarts)]
 
     def run(job):
         k, seed = job
-        model = fit_kmeans(pts, k, seed, features)
+        model = fit_kmeans(pts, k, seed, features, weight)
         return k, float(model.summary.trainingCost), model
 
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -96,6 +99,25 @@ def choose_k(curve: list[tuple[int, float]]) -> int:
     return ks[min(idx, len(ks) - 1)]
 
 
+def segment(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 10, features: str = "features") -> tuple[DataFrame, list[tuple[int, float]], int]:
+    """``points`` with a column ``cluster``, the elbow curve, and the number of clusters chosen from it.
+
+    Equal points are fitted as one with a weight, so the many fits read a table of
+    distinct points, and the table itself is read once more for its labels.
+    Clusters are numbered from 0, and none is empty. Fewer than three distinct
+    points are one cluster.
+    """
+    distinct = points.groupBy(features).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    curve, fitted = elbow_models(distinct, dims, max_k, restarts, first_k=2, features=features, weight="weight")
+    if not curve:
+        return points.withColumn("cluster", F.lit(0)), curve, 1
+    model = fitted[choose_k(curve)]
+    used = [i for i, size in enumerate(model.summary.clusterSizes) if size]
+    number = F.create_map(*[F.lit(x) for pair in zip(used, range(len(used)), strict=True) for x in pair])
+    labelled = model.transform(_vec(points, features)).drop("_vec")
+    return labelled.withColumn("cluster", F.element_at(number, F.col("cluster"))), curve, len(used)
+
+
 def cluster_profile(rows: DataFrame, labels: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Size, mean and sample sd of each (filled, original-unit) feature per cluster."""
     j = rows.join(labels, id_col)
@@ -126,66 +148,75 @@ def calinski_harabasz(points: DataFrame, label: str, dims: int, features: str =
     return spark.createDataFrame([(score, n, k)], "score double, n bigint, k int")
 
 
-def _silhouette_sums(anchor_pdf: pd.DataFrame, dims: int, chunk: int = 256):
+def _silhouette_sums(anchors: np.ndarray, dims: int):
     """Per point batch: summed distances from every anchor to the batch's points
-    of each label. Points are taken ``chunk`` at a time so the anchors-by-chunk
-    difference array stays small whatever the batch size."""
-    anchors = np.array(anchor_pdf["features"].tolist(), dtype=float).reshape(-1, dims)
-    ids = anchor_pdf["_aid"].to_numpy()
+    of each label, each point times its ``n``. Points are taken a few at a time, so
+    the anchors-by-points array stays small whatever the batch size."""
+    chunk = max(1, (1 << 20) // (len(anchors) * dims))
 
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             pts = np.array(pdf["features"].tolist(), dtype=float).reshape(-1, dims)
-            labels = pdf["_label"].to_numpy()
-            out = []
+            labels, n = pdf["_label"].to_numpy(), pdf["n"].to_numpy()
             for lab in np.unique(labels):
-                sel = pts[labels == lab]
+                sel, weight = pts[labels == lab], n[labels == lab]
                 dist = np.zeros(len(anchors))
                 for start in range(0, len(sel), chunk):
                     part = sel[start:start + chunk]
-                    dist += np.sqrt(((anchors[:, None, :] - part[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
-                out.append(pd.DataFrame({"_aid": ids, "_label": lab, "s": dist, "c": np.int64(len(sel))}))
-            yield pd.concat(out)
+                    dist += np.sqrt(((anchors[:, None, :] - part[None, :, :]) ** 2).sum(axis=2)) @ weight[start:start + chunk]
+                yield pd.DataFrame({"_aid": np.arange(len(anchors)), "_label": lab, "s": dist})
     return run
 
 
-def silhouette(points: DataFrame, label: str, dims: int, features: str = "features", max_anchors: int = SILHOUETTE_ANCHORS) -> DataFrame:
-    """Mean Euclidean silhouette. Every point is an anchor when there are at most
-    ``max_anchors`` points (exact); otherwise a uniform hash sample of about that
-    many. The anchors (bounded) are broadcast with the task closure; each point
-    partition adds its distances per anchor and label, and only those partial
-    sums are shuffled."""
+def silhouette(points: DataFrame, label: str, dims: int, features: str = "features", max_anchors: int = SILHOUETTE_ANCHORS, error: float = 0.02) -> DataFrame:
+    """Mean Euclidean silhouette, exact or estimated to within ``error`` of its value.
+
+    Equal points of a label are one point with a count. Up to about ``max_anchors``
+    distinct points all are anchors, whose silhouettes are averaged (exact). Beyond
+    that, points are drawn with chances in proportion to their counts, so that one
+    that holds a large share of the rows is always in. If four standard errors
+    exceed ``error``, a larger sample is drawn, in the end all points. The anchors
+    are sent with the task closure; each partition adds its distances per anchor
+    and label, and only those partial sums are shuffled.
+    """
     spark = points.sparkSession
     pts = points.select(F.col(label).alias("_label"), F.col(features).alias("features")).where(F.col("_label").isNotNull())
-    counts = {r["_label"]: r["count"] for r in pts.groupBy("_label").count().collect()}
-    n, k = sum(counts.values()), len(counts)
+    pts = pts.groupBy("_label", "features").agg(F.count(F.lit(1)).alias("n")).persist()
+    sizes = {r["_label"]: r["size"] for r in pts.groupBy("_label").agg(F.sum("n").alias("size")).collect()}
+    n, k, distinct = sum(sizes.values()), len(sizes), pts.count()
     if not (1 < k < n):
+        pts.unpersist()
         return spark.createDataFrame([(0.0, n, 0)], "score double, points bigint, anchors bigint")
-    frac = min(1.0, max_anchors / n)
-    keyed = pts.withColumn("_h", F.pmod(F.xxhash64(F.lit(SEED), "features", "_label"), F.lit(1 << 30)) / float(1 << 30))
-    anchors = keyed.where(F.col("_h") < frac) if frac < 1.0 else keyed
-    anchor_pdf = anchors.select("_label", "features").toPandas()
-    anchor_pdf["_aid"] = np.arange(len(anchor_pdf), dtype=np.int64)
-    sums = pts.mapInPandas(_silhouette_sums(anchor_pdf, dims), "_aid long, _label string, s double, c long")
-    per = sums.groupBy("_aid", "_label").agg(F.sum("s").alias("s"), F.sum("c").alias("c")).toPandas()
-    own = dict(zip(anchor_pdf["_aid"], anchor_pdf["_label"]))
-    scores = []
-    for aid, grp in per.groupby("_aid"):
-        mine = own[aid]
-        a_rows = grp[grp["_label"] == mine]
-        size = counts[mine]
-        if size <= 1:
-            scores.append(0.0)
-            continue
-        a = float(a_rows["s"].iloc[0]) / (size - 1)
-        others = grp[grp["_label"] != mine]
-        b = float((others["s"] / others["c"]).min())
-        m = max(a, b)
-        scores.append((b - a) / m if m > 0 else 0.0)
-    score = float(np.mean(scores)) if scores else 0.0
-    return spark.createDataFrame([(score, n, len(scores))], "score double, points bigint, anchors bigint")
+    want = n if distinct <= max_anchors else max_anchors
+    while True:
+        chance = F.least(F.lit(1.0), F.col("n") * (want / n)) if want < n else F.lit(1.0)
+        draw = F.pmod(F.xxhash64(F.lit(SEED), "features", "_label"), F.lit(1 << 30)) / float(1 << 30)
+        drawn = pts.withColumn("chance", chance).where(draw < F.col("chance")).toPandas()
+        anchors = np.array(drawn["features"].tolist(), dtype=float).reshape(-1, dims)
+        if len(anchors):
+            sums = pts.mapInPandas(_silhouette_sums(anchors, dims), "_aid long, _label string, s double").groupBy("_aid", "_label").agg(F.sum("s").alias("s"))
+            total = sums.toPandas().pivot(index="_aid", columns="_label", values="s").sort_index()
+            size = np.array([sizes[c] for c in total.columns])
+            own = total.columns.get_indexer(drawn["_label"])
+            row = np.arange(len(drawn))
+            mean = total.to_numpy() / size
+            a = total.to_numpy()[row, own] / np.maximum(size[own] - 1, 1)
+            mean[row, own] = np.inf
+            b = mean.min(axis=1)
+            s = np.where((size[own] > 1) & (np.maximum(a, b) > 0), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
+            p = drawn["chance"].to_numpy()
+            weight = drawn["n"].to_numpy() / p
+            score = float((weight * s).sum() / weight.sum())
+            off = 4 * float(np.sqrt(((1 - p) * (weight * (s - score)) ** 2).sum())) / weight.sum()
+            if want >= n or off <= error * abs(score):
+                break
+            want *= max(2.0, min(100.0, 1.2 * (off / (error * max(abs(score), 1e-9))) ** 2))
+        else:
+            want *= 2
+    pts.unpersist()
+    return spark.createDataFrame([(score, n, int(drawn["n"].sum()))], "score double, points bigint, anchors bigint")
 
 
 def covariance(points: DataFrame, dims: int, features: str = "features") -> tuple[np.ndarray, int]:

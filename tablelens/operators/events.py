@@ -176,39 +176,55 @@ def _limits_map() -> Column:
 
 
 def _admit_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Admission in order within each key; input arrives sorted by key, ts, request_id.
-    Only the admitted times inside the current window are kept per key."""
+    """Admission in order within each stretch; input arrives sorted by stretch, ts, request_id.
+    Only the admitted times inside the current window are kept. Requests whose
+    admission is settled count, but have no output."""
     key = None
     admitted: deque = deque()
     for pdf in batches:
         out = []
-        for rid, cid, lt, ts, t, n, win in zip(pdf["request_id"], pdf["client_id"], pdf["limit_type"], pdf["ts"], pdf["_t"], pdf["_n"], pdf["_w"]):
-            if (cid, lt) != key:
-                key, admitted = (cid, lt), deque()
+        columns = ("request_id", "client_id", "limit_type", "_stretch", "ts", "_t", "_n", "_w", "_settled")
+        for rid, cid, lt, stretch, ts, t, n, win, settled in zip(*(pdf[c] for c in columns)):
+            if (cid, lt, stretch) != key:
+                key, admitted = (cid, lt, stretch), deque()
             while admitted and admitted[0] <= t - win:
                 admitted.popleft()
-            ok = len(admitted) < n
+            ok = settled or len(admitted) < n
             if ok:
                 admitted.append(t)
-            out.append((rid, cid, lt, ts, ok))
+            if not settled:
+                out.append((rid, cid, lt, ts, ok))
         yield pd.DataFrame(out, columns=["request_id", "client_id", "limit_type", "ts", "admitted"])
 
 
-def rate_limit(requests: DataFrame) -> DataFrame:
+def rate_limit(requests: DataFrame, settled: DataFrame | None = None) -> DataFrame:
     """Admit a request when fewer than the limit earlier *admitted* requests of its
     (client, limit type) key fall in (t - window, t].
 
-    Admission depends on earlier admissions, so each key is replayed in order:
-    rows are hash-partitioned by key and sorted (spillable), then streamed
-    through a small per-key queue of admitted times.
+    Admission depends on earlier admissions, so requests are replayed in order. A
+    history is cut into stretches wherever a whole window passes without a
+    request, as nothing from before counts after it. Stretches are found from the
+    windows that hold requests (a small table, however many requests they hold)
+    and spread over tasks, so a busy client isn't one task. Inside a task rows
+    are sorted (spillable) and streamed through a queue of admitted times.
+
+    ``settled`` holds earlier decisions (as returned) that stand: their admitted
+    requests count against the limits.
     """
+    known = ["request_id", "client_id", "ts"]
     lt = limit_type(F.col("endpoint_type"))
-    spec = F.try_element_at(_limits_map(), lt)
-    prepared = requests.select(
-        "request_id", "client_id", lt.alias("limit_type"), "ts", F.unix_micros("ts").alias("_t"),
-        spec["n"].alias("_n"), (spec["m"].cast("long") * MINUTE_MICROS).alias("_w"),
-    )
-    ordered = prepared.repartition("client_id", "limit_type").sortWithinPartitions("client_id", "limit_type", "_t", "request_id")
+    rows = requests.select(*known, lt.alias("limit_type"), F.lit(False).alias("_settled"))
+    if settled is not None:
+        rows = rows.unionByName(settled.where("admitted").select(*known, "limit_type", F.lit(True).alias("_settled")))
+    spec = F.try_element_at(_limits_map(), F.col("limit_type"))
+    window = spec["m"].cast("long") * MINUTE_MICROS
+    prepared = rows.select("*", F.unix_micros("ts").alias("_t"), spec["n"].alias("_n"), window.alias("_w"))
+    prepared = prepared.withColumn("_slot", F.floor(F.col("_t") / F.col("_w")))
+    key = ["client_id", "limit_type"]
+    in_order = Window.partitionBy(*key).orderBy("_slot")
+    slots = prepared.select(*key, "_slot").distinct().withColumn("_new", F.col("_slot") - F.lag("_slot").over(in_order) > 1)
+    slots = slots.select(*key, "_slot", F.count_if("_new").over(in_order).alias("_stretch"))
+    ordered = prepared.join(slots, [*key, "_slot"]).repartition(*key, "_stretch").sortWithinPartitions(*key, "_stretch", "_t", "request_id")
     return ordered.mapInPandas(_admit_sorted, "request_id long, client_id string, limit_type string, ts timestamp, admitted boolean")
 
 
@@ -349,3 +365,27 @@ def top_clients(requests: DataFrame, k: int = 10) -> DataFrame:
     counts = requests.groupBy("client_id").agg(F.count(F.lit(1)).alias("approx_requests"))
     ranked = top_k(counts, [F.desc("approx_requests"), F.asc("client_id")], k)
     return ranked.select("rank", "client_id", "approx_requests")
+
+
+def daily_operations(audit_log: DataFrame, api_requests: DataFrame, activity_log: DataFrame, host_metrics: DataFrame) -> DataFrame:
+    """One row per UTC day on which anything happened: security, traffic, collaboration and host figures.
+
+    Each log is cut to the few columns its figures need and summed up per day on
+    its own; only the daily rows meet. Redelivered rows count once, and late ones
+    on the day they happened.
+    """
+    day = F.to_date("ts").alias("day")
+    # the logs' copies are equal in all columns, so the narrow rows may be compared instead
+    events = audit_log.select("event_id", day, "user_id", "event_type", audit.failed_flag().alias("failed"), audit.risk_score().alias("risk"))
+    security = events.dropDuplicates(["event_id"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("audit_events"), F.count_distinct("user_id").alias("active_users"),
+        F.count_if((F.col("event_type") == "user_login") & F.col("failed")).alias("failed_logins"),
+        F.count_if(F.col("risk") > audit.ALERT_ABOVE).alias("risk_alerts"),
+    )
+    traffic = rate_limit(api_requests).groupBy(day).agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("admitted")).alias("rejected"))
+    collaboration = activity_log.select("activity_id", day).dropDuplicates(["activity_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("activities"))
+    critical = metric_alerts(metric_samples(host_metrics)).where("level = 'critical'").groupBy(day).agg(F.count(F.lit(1)).alias("critical_samples"))
+    sampled = host_metrics.select(day).distinct()  # a day of healthy hosts has a row too
+    hosts = sampled.join(critical, "day", "left")
+    joined = security.join(traffic, "day", "full").join(collaboration, "day", "full").join(hosts, "day", "full")
+    return joined.select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in joined.columns if c != "day"])

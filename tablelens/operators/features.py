@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import as_double, col
+from tablelens.operators.cleaning import drop_missing
 
 
 def fill_stats(df: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float]]:
@@ -35,9 +36,12 @@ def mean_filled(df: DataFrame, columns: list[str], stats=None) -> DataFrame:
     ])
 
 
-def prepare_features(df: DataFrame, columns: list[str], keep: list[str], out: str = "features") -> DataFrame:
+def prepare_features(df: DataFrame, columns: list[str], keep: list[str], out: str = "features", incomplete: str = "fill") -> DataFrame:
     """``keep`` columns plus ``out`` = array of mean-filled values z-scored with the
-    population sd of the filled column (an sd of 0 gives 0)."""
+    population sd of the filled column (an sd of 0 gives 0). With ``incomplete="drop"``,
+    rows that lack a value are left out instead of filled."""
+    if incomplete == "drop":
+        df = drop_missing(df, columns)
     stats = fill_stats(df, columns)
     scaled = []
     for c in columns:

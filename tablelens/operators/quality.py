@@ -349,3 +349,27 @@ def quality_issues(spark: SparkSession, facts: QualityFacts) -> DataFrame:
         if score < WEAK_COLUMN:
             rows.append(("column", c.name, "medium", score))
     return spark.createDataFrame(rows, "issue_type string, subject string, severity string, score double")
+
+
+FILE_PASS_MARK = 0.95
+
+
+def file_quality(records: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
+    """Completeness and uniqueness of every file's own records, all files in one pass.
+
+    ``records`` holds ``keys``, which name a file, and the record's fields;
+    ``files`` lists all files, so that those without records have a row too.
+    Equal records are counted before the shuffle, so a file that repeats one
+    record many times costs no more than one that holds it once.
+    """
+    fields = [c for c in records.columns if c not in keys]
+    empty = sum((F.col(c).isNull().cast("long") for c in fields), F.lit(0))
+    distinct = records.groupBy(*keys, *fields).agg(F.count(F.lit(1)).alias("n")).select(*keys, "n", (empty * F.col("n")).alias("missing"))
+    per_file = distinct.groupBy(*keys).agg(F.sum("n").alias("records"), F.sum("missing").alias("missing"), (F.sum("n") - F.count(F.lit(1))).alias("duplicates"))
+    counts = files.select(*keys).distinct().join(per_file, keys, "left").na.fill(0, ["records", "missing", "duplicates"])
+    scores = counts.withColumns({
+        "completeness": 1 - F.try_divide("missing", F.col("records") * len(fields)),
+        "uniqueness": 1 - F.try_divide("duplicates", "records"),
+    })
+    passed = (F.col("completeness") >= FILE_PASS_MARK) & (F.col("uniqueness") >= FILE_PASS_MARK)
+    return scores.select(*keys, "records", "missing", "completeness", "duplicates", "uniqueness", F.coalesce(passed, F.lit(False)).alias("passed"))

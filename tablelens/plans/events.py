@@ -50,6 +50,10 @@ def rate_limit(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.rate_limit(read_table(spark, base_dir, "api_requests"))
 
 
+def daily_operations_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return events.daily_operations(*(read_table(spark, base_dir, name) for name in ("audit_log", "api_requests", "activity_log", "host_metrics")))
+
+
 def rate_limit_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.rate_limit_status(rate_limit(spark, base_dir), AS_OF)
 

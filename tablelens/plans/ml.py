@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import anomaly, clustering, features, models
+from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 FEATURES = ["feature1", "feature2", "feature3", "feature4", "feature5"]
@@ -210,3 +211,18 @@ def top_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = top_k(flagged, [F.asc("decision"), F.asc(ID)], 5)
     original = _samples(spark, base_dir).dropDuplicates([ID])
     return ranked.join(original, ID).select("rank", ID, "decision", *FEATURES).orderBy("rank")
+
+
+SEGMENT_BY = ["age", "income", "spending", "satisfaction"]
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete customer records with their segment; the curve behind the choice is written beside them."""
+    customers = read_table(spark, base_dir, "customer_records")
+    points = features.prepare_features(customers, SEGMENT_BY, ["record_id", *SEGMENT_BY], incomplete="drop")
+    labelled, curve, chosen = clustering.segment(points, len(SEGMENT_BY))
+    folder = new_output_dir(spark, "customer-segments")
+    choice = [(k, inertia, k == clustering.choose_k(curve), chosen) for k, inertia in curve]
+    spark.createDataFrame(choice, "k int, inertia double, chosen boolean, clusters int").write.parquet(f"{folder}/choice")
+    labelled.drop("features").write.parquet(f"{folder}/segments")
+    return spark.read.parquet(f"{folder}/segments")

@@ -8,12 +8,15 @@ the output is written, so reporting them costs no extra pass.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import cleaning, profile, quality
+from tablelens.plans import ingest
 from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
@@ -109,6 +112,48 @@ def run_pipeline(spark: SparkSession, base_dir: str, pipeline_id: int, out_path:
     return out_path, rows
 
 
+def run_over_sources(spark: SparkSession, sources: list[DataFrame], steps: dict[str, Callable[[DataFrame], DataFrame]], out_path: str) -> DataFrame:
+    """Run named steps over several inputs stacked by column name, and write the output to ``out_path``.
+
+    The inputs are loaded once and written to ``<output>-input``, as steps that fit
+    something (a mean) read them again. The rows and columns after each step go
+    to ``<output>-steps``. Returns the output, read back.
+    """
+    loaded = out_path + "-input"
+    reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources).write.parquet(loaded)
+    df = spark.read.parquet(loaded)
+    trace = []
+    for name, step in steps.items():
+        seen = Observation(f"after_{name}")
+        df = step(df).observe(seen, F.count(F.lit(1)).alias("rows"))
+        trace.append((name, seen, len(df.columns)))
+    df.write.parquet(out_path)
+    rows = [(i, name, seen.get["rows"], width) for i, (name, seen, width) in enumerate(trace)]
+    spark.createDataFrame(rows, "step_index int, step string, rows_after bigint, columns_after int").write.parquet(out_path + "-steps")
+    return spark.read.parquet(out_path)
+
+
+def by_department(employees: DataFrame) -> DataFrame:
+    """Size, means and share of remote work of each department."""
+    return employees.where("department is not null").groupBy("department").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("employee_id").alias("employees"),
+        F.avg("salary").alias("salary_mean"), F.avg("age").alias("age_mean"), F.avg("performance_score").alias("performance_mean"),
+        F.avg(F.col("remote_work").cast("double")).alias("remote_share"),
+    )
+
+
+def workforce_rollup(spark: SparkSession, base_dir: str, formats: tuple[str, ...] = ("csv", "json", "workbooks", "documents")) -> DataFrame:
+    """The workforce by department, over all uploads of the chosen formats; each distinct record counts once."""
+    loaded = ingest.employee_sources(spark, base_dir)
+    steps = {
+        "remove_duplicates": cleaning.remove_duplicates,
+        "fill_mean": lambda df: cleaning.fill_mean(df, ["age", "salary"]),
+        "aggregate": by_department,
+    }
+    return run_over_sources(spark, [loaded[name].drop("source", "file_id") for name in formats], steps, new_output_dir(spark, "workforce"))
+
+
 METRICS_SCHEMA = "pipeline_id bigint, step_index int, step_type string, status string, rows_after bigint, columns_after int"
 
 

@@ -65,7 +65,7 @@ def live_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 def rate_limit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "rate-limit")
     jobs.run_once(jobs.rate_limit_stream(spark, base_dir, table, ckpt))
-    return spark.read.parquet(table)
+    return jobs.read_decisions(spark, table)
 
 
 def risk_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions import audit
@@ -88,9 +88,10 @@ def upsert_log(stream: DataFrame, path: str, checkpoint: str, mode: str = "updat
     return w.start()
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest version of every key across the logged micro-batches."""
+def read_upsert_log(spark: SparkSession, path: str, keys: list[str], where: Column | None = None) -> DataFrame:
+    """The latest version of every key across the logged micro-batches (of those rows that ``where`` takes)."""
     log = spark.read.parquet(path)
+    log = log if where is None else log.where(where)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
@@ -188,35 +189,41 @@ def live_correlation(spark: SparkSession, base_dir: str, path: str, checkpoint:
     return upsert_log(g, path, checkpoint, "complete", once)
 
 
-def rate_limit_stream(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
-    """Admission per (client, limit type) with each key's admitted times held as
-    state between micro-batches."""
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
+def rate_limit_stream(spark: SparkSession, base_dir: str, path: str, checkpoint: str, max_files: int | None = None, once: bool = True):
+    """Admission of requests as they arrive, in any order, with the answers of the batch job.
 
-    lt = events.limit_type(F.col("endpoint_type"))
-    spec = F.try_element_at(events._limits_map(), lt)
-    s = read_table_stream(spark, base_dir, "api_requests").select(
-        "request_id", "client_id", lt.alias("limit_type"), "ts", F.unix_micros("ts").alias("_t"),
-        spec["n"].alias("_n"), (spec["m"].cast("long") * events.MINUTE_MICROS).alias("_w"),
-    )
+    The decisions are the state: ``path`` holds those of every micro-batch. A request
+    that arrives late may change what came after it, so each key is decided anew
+    from its earliest new request on. What was admitted before that stands.
+    Requests in order of time touch nothing older.
+    """
+    key = ["client_id", "limit_type"]
+    decisions, requests = os.path.join(path, "decisions"), os.path.join(path, "requests")
 
-    def admit(key, pdfs, state):
-        times = list(state.get[0]) if state.exists else []
-        frames = list(pdfs)
-        pdf = pd.concat(frames).sort_values(["_t", "request_id"]) if frames else pd.DataFrame()
-        out = []
-        for rid, ts, t, n, w in zip(pdf["request_id"], pdf["ts"], pdf["_t"], pdf["_n"], pdf["_w"]):
-            times = [x for x in times if x > t - w]
-            ok = len(times) < n
-            if ok:
-                times.append(int(t))
-            out.append((rid, key[0], key[1], ts, ok))
-        state.update((times,))
-        yield pd.DataFrame(out, columns=["request_id", "client_id", "limit_type", "ts", "admitted"])
-
-    out = s.groupBy("client_id", "limit_type").applyInPandasWithState(
-        admit, "request_id long, client_id string, limit_type string, ts timestamp, admitted boolean",
-        "times array<long>", "append", GroupStateTimeout.NoTimeout,
-    )
-    return append_table(out, table, checkpoint, once)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, os.path.join(requests, f"batch={batch_id}")
+        limit = events.limit_type(F.col("endpoint_type")).alias("limit_type")
+        batch.select("request_id", "client_id", "endpoint_type", limit, "ts").write.mode("overwrite").parquet(own)
+        new = spark.read.parquet(own)
+        open_again, stands = new, None
+        if batch_id > 0:
+            since = new.groupBy(*key).agg(F.min("ts").alias("since"))
+            first = since.agg(F.min("since")).first()[0]
+            if first is None:
+                return
+            longest = max(minutes for _, minutes in events.RATE_LIMITS.values())
+            recent = F.col("ts") >= F.lit(first) - F.make_dt_interval(mins=F.lit(longest))  # file statistics skip the rest
+            past = spark.read.parquet(requests).where((F.col("batch") < batch_id) & recent).drop("batch")
+            open_again = new.unionByName(past.join(since, key).where("ts >= since").drop("since"))
+            made = read_upsert_log(spark, decisions, ["request_id"], (F.col("batch") < batch_id) & recent)
+            stands = made.join(since, key).where("ts < since").drop("since")
+        events.rate_limit(open_again, stands).write.mode("overwrite").parquet(os.path.join(decisions, f"batch={batch_id}"))
+
+    w = read_table_stream(spark, base_dir, "api_requests", max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """The latest decision on every request."""
+    return read_upsert_log(spark, os.path.join(path, "decisions"), ["request_id"])

@@ -54,11 +54,15 @@ def test_audit_hourly_stream_equals_batch(spark, tables_dir, tmp_path):
 
 
 def test_rate_limit_stream_equals_batch(spark, tables_dir, tmp_path):
+    """Interleaved files, of which one arrives after the stream was stopped."""
     folder, chunks = _split(tables_dir, "api_requests", str(tmp_path / "src"), 1)
-    pq.write_table(chunks[0], os.path.join(folder, "part-0.parquet"))
-    table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
-    jobs.run_once(jobs.rate_limit_stream(spark, str(tmp_path / "src"), table, ckpt))
-    got = spark.read.parquet(table).select("request_id", "admitted")
+    rows = chunks[0].to_pandas()
+    path, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+    for i in range(3):
+        rows[i::3].to_parquet(os.path.join(folder, f"part-{i}.parquet"), coerce_timestamps="us")
+        if i:
+            jobs.run_once(jobs.rate_limit_stream(spark, str(tmp_path / "src"), path, ckpt, max_files=1))
+    got = jobs.read_decisions(spark, path).select("request_id", "admitted")
     batch = events.rate_limit(spark.read.parquet(os.path.join(tables_dir, "api_requests.parquet"))).select("request_id", "admitted")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
