@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.tokens import encoded_blocks, encoder
-from tablelens.llm.words import mix
+from tablelens.llm.words import blocks, mix, ranges
 
 MAGIC = b"TOKSHRD1"
 HEADER = "<8sQQQQQ"  #: magic, bytes per id, ids, documents, distinct keys, levels
@@ -59,16 +59,20 @@ def build_index(keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 class Shard:
-    """One shard file, read through Arrow's file systems; ``find`` and ``ids`` are the keyed access."""
+    """One shard file, read through Arrow's file systems; ``find`` and ``ids`` are the keyed access.
+
+    Opening it reads the document rows and the index. Of the payload, only the
+    ids asked for are read.
+    """
 
     def __init__(self, path: str):
         system, name = fs.FileSystem.from_uri(path)
-        with system.open_input_file(name) as f:
-            raw = f.read_buffer()
-        magic, width, ids, docs, keys, levels = struct.unpack(HEADER, raw[: struct.calcsize(HEADER)].to_pybytes())
+        self.file = system.open_input_file(name)
+        magic, self.width, ids, docs, keys, levels = struct.unpack(HEADER, self.file.read_at(struct.calcsize(HEADER), 0))
         if magic != MAGIC:
             raise ValueError(f"{path} is not a token shard")
-        at = struct.calcsize(HEADER)
+        rows = struct.calcsize(HEADER) + ids * self.width
+        raw, at = self.file.read_at(self.file.size() - rows, rows), 0
 
         def take(dtype, n):
             nonlocal at
@@ -76,7 +80,6 @@ class Shard:
             at += out.nbytes
             return out
 
-        self.payload = take(f"<u{width}", ids)
         self.docs = take(DOC, docs)
         self.entries = take(ENTRY, keys)
         sizes = take("<u8", levels)
@@ -103,9 +106,14 @@ class Shard:
             left = left[~hit]
         return out
 
+    def payload(self, start: int, end: int) -> np.ndarray:
+        """Ids from one place of the payload to another."""
+        raw = self.file.read_at((end - start) * self.width, struct.calcsize(HEADER) + start * self.width)
+        return np.frombuffer(raw, f"<u{self.width}")
+
     def ids(self, row: int) -> np.ndarray:
         """Token ids of a document row."""
-        return self.payload[self.docs["end"][row - 1] if row else 0 : self.docs["end"][row]]
+        return self.payload(int(self.docs["end"][row - 1]) if row else 0, int(self.docs["end"][row]))
 
 
 def _mark(keys: np.ndarray) -> np.ndarray:
@@ -183,19 +191,25 @@ def read_documents(manifest: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 shard = Shard(path)
-                keys, first = np.unique(shard.docs["key"], return_index=True)
-                if not np.array_equal(shard.find(keys), first):
+                keys, repeats = np.unique(shard.docs["key"], return_counts=True)
+                row = shard.find(keys)
+                if (row < 0).any():
                     raise ValueError(f"the index of {path} does not lead to its documents")
-                end = shard.docs["end"].astype(np.int64)
-                start = np.concatenate([[0], end[:-1]])
-                crc = [zlib.crc32(shard.ids(i).astype("<u4")) for i in range(len(end))]
-                key = shard.docs["key"]
+                row = ranges(row, repeats)
+                key, end = shard.docs["key"][row], shard.docs["end"][row].astype(np.int64)
+                bound = np.concatenate([[0], end])
+                start, crc = bound[:-1], []
+                for a, b in blocks(bound):
+                    ids = shard.payload(int(bound[a]), int(bound[b])).astype("<u4")
+                    crc += [zlib.crc32(ids[i:j]) for i, j in zip(start[a:b] - bound[a], end[a:b] - bound[a], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key, mask=key == NO_KEY), pa.array(base + start), pa.array(end - start), pa.array(crc, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     before = F.coalesce(F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = manifest.where("documents > 0").select("path", before.alias("base"))
-    return files.repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # a number keeps the shards apart: by itself, Spark would read so short a list of files in one task
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def look_up(spark: SparkSession, manifest: DataFrame, keys: DataFrame) -> DataFrame:
