@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.ordering import prefix_sum
+
 EULER_GAMMA = 0.5772156649015329
 
 
@@ -79,7 +81,7 @@ def path_lengths(x: np.ndarray, tree) -> np.ndarray:
     return depth + leaf_c[node]
 
 
-def _scorer(forest, psi: int, columns: list[str]):
+def _scorer(forest, psi: int, keep: list[str], columns: list[str]):
     c = average_path(psi)
 
     def run(batches):
@@ -87,36 +89,31 @@ def _scorer(forest, psi: int, columns: list[str]):
             x = pdf[columns].to_numpy(dtype=float)
             mean_path = np.mean([path_lengths(x, t) for t in forest], axis=0) if len(x) else np.zeros(0)
             raw = -np.power(2.0, -mean_path / c) if c > 0 else np.full(len(x), -1.0)
-            yield pd.DataFrame({"_id": pdf.iloc[:, 0].to_numpy(), "raw": raw})
+            yield pdf[keep].assign(raw=raw)
     return run
 
 
-def isolation_forest(filled: DataFrame, id_col: str, columns: list[str], contamination: float = 0.1,
+def isolation_forest(filled: DataFrame, id_col: str | list[str], columns: list[str], contamination: float = 0.1,
                      trees: int = 100, sample_size: int = 256, seed: int = 42) -> DataFrame:
-    """``(id, raw, decision, is_anomaly)`` per row: raw = -2^(-mean path / c(psi)),
+    """``(id column or columns, raw, decision, is_anomaly)`` per row: raw = -2^(-mean path / c(psi)),
     decision = raw minus its ``contamination`` percentile (an observed score);
     negative decisions are anomalies. ``filled`` must have no missing features."""
     spark = filled.sparkSession
+    keep = [id_col] if isinstance(id_col, str) else id_col
+    ids = ", ".join(f"{c} {filled.schema[c].dataType.simpleString()}" for c in keep)
     n = filled.count()
     if n == 0:
-        return spark.createDataFrame([], f"{id_col} long, raw double, decision double, is_anomaly boolean")
+        return spark.createDataFrame([], f"{ids}, raw double, decision double, is_anomaly boolean")
     want = trees * sample_size
     frac = min(1.0, 2.0 * want / n)
     pool = filled.select(*columns).sample(False, frac, seed=seed).toPandas().to_numpy(dtype=float)
-    if len(pool) < min(sample_size, n):
-        pool = filled.select(*columns).limit(min(sample_size, n)).toPandas().to_numpy(dtype=float)
     forest, psi = grow_forest(pool, trees, sample_size, seed)
-    id_type = filled.schema[id_col].dataType.simpleString()
-    scored = (
-        filled.select(id_col, *columns)
-        .mapInPandas(_scorer(forest, psi, columns), f"_id {id_type}, raw double")
-        .withColumnRenamed("_id", id_col)
-        .persist()
-    )
+    scored = filled.select(*keep, *columns).mapInPandas(_scorer(forest, psi, keep, columns), f"{ids}, raw double").persist()
     # The cut is an observed score (the smallest whose cumulative share reaches
     # ``contamination``), so at most that share of rows lies strictly below it.
-    cut = scored.agg(F.expr(f"percentile_disc({float(contamination)}) WITHIN GROUP (ORDER BY raw)")).first()[0]
-    out = scored.select(id_col, "raw", (F.col("raw") - F.lit(cut)).alias("decision"))
+    ranked = prefix_sum(scored.groupBy("raw").agg(F.count(F.lit(1)).alias("rows")), [], ["raw"], "rows")
+    cut = ranked.where(F.col("before") + F.col("rows") >= contamination * n - 1e-9).agg(F.min("raw")).first()[0]
+    out = scored.select(*keep, "raw", (F.col("raw") - F.lit(cut)).alias("decision"))
     return out.withColumn("is_anomaly", F.col("decision") < 0)
 
 

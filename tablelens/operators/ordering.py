@@ -188,7 +188,7 @@ def dense_codes(values: DataFrame, value: str, out: str = "code") -> DataFrame:
     return coded.select(value, F.col(out).cast("long").alias(out))
 
 
-def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float], count: str | None = None) -> DataFrame:
     """Exact quantiles per key by linear interpolation at rank p*(n-1), without
     holding a key's values in one buffer.
 
@@ -196,8 +196,9 @@ def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[f
     wanted ranks (two per probability and key, a bounded table) are broadcast
     and matched to the value whose rank interval holds them. Returns ``keys``
     plus an array ``q`` of the quantiles in ``probs`` order (NULL without values).
+    ``count`` names a column with the number of times a row counts.
     """
-    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(count) if count else F.count(F.lit(1))).alias("_c"))
     ranked = prefix_sum(counts, keys, [value], "_c", out="_below")
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     wanted = sizes.select(

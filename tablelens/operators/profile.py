@@ -2,8 +2,7 @@
 
 Per-column statistics are computed on a long form ``(column_name, value)``
 so one aggregation serves any number of columns; results have one row per
-column. Quartiles are exact (``percentile`` interpolates at p*(n-1)); pass
-``approx=True`` where a bounded-memory estimate is preferred.
+column.
 """
 
 from __future__ import annotations
@@ -95,6 +94,41 @@ def describe(df: DataFrame, columns: list[str] | None = None, quantiles: str = "
     if quantiles == "ranked":
         ranks = rank_quantiles(long, ["column_name"], "value", QUARTILES)
         stats = stats.drop("_q").join(ranks.withColumnRenamed("q", "_q"), "column_name", "left")
+    return _described(stats, long.withColumn("n", F.lit(1)))
+
+
+def value_counts_by_column(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, ord, value, n``: what ``describe_counts`` needs to know of a table.
+    Counts of several tables add up to those of all their rows."""
+    return melt_numeric(df, columns).groupBy("column_name", "ord", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def describe_counts(counts: DataFrame) -> DataFrame:
+    """The result of ``describe`` from counted values, quartiles exact."""
+    from tablelens.operators.ordering import rank_quantiles
+
+    counts = counts.groupBy("column_name", "ord", "value").agg(F.sum("n").alias("n"))
+    n = F.when(F.col("value").isNotNull(), F.col("n"))
+    basic = counts.groupBy("column_name", "ord").agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("count"), F.try_divide(F.sum(n * F.col("value")), F.sum(n)).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    off = F.col("value") - F.col("mean")
+    moments = counts.join(F.broadcast(basic.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        *[F.sum(n * off**k).alias(f"_m{k}") for k in (2, 3, 4)]  # one row per column is broadcast
+    )
+    size, m2 = F.col("count"), F.col("_m2")
+    stats = basic.join(moments, "column_name").join(rank_quantiles(counts, ["column_name"], "value", QUARTILES, "n").withColumnRenamed("q", "_q"), "column_name", "left")
+    stats = stats.withColumns({
+        "std": F.when((size > 1) & (F.col("min") == F.col("max")), 0.0).otherwise(F.sqrt(F.try_divide(m2, size - 1))),
+        "_g1": F.try_divide(F.sqrt(size.cast("double")) * F.col("_m3"), m2**1.5),
+        "_g2": F.try_divide(size * F.col("_m4"), m2 * m2) - 3,
+    })
+    return _described(stats, counts)
+
+
+def _described(stats: DataFrame, counts: DataFrame) -> DataFrame:
+    """Intervals and outliers from each column's moments and quartiles (``_q``); ``counts`` holds the values, each ``n`` times."""
     constant = F.col("min") == F.col("max")
     q1, med, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double"), F.col("_q")[2].cast("double")
     stats = stats.select(
@@ -111,12 +145,13 @@ def describe(df: DataFrame, columns: list[str] | None = None, quantiles: str = "
         .withColumn("iqr_high", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     )
     fences = stats.select("column_name", "iqr_low", "iqr_high")
+    outside = F.when((F.col("value") < F.col("iqr_low")) | (F.col("value") > F.col("iqr_high")), F.col("n"))
     outliers = (
-        long.join(F.broadcast(fences), "column_name")
+        counts.join(F.broadcast(fences), "column_name")
         .groupBy("column_name")
         .agg(
-            F.count_if((F.col("value") < F.col("iqr_low")) | (F.col("value") > F.col("iqr_high"))).alias("outlier_count"),
-            F.avg(F.when((F.col("value") < F.col("iqr_low")) | (F.col("value") > F.col("iqr_high")), F.col("value"))).alias("outlier_mean"),
+            F.coalesce(F.sum(outside), F.lit(0)).alias("outlier_count"),
+            F.try_divide(F.sum(outside * F.col("value")), F.sum(outside)).alias("outlier_mean"),
         )
     )
     out = stats.join(outliers, "column_name").withColumn(

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators import profile
 from tablelens.operators.correlation import _pearson
 from tablelens.session import new_output_dir
 from tablelens.streaming import jobs
@@ -62,6 +63,18 @@ def live_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.when(F.col("n") >= 2, _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("pearson"))
 
 
+def live_descriptive(spark: SparkSession, base_dir: str) -> DataFrame:
+    path, ckpt = _paths(spark, "live-descriptive")
+    jobs.run_once(jobs.live_descriptive(spark, base_dir, path, ckpt))
+    return jobs.read_latest(spark, os.path.join(path, "statistics")).select(*profile.DESCRIBE_COLUMNS)
+
+
+def live_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    path, ckpt = _paths(spark, "live-anomalies")
+    jobs.run_once(jobs.live_anomalies(spark, base_dir, path, ckpt))
+    return jobs.read_latest(spark, os.path.join(path, "scores"))
+
+
 def rate_limit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "rate-limit")
     jobs.run_once(jobs.rate_limit_stream(spark, base_dir, table, ckpt))

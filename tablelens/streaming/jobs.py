@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions import audit
-from tablelens.operators import events
+from tablelens.operators import anomaly, events, features, profile
 from tablelens.operators.correlation import column_pairs
 
 HOUR_MICROS = events.HOUR_MICROS
@@ -189,6 +189,63 @@ def live_correlation(spark: SparkSession, base_dir: str, path: str, checkpoint:
     return upsert_log(g, path, checkpoint, "complete", once)
 
 
+MERGE_EVERY = 20  #: micro-batches after which the counts so far are merged into one
+
+
+def _counts_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the micro-batches before ``batch_id`` counted: the last merged counts and those since."""
+    if batch_id == 0:
+        return None
+    merged = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY
+    return spark.read.parquet(path).where(F.col("batch").between(merged, batch_id - 1)).drop("batch")
+
+
+def live_descriptive(spark: SparkSession, base_dir: str, path: str, checkpoint: str, max_files: int | None = None, once: bool = True):
+    """Descriptive statistics of all rows so far, quartiles exact, after every micro-batch.
+
+    The state is a table of each measure's values and how often they occur.
+    Counts add up, so neither the order of rows nor their split into batches
+    matters. Every batch writes its own counts, and each ``MERGE_EVERY`` batches
+    one takes over all earlier ones, so a reader never merges more than that.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, profile.value_counts_by_column(batch, DAILY_MEASURES)
+        before = _counts_before(spark, os.path.join(path, "counts"), batch_id)
+        own = os.path.join(path, "counts", f"batch={batch_id}")
+        if batch_id % MERGE_EVERY == 0 and before is not None:
+            counts = before.unionByName(counts).groupBy("column_name", "ord", "value").agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(own)
+        seen = _counts_before(spark, os.path.join(path, "counts"), batch_id + 1)
+        profile.describe_counts(seen).write.mode("overwrite").parquet(os.path.join(path, "statistics", f"batch={batch_id}"))
+
+    w = read_table_stream(spark, base_dir, "daily_metrics", max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def live_anomalies(spark: SparkSession, base_dir: str, path: str, checkpoint: str, max_files: int | None = None, once: bool = True):
+    """Isolation forest over all rows so far. Every micro-batch fits it anew and
+    scores earlier rows again, as a new version of the scores."""
+    ids = ["store_id", "day"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, os.path.join(path, "rows")
+        batch.select(*ids, *DAILY_MEASURES).write.mode("overwrite").parquet(os.path.join(rows, f"batch={batch_id}"))
+        seen = spark.read.parquet(rows).where(F.col("batch") <= batch_id).drop("batch")
+        scores = anomaly.isolation_forest(features.mean_filled(seen, DAILY_MEASURES), ids, DAILY_MEASURES).drop("raw")
+        scores.write.mode("overwrite").parquet(os.path.join(path, "scores", f"batch={batch_id}"))
+
+    w = read_table_stream(spark, base_dir, "daily_metrics", max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The version that the last finished micro-batch wrote; earlier ones aren't read."""
+    versions = spark.read.parquet(path)
+    return versions.where(F.col("batch") == versions.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def rate_limit_stream(spark: SparkSession, base_dir: str, path: str, checkpoint: str, max_files: int | None = None, once: bool = True):
     """Admission of requests as they arrive, in any order, with the answers of the batch job.
 

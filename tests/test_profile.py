@@ -96,3 +96,11 @@ def test_histogram_last_bins_match_numpy(spark):
     df = spark.createDataFrame(pd.DataFrame({"x": x}))
     got = [r["count"] for r in profile.histogram(df, "x", bins=20).collect()]
     assert got == np.histogram(x, bins=20)[0].tolist()
+
+
+def test_counted_values_give_the_same_description(spark):
+    rows = [(float(v), 5.0, None) for v in (1, 2, 2, 3, 3, 3, 50)] + [(None, 5.0, None), (float("nan"), 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    want = profile.describe(df, ["a", "b", "c"]).toPandas()
+    got = profile.describe_counts(profile.value_counts_by_column(df, ["a", "b", "c"])).toPandas()
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators import events
+from tablelens.operators import events, profile
 from tablelens.streaming import jobs
 
 
@@ -98,3 +98,33 @@ def test_late_files_lose_nothing(spark, tables_dir, tmp_path):
     samples = events.metric_samples(spark.read.parquet(os.path.join(tables_dir, "host_metrics.parquet")))
     rows = lambda df: sorted(map(tuple, df.select("host", "ts", "metric", "level").collect()))
     assert rows(jobs.read_appended(spark, str(tmp_path / "alerts"))) == rows(events.metric_alerts(samples))
+
+
+def test_live_descriptive_equals_batch(spark, tables_dir, tmp_path, monkeypatch):
+    """Any split gives the answer over all rows, also when counts are merged on the way and the stream starts again."""
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    folder, chunks = _split(tables_dir, "daily_metrics", str(tmp_path / "src"), 5)
+    path, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
+        if i in (0, 4):
+            jobs.run_once(jobs.live_descriptive(spark, str(tmp_path / "src"), path, ckpt, max_files=1))
+    got = {r.column_name: r for r in jobs.read_latest(spark, f"{path}/statistics").collect()}
+    want = profile.describe(spark.read.parquet(os.path.join(tables_dir, "daily_metrics.parquet")), jobs.DAILY_MEASURES).collect()
+    assert len(got) == len(want) == 7
+    for r in want:
+        for name in profile.DESCRIBE_COLUMNS[1:]:
+            assert got[r.column_name][name] == pytest.approx(r[name], rel=1e-9), (r.column_name, name)
+
+
+def test_live_anomalies_cover_every_row_once(spark, tables_dir, tmp_path):
+    folder, chunks = _split(tables_dir, "daily_metrics", str(tmp_path / "src"), 2)
+    path, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
+        jobs.run_once(jobs.live_anomalies(spark, str(tmp_path / "src"), path, ckpt))
+    got = jobs.read_latest(spark, f"{path}/scores").toPandas()
+    source = pd.read_parquet(os.path.join(tables_dir, "daily_metrics.parquet"))
+    assert sorted(zip(got["store_id"], got["day"])) == sorted(zip(source["store_id"], source["day"]))
+    assert 0.08 < got["is_anomaly"].mean() <= 0.1
+    assert (got["is_anomaly"] == (got["decision"] < 0)).all()
