@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tablelens.llm.words import blocks, ranges, string_bytes
 
-KNOWN_WORDS = 700_000  #: words a worker remembers before it starts anew
+KNOWN_WORDS = 500_000  #: words a worker remembers before it starts anew
 BLOCK_BYTES = 1 << 22
 
 #: White space next to white space (line breaks in a row excepted), or at either end of a text.
