@@ -94,6 +94,26 @@ def weekly_seasonality(series: DataFrame, key: str, day: str = "day", min_points
     )
 
 
+def forecast_errors(series: DataFrame, key: str, horizon: int = 10, min_points: int = 10) -> DataFrame:
+    """How far off ``linear_forecast`` would have been at every past position, per key and step ahead.
+
+    Each line is fitted on the points before its first forecast alone, as a running
+    regression; the values that came true stand beside it in the same window pass.
+    """
+    order = Window.partitionBy(key).orderBy("position")
+    before, ahead = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, horizon - 1)
+    x, y = F.col("position").cast("double"), F.col("value")
+    fits = series.select(
+        key, "position", F.regr_slope(y, x).over(before).alias("slope"), F.regr_intercept(y, x).over(before).alias("intercept"),
+        F.collect_list("value").over(ahead).alias("actual"),
+    ).where(F.col("position") >= min_points)
+    steps = fits.select(key, "position", "slope", "intercept", F.posexplode("actual").alias("ahead", "value"))
+    error = F.col("intercept") + F.col("slope") * (F.col("position") + F.col("ahead")) - F.col("value")
+    return steps.groupBy(key, (F.col("ahead") + 1).cast("int").alias("step")).agg(
+        F.count(error).alias("forecasts"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 def linear_forecast(series: DataFrame, key: str, horizon: int = 10, min_points: int = 10) -> DataFrame:
     """Extend each key's least-squares line on position ``horizon`` steps ahead."""
     x, y = F.col("position").cast("double"), F.col("value")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.operators import cleaning
+from tablelens.operators import cleaning, repair
+from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
 FEATURES = ["feature1", "feature2", "feature3", "feature4", "feature5"]
@@ -46,6 +49,18 @@ def select_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.select_by_type(read_table(spark, base_dir, "customer_records"), "numeric")
 
 
+def repaired_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer dataset in uniform formats without implausible values, and beside it what was emptied."""
+    repaired, emptied = repair.repair(
+        read_table(spark, base_dir, "customer_records"), "record_id",
+        lower=["segment"], compact=["phone"], dates=["signup_date"], ranges={"age": (0, 150), "discount_rate": (0, 100)},
+    )
+    folder = new_output_dir(spark, "repaired-customers")
+    emptied.write.parquet(os.path.join(folder, "emptied"))
+    repaired.write.parquet(os.path.join(folder, "customers"))
+    return spark.read.parquet(os.path.join(folder, "customers"))
+
+
 # Reference SQL (DuckDB dialect) for the cleaning jobs, used by the tests.
 
 _CUSTOMER_COLUMNS = (
@@ -119,3 +134,18 @@ SELECT sample_id, coalesce(f1, m1) AS feature1, coalesce(f2, m2) AS feature2, co
        coalesce(f4, m4) AS feature4, coalesce(f5, m5) AS feature5, cohort, coalesce(y, my) AS outcome
 FROM o, s
 """
+
+_TRIMMED = r"nullif(regexp_replace({0}, '^\s+|\s+$', '', 'g'), '')"
+
+REPAIRED_CUSTOMERS_SQL = f"""
+WITH t AS (
+  SELECT * REPLACE ({", ".join(_TRIMMED.format(c) + " AS " + c for c in ("name", "email", "phone", "segment", "signup_date", "notes"))}) FROM customer_records
+)
+SELECT DISTINCT record_id, name, email, nullif(regexp_replace(phone, '[\\s()-]', '', 'g'), '') AS phone, CASE WHEN age BETWEEN 0 AND 150 THEN age END AS age,
+       CASE WHEN NOT isnan(income) THEN income END AS income, CASE WHEN NOT isnan(spending) THEN spending END AS spending,
+       CASE WHEN NOT isnan(satisfaction) THEN satisfaction END AS satisfaction, CASE WHEN NOT isnan(score) THEN score END AS score,
+       CASE WHEN discount_rate BETWEEN 0 AND 100 THEN discount_rate END AS discount_rate, lower(segment) AS segment,
+       CAST(coalesce(try_strptime(signup_date, '%Y-%m-%d'), try_strptime(signup_date, '%Y-%m-%d %H:%M:%S'),
+                     try_strptime(signup_date, '%Y-%m-%dT%H:%M:%S'), try_strptime(signup_date, '%d/%m/%Y')) AS DATE) AS signup_date, is_active, notes
+FROM t
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.operators import events
+from tablelens.operators import access, events
 from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
@@ -90,6 +90,16 @@ def user_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                                     read_table(spark, base_dir, "activity_log"))
 
 
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of all users, split at pauses of over 30 minutes; those of over 8 hours are marked."""
+    return access.user_sessions(_audit(spark, base_dir))
+
+
+def project_access_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who has access to each project now, in which role, and when they last used it."""
+    return access.project_members(read_table(spark, base_dir, "activity_log"))
+
+
 def approx_top_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.top_clients(read_table(spark, base_dir, "api_requests"), 10)
 
@@ -264,3 +274,11 @@ SELECT user_id, coalesce(audit_events, 0) AS audit_events, coalesce(failed_login
        least(af, bf) AS first_seen, greatest(al, bl) AS last_seen
 FROM au FULL JOIN ac USING (user_id)
 """
+
+USER_SESSIONS_SQL = _SCORED_SQL + """,
+o AS (SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true) AS fresh FROM s WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT *, sum(CASE WHEN fresh THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY ts, NOT fresh, event_id ROWS UNBOUNDED PRECEDING) AS number FROM o)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events, count_if(event_type = 'user_login' AND failed) AS failed_logins,
+       count(DISTINCT CASE WHEN ip_address <> 'unknown' THEN ip_address END) AS addresses, max(ts) > min(ts) + INTERVAL 8 HOUR AS too_long
+FROM n GROUP BY user_id, number
+"""

@@ -34,6 +34,11 @@ def linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.linear_forecast(store_sales(spark, base_dir), "store_id", horizon=10)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors that the ten-step sales forecast would have made on every past day, per store and step."""
+    return series.forecast_errors(store_sales(spark, base_dir), "store_id", horizon=10)
+
+
 def store_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.iqr_anomalies(store_sales(spark, base_dir), "store_id")
 
@@ -76,6 +81,16 @@ SELECT store_id, CAST(step AS INTEGER) AS step, n - 1 + step AS position, interc
 FROM f CROSS JOIN range(1, 11) t(step)
 """
 
+FORECAST_BACKTEST_SQL = _SERIES_SQL + """,
+f AS (SELECT m.store_id, m.pos AS m, regr_slope(h.value, h.pos) AS slope, regr_intercept(h.value, h.pos) AS intercept
+      FROM p m JOIN p h ON h.store_id = m.store_id AND h.pos < m.pos WHERE m.pos >= 10 GROUP BY m.store_id, m.pos),
+e AS (SELECT store_id, p.pos - m + 1 AS step, intercept + slope * p.pos - value AS error
+      FROM f JOIN p USING (store_id) WHERE p.pos BETWEEN m AND m + 9)
+SELECT store_id, CAST(step AS INTEGER) AS step, count(*) AS forecasts, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error,
+       sqrt(avg(error * error)) AS rmse
+FROM e GROUP BY store_id, step
+"""
+
 MOVING_AVERAGE_SQL = _SERIES_SQL + """
 SELECT store_id, day, value,
        CASE WHEN pos >= 6 THEN avg(value) OVER (PARTITION BY store_id ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS ma7
