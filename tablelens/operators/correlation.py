@@ -4,14 +4,17 @@ Each pair uses only the rows where both columns have a value. Pearson for
 all pairs comes from one aggregate of ``regr_*`` sums (which skip rows with
 a NULL on either side). Spearman ranks and Kendall's discordant pairs need
 order, so a long form ``(pair, x, y)`` is ranked with range-blocked
-prefix sums and counted in range strips; no step sorts a whole pair in one task.
+prefix sums and cut into range strips; no step sorts a large pair in one task.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import as_double
@@ -146,103 +149,109 @@ def _discordant(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray) -> float:
     return total
 
 
-def _x_strip(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Discordance within one x strip, and within each of its cells."""
-    x, y, w = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
-    d = _discordant(x, y, w)
-    dc = sum(_discordant(x[m], y[m], w[m]) for m in (pdf["by"].to_numpy() == b for b in np.unique(pdf["by"].to_numpy())))
-    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d], "dc": [dc]})
-
+# Distinct points whose discordance one task counts; a larger set is cut into strips.
+TASK_POINTS = 200_000
 
-def _y_strip(pdf: pd.DataFrame) -> pd.DataFrame:
-    d = _discordant(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float))
-    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [d], "dc": [0.0]})
 
+def _counted(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"pair": pdf["pair"].iloc[:1], "d": [_discordant(*(pdf[c].to_numpy(float) for c in ("x", "y", "w")))]})
 
-# Target number of distinct points per rank strip, and the strip count bounds.
-STRIP_POINTS = 50_000
-MIN_STRIPS, MAX_STRIPS = 16, 1024
 
+def _strips(points: DataFrame, axis: str, task_points: int) -> DataFrame:
+    """``points`` with ``b<axis>``, the number of the strip that holds the value on one axis.
 
-def strip_count(n: int) -> int:
-    """Strips per axis so that a strip holds about ``STRIP_POINTS`` points."""
-    return int(min(MAX_STRIPS, max(MIN_STRIPS, -(-n // STRIP_POINTS))))
+    Equal values share a strip, and strips ascend with the values. A value with as
+    many points as a whole strip should hold has one to itself.
+    """
+    part = ["pair", "part"]
+    values = points.groupBy(*part, axis, "points").agg(F.count(F.lit(1)).alias("same"))
+    # all cells of the grid together must fit one task
+    strips = F.least(F.lit(math.isqrt(task_points) // 2), F.ceil(4 * F.col("points") / task_points))
+    below = prefix_sum(values, part, [axis], "same", out="below")
+    number = 2 * F.floor(F.col("below") * strips / F.col("points")) + (F.col("same") * strips > F.col("points")).cast("int")
+    return points.join(below.select(*part, axis, number.cast("double").alias("b" + axis)), [*part, axis])
+
+
+def _cut(points: DataFrame, task_points: int) -> DataFrame:
+    """Smaller sets of points that hold the same discordant pairs, each pair once.
+
+    Two points in different strips on both axes are compared by their strips
+    alone, so there the cells of the grid stand for their points. Points that share an
+    x strip are compared in it. Points that share only a y strip are compared there,
+    by x strip.
+    """
+    cells = _strips(_strips(points, "x", task_points), "y", task_points)
+    grid = cells.groupBy("pair", F.concat("part", F.lit("g")).alias("part"), F.col("bx").alias("x"), F.col("by").alias("y")).agg(F.sum("w").alias("w"))
+    in_x = cells.select("pair", F.concat("part", F.lit("x"), F.col("bx").cast("long")).alias("part"), "x", "y", "w")
+    in_y = cells.select("pair", F.concat("part", F.lit("y"), F.col("by").cast("long")).alias("part"), F.col("bx").alias("x"), "y", "w")
+    return grid.union(in_x).union(in_y)
 
 
-def cross_cell_discordance(cells: DataFrame, strips: int) -> DataFrame:
-    """``(pair, d_cross)``: weighted pairs of points in cells (bx, by), (bx', by')
-    with bx' < bx and by' > by. The strips-by-strips grid is made dense, then two
-    windows give, per cell, the weight in cells left of it in its row and the sum
-    of those over the rows above."""
-    grid = cells.groupBy("pair", "bx", "by").agg(F.sum("w").alias("g"))
-    axis = F.sequence(F.lit(0), F.lit(strips - 1))
-    dense = (
-        grid.select("pair").distinct()
-        .select("pair", F.explode(axis).alias("bx"))
-        .select("pair", "bx", F.explode(axis).alias("by"))
-        .join(grid, ["pair", "bx", "by"], "left")
-        .fillna(0.0, subset=["g"])
-    )
-    left = Window.partitionBy("pair", "by").orderBy("bx").rowsBetween(Window.unboundedPreceding, -1)
-    q = dense.withColumn("q", F.coalesce(F.sum("g").over(left), F.lit(0.0)))
-    above = Window.partitionBy("pair", "bx").orderBy(F.desc("by")).rowsBetween(Window.unboundedPreceding, -1)
-    p = q.withColumn("above", F.coalesce(F.sum("q").over(above), F.lit(0.0)))
-    return p.groupBy("pair").agg(F.sum(F.col("g") * F.col("above")).alias("d_cross"))
+def discordance(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
+    """``(pair, d)``: the weight of all pairs of points of which one has the larger x and the other the larger y.
 
-
-def kendall_from_ranks(ranked: DataFrame, strips: int | None = None) -> DataFrame:
+    A set with a single value on an axis has none. Sets of more than
+    ``task_points`` (64 at least) are cut until all are small enough.
+    """
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, counted = points.select("pair", F.lit("").alias("part"), "x", "y", "w"), []
+    while True:
+        sizes = left.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("points"), *[f(c).alias(f.__name__ + c) for f in (F.min, F.max) for c in "xy"])
+        sizes = sizes.where("minx < maxx and miny < maxy").select("pair", "part", "points")
+        sized = left.join(sizes, ["pair", "part"])
+        # counting takes far longer than its few bytes suggest, so the number of tasks is fixed
+        small = sized.where(F.col("points") <= task_points).repartition(tasks, "pair", "part")
+        counted.append(small.groupBy("pair", "part").applyInPandas(_counted, "pair int, d double"))
+        large = sized.where(F.col("points") > task_points)
+        if sizes.where(F.col("points") > task_points).isEmpty():
+            return reduce(DataFrame.union, counted).groupBy("pair").agg(F.sum("d").alias("d"))
+        left = _cut(large, task_points).checkpoint()
+
+
+def kendall_from_ranks(ranked: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
     """``(pair, kendall)``: tau-b = (n0 - n1 - n2 + n3 - 2D) / sqrt((n0 - n1)(n0 - n2)).
 
     n0 counts all pairs, n1/n2 pairs tied on x/y, n3 pairs tied on both, and D
-    discordant pairs. Both axes are cut into rank strips that keep ties
-    together; D adds the discordance between strip cells (from the dense
-    strips-by-strips grid), within each x strip and each y strip, minus the
-    within-cell part counted twice. ``ranked`` holds pair, x, y, w and the
-    per-axis weights below each value (``belowx``, ``belowy``).
+    discordant pairs. ``ranked`` holds pair, x, y, w and the weight of each value
+    (``cx``, ``cy``).
     """
-    n_pair = ranked.groupBy("pair").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("points"))
-    if strips is None:
-        most = n_pair.agg(F.max("points")).first()[0] or 0
-        strips = strip_count(most)
-    cells = ranked.join(n_pair.drop("points"), "pair").select(
-        "pair", "x", "y", "w", "cx", "cy", "n",
-        F.least(F.floor(F.col("belowx") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("bx"),
-        F.least(F.floor(F.col("belowy") * strips / F.col("n")), F.lit(strips - 1)).cast("int").alias("by"),
-    ).persist()
-    cross = cross_cell_discordance(cells, strips)
-    schema = "pair int, d double, dc double"
-    dx = cells.groupBy("pair", "bx").applyInPandas(_x_strip, schema).groupBy("pair").agg(F.sum("d").alias("dx"), F.sum("dc").alias("dc"))
-    dy = cells.groupBy("pair", "by").applyInPandas(_y_strip, schema).groupBy("pair").agg(F.sum("d").alias("dy"))
-    ties = cells.groupBy("pair").agg(
-        F.first("n").alias("n"),
-        F.sum(F.col("w") * (F.col("cx") - 1) / 2).alias("n1"),
-        F.sum(F.col("w") * (F.col("cy") - 1) / 2).alias("n2"),
-        F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("n3"),
+    w = F.col("w")
+    ties = ranked.groupBy("pair").agg(
+        F.sum(w).alias("n"),
+        F.sum(w * (F.col("cx") - 1) / 2).alias("n1"),
+        F.sum(w * (F.col("cy") - 1) / 2).alias("n2"),
+        F.sum(w * (w - 1) / 2).alias("n3"),
     )
-    parts = ties.join(cross, "pair", "left").join(dx, "pair", "left").join(dy, "pair", "left")
-    parts = parts.fillna(0.0, subset=["d_cross", "dx", "dy", "dc"])
+    parts = ties.join(discordance(ranked, task_points), "pair", "left").fillna(0.0, subset=["d"])
     n0 = F.col("n") * (F.col("n") - 1) / 2
-    d = F.col("d_cross") + F.col("dx") + F.col("dy") - F.col("dc")
-    num = n0 - F.col("n1") - F.col("n2") + F.col("n3") - 2 * d
+    num = n0 - F.col("n1") - F.col("n2") + F.col("n3") - 2 * F.col("d")
     den = F.sqrt((n0 - F.col("n1")) * (n0 - F.col("n2")))
     return parts.select("pair", F.when(F.col("n") >= 2, F.try_divide(num, den)).alias("kendall"))
 
 
-def kendall_pairs(points: DataFrame, strips: int | None = None) -> DataFrame:
+def kendall_pairs(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
     pts = weighted_points(points)
     ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"])
-    return kendall_from_ranks(ranked, strips)
+    return kendall_from_ranks(ranked, task_points)
 
 
 def correlation_analysis(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson, Spearman and Kendall per pair (col_a before col_b) with the Pearson band."""
+    """Pearson, Spearman and Kendall per pair (col_a before col_b) with the Pearson band.
+
+    The result has one row per pair of columns, so it is worked out at once and
+    the ranks held for it are let go.
+    """
     base = pearson_pairs(df, columns)
     pts = weighted_points(pair_points(df, columns)).persist()
     ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"]).persist()
     out = base.join(spearman_from_ranks(ranked), "pair", "left").join(kendall_from_ranks(ranked), "pair", "left")
-    return out.orderBy("pair").select(
+    out = out.orderBy("pair").select(
         "col_a", "col_b", "n", F.col("r").alias("pearson"), "spearman", "kendall", strength(F.col("r")).alias("strength")
     )
+    rows = out.collect()
+    ranked.unpersist()
+    pts.unpersist()
+    return df.sparkSession.createDataFrame(rows, out.schema)
 
 
 def correlation_pvalues(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,19 +1,20 @@
 """Rule-based findings over a shared profile of a table.
 
 A profile is computed once (per-column counts, moments and outliers, and
-pairwise Pearson r); every scan reads that bounded profile, so running all
-scans costs the same few table passes as running one. Findings are rows
-``(type, rule, severity, subject, value)``.
+pairwise Pearson r) and shared by all scans. It holds only what the wanted
+types of findings read. Findings are rows ``(type, rule, severity, subject, value)``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.columns import is_numeric_type
+from tablelens.functions.columns import as_double, is_numeric_type
 from tablelens.operators import correlation, profile, quality
 
 FINDING_SCHEMA = "type string, rule string, severity string, subject string, value double"
@@ -44,14 +45,42 @@ class Profile:
     pearson: list[tuple[str, str, int, float | None]]
 
 
-def build_profile(df: DataFrame) -> Profile:
-    """One quality-facts pass, one describe pass over integer and double columns,
-    and one aggregate of all pairwise Pearson sums."""
-    facts = quality.quality_facts(df)
+# What each type of finding reads: measures of the columns, and of the columns together.
+READS = {
+    "quality": {"missing", "distinct_rows"},
+    "distribution": {"skewness"},
+    "outlier": {"description"},
+    "data_type": {"present", "date_ok"},
+    "cardinality": {"distinct"},
+    "relationship": {"pearson"},
+}
+
+
+def _skewness(df: DataFrame, numeric: list[str]) -> dict:
+    """The skewness of every column, from one aggregate."""
+    aggs = []
+    for i, name in enumerate(numeric):
+        v = as_double(df, name)
+        aggs.append(profile.sample_skewness(F.count(v), F.skewness(v), F.min(v) == F.max(v)).alias(str(i)))
+    return dict(zip(numeric, ({"skewness": x} for x in df.agg(*aggs).first()), strict=True))
+
+
+def build_profile(df: DataFrame, types: Iterable[str] | None = None, reads: set[str] | None = None) -> Profile:
+    """What the findings of the given ``types`` (all by default) need to know of a table, and no more.
+
+    ``reads`` names the measures directly. The others are left at 0 or empty.
+    """
+    reads = reads or set().union(*(READS[t] for t in (READS if types is None else types)))
+    facts = quality.quality_facts(df, measures=reads | {"rows"})
     numeric = [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    stats = {r["column_name"]: r.asDict() for r in profile.describe(df, numeric).collect()} if numeric else {}
-    pearson = [(r["col_a"], r["col_b"], r["n"], r["r"]) for r in correlation.pearson_pairs(df, numeric).collect()] if len(numeric) > 1 else []
+    stats, pearson = {}, []
+    if numeric and "description" in reads:
+        stats = {r["column_name"]: r.asDict() for r in profile.describe(df, numeric).collect()}
+    elif numeric and "skewness" in reads:
+        stats = _skewness(df, numeric)
+    if len(numeric) > 1 and "pearson" in reads:
+        pearson = [(r["col_a"], r["col_b"], r["n"], r["r"]) for r in correlation.pearson_pairs(df, numeric).collect()]
     return Profile(facts.rows, facts, numeric, text, stats, pearson)
 
 
@@ -127,13 +156,21 @@ def relationship_findings(p: Profile) -> list[tuple]:
     return out
 
 
-SCANS = (quality_findings, skew_findings, outlier_findings, date_column_findings, cardinality_findings, relationship_findings)
+SCANS = {
+    "quality": quality_findings,
+    "distribution": skew_findings,
+    "outlier": outlier_findings,
+    "data_type": date_column_findings,
+    "cardinality": cardinality_findings,
+    "relationship": relationship_findings,
+}
 
 
-def automated(p: Profile) -> list[tuple]:
+def automated(p: Profile, types: Iterable[str] | None = None) -> list[tuple]:
+    """The findings of the given ``types`` (all by default), each once, from a profile built for them."""
     seen, out = set(), []
-    for scan in SCANS:
-        for row in scan(p):
+    for kind in SCANS if types is None else types:
+        for row in SCANS[kind](p):
             if (row[1], row[3]) not in seen:
                 seen.add((row[1], row[3]))
                 out.append(row)

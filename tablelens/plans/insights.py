@@ -12,41 +12,47 @@ from tablelens.sources.tables import read_table
 FEATURES = ["feature1", "feature2", "feature3", "feature4", "feature5"]
 
 
-def _profile(spark, base_dir) -> insights.Profile:
-    return insights.build_profile(read_table(spark, base_dir, "customer_records"))
+def _profile(spark, base_dir, types=None, reads=None) -> insights.Profile:
+    return insights.build_profile(read_table(spark, base_dir, "customer_records"), types, reads)
 
 
 def _findings(spark, rows) -> DataFrame:
     return spark.createDataFrame(rows, insights.FINDING_SCHEMA)
 
 
+def automated_insights(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
+    """Every finding of the six scans, or those of the given types, from one shared profile."""
+    return _findings(spark, insights.automated(_profile(spark, base_dir, types), types))
+
+
 def insight_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.quality_findings(_profile(spark, base_dir)))
+    """Columns with many missing values, repeated rows, and the quality score."""
+    return automated_insights(spark, base_dir, ["quality"])
 
 
 def insight_skew(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.skew_findings(_profile(spark, base_dir)))
+    """Numeric columns with a lopsided distribution."""
+    return automated_insights(spark, base_dir, ["distribution"])
 
 
 def insight_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.outlier_findings(_profile(spark, base_dir)))
+    """Numeric columns with values far outside their quartiles."""
+    return automated_insights(spark, base_dir, ["outlier"])
 
 
 def insight_date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.date_column_findings(_profile(spark, base_dir)))
+    """Text columns that hold dates."""
+    return automated_insights(spark, base_dir, ["data_type"])
 
 
 def insight_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.cardinality_findings(_profile(spark, base_dir)))
+    """Text columns that suit grouping, and those that identify rows."""
+    return automated_insights(spark, base_dir, ["cardinality"])
 
 
 def insight_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _findings(spark, insights.relationship_findings(_profile(spark, base_dir)))
-
-
-def automated_insights(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every finding of the six scans, from one shared profile."""
-    return _findings(spark, insights.automated(_profile(spark, base_dir)))
+    """Pairs of numeric columns that move together."""
+    return automated_insights(spark, base_dir, ["relationship"])
 
 
 def insight_severity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +82,8 @@ def insight_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preparation_advice(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _profile(spark, base_dir)
+    """Columns to fill, columns to transform and pairs to review before a model is fitted."""
+    p = _profile(spark, base_dir, reads={"missing", "skewness", "pearson"})
     pairs = [(a, b, r) for a, b, n, r in p.pearson if a in CUSTOMER_MEASURES and b in CUSTOMER_MEASURES]
     rows = insights.preparation_advice(p, CUSTOMER_MEASURES, pairs)
     return spark.createDataFrame(rows, "rule string, subject string, value double")

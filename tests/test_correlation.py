@@ -48,6 +48,16 @@ def test_pairs_match_pandas_and_brute_force(frame):
         assert row["kendall"] == pytest.approx(kendall_brute(sub[a].to_numpy(), sub[b].to_numpy()), abs=1e-12)
 
 
+def test_kendall_of_sets_cut_several_times(spark):
+    rng = np.random.RandomState(11)
+    x = rng.randint(0, 400, 1500).astype(float)
+    x[::3] = 7.0  # a third of the rows share one value, which no strip may split
+    y = np.where(rng.rand(1500) < 0.2, 3.0, np.round(x + rng.normal(0, 90, 1500)))
+    points = spark.createDataFrame(pd.DataFrame({"pair": 0, "x": x, "y": y})).selectExpr("int(pair) pair", "x", "y")
+    (row,) = correlation.kendall_pairs(points, task_points=256).collect()
+    assert row["kendall"] == pytest.approx(kendall_brute(x, y), abs=1e-12)
+
+
 def test_constant_column_gives_null(frame):
     _, df = frame
     rows = correlation.correlation_analysis(df, ["a", "k"]).collect()

@@ -35,3 +35,6 @@ def test_scans_on_small_table(spark):
     assert ("date_as_text", "day") in found and ("grouping_key", "key") not in found
     assert ("right_skew", "v") in found
     assert ("positive_correlation", "id|v") in found
+    for kind in insights.SCANS:  # a profile built for one type of finding gives the same findings
+        alone = insights.automated(insights.build_profile(df, [kind]), [kind])
+        assert [f[:4] for f in alone] == [f[:4] for f in insights.automated(p) if f[0] == kind]
