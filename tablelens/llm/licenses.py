@@ -1,7 +1,8 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
 Candidates are the lines, the paragraphs (lines up to an empty one) and the whole
-of each text. After normalising, a candidate is compared only with templates
+of each text, without comment marks, and inside texts the stretches as long as a
+template that begin with its first two words. After normalising, a candidate is compared only with templates
 whose number of bigrams allows the wanted coefficient, and only through bigrams
 they share. Texts and candidates without any word that a match needs are left out
 before they are normalised. All steps are DataFrame operations.
@@ -107,6 +108,10 @@ TEMPLATES = [
 ]
 
 
+#: What begins a line of a comment in common languages.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|<!--)"
+
+
 def license_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as ``license, template``."""
     rows = F.explode(F.array(*[F.struct(F.lit(a).alias("license"), F.lit(b).alias("template")) for a, b in TEMPLATES]))
@@ -125,6 +130,14 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(left, right, lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _windows(words: Column, lengths: dict[str, set[int]]) -> Column:
+    """``(at, words)`` of each stretch that begins like a template and is as long; ``lengths`` is by first word pair."""
+    known = F.create_map(*[x for pair, sizes in sorted(lengths.items()) for x in (F.lit(pair), F.array(*map(F.lit, sorted(sizes))))])
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    found = F.filter(F.transform(pairs, lambda p, i: F.struct((i + 1).alias("at"), F.try_element_at(known, F.coalesce(p, F.lit(""))).alias("sizes"))), lambda x: x["sizes"].isNotNull())
+    return F.flatten(F.transform(found, lambda x: F.transform(x["sizes"], lambda n: F.struct(x["at"].alias("at"), F.slice(words, x["at"], n).alias("words")))))
+
+
 def _needed_words(pairs: list[str], ratio: float) -> set[str]:
     """Words of a template, longest first, of which every match holds one.
 
@@ -151,37 +164,45 @@ def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = 0.
 
     Templates (``license, template``) are few and short by nature; Spark decides
     from their size whether to broadcast them. Null and empty texts have no
-    notice. Documents that share an id are reported together, and a null id
-    stays null. Equal coefficients give the notice that sorts first.
+    notice. A notice found inside a text is given in normalised words. Documents
+    that share an id are reported together, and a null id stays null. Equal coefficients give the notice that sorts first.
     """
-    known = templates.where("license is not null and template is not null").select("license", "template", _bigrams(_words(F.col("template"))).alias("pairs"))
-    known = known.where(F.size(_words(F.col("template"))) > 0).select("license", "template", F.size("pairs").alias("t_size"), "pairs")
+    known = templates.where("license is not null and template is not null").select("license", _words(F.col("template")).alias("words"), "template")
+    known = known.where(F.size("words") > 0).withColumn("pairs", _bigrams(F.col("words"))).withColumn("t_size", F.size("pairs"))
     # 2 * common / (a + b) >= threshold needs sizes within this ratio
     ratio = threshold / (2 - threshold)
-    sizes, needed = [0], set()
-    for row in known.select("t_size", "pairs").toLocalIterator():
+    sizes, needed, lengths = [0], set(), {}
+    for row in known.select("t_size", "pairs", "words").toLocalIterator():
         sizes.append(row.t_size)
         needed |= _needed_words(row.pairs, ratio)
+        if len(row.words) > 1:
+            lengths.setdefault(" ".join(row.words[:2]), set()).add(len(row.words))
     low, high = min(sizes[1:], default=0) * ratio, max(sizes) / ratio
     needed = sorted(w for w in needed if not any(other in w for other in needed - {w}))
-    text = F.col(text_col).cast("string")
-    lines = F.split(text, r"\r?\n")
+    text = F.col("text")
+    held = docs.where(_holds_any(F.col(text_col).cast("string"), needed))
+    # generated rows hold the bare text and its words once, however often they are read below
+    held = held.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(F.array(F.regexp_replace(F.col(text_col).cast("string"), COMMENT_MARKS, ""))).alias("text"))
     paragraphs = F.split(text, r"\r?\n\s*\n")
-    units = F.array_distinct(F.concat(lines, F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array().cast("array<string>")), F.array(text)))
-    unit = docs.where(_holds_any(text, needed)).select(F.col(id_col).cast("long").alias("doc_id"), F.explode(units).alias("notice"))
-    unit = unit.where(_holds_any(F.col("notice"), needed))
-    unit = unit.withColumn("words", _words(F.col("notice"))).where((F.size("words") > 0) & (F.size("words") + 1 >= low))
-    unit = unit.select("doc_id", "notice", _bigrams(F.col("words")).alias("pairs")).where(F.size("pairs").between(low, high))
-    parts = unit.select("doc_id", "notice", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    units = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array().cast("array<string>")), F.array(text)))
+    unit = held.select("doc_id", F.explode(units).alias("notice")).where(_holds_any(F.col("notice"), needed))
+    unit = unit.select("doc_id", F.lit(0).alias("at"), "notice", _words(F.col("notice")).alias("words"))
+    if lengths:
+        inner = held.select("doc_id", F.explode(F.array(_words(text))).alias("all")).select("doc_id", F.inline(_windows(F.col("all"), lengths)))
+        unit = unit.unionByName(inner.select("doc_id", "at", F.array_join("words", " ").alias("notice"), "words"))
+    unit = unit.where((F.size("words") > 0) & (F.size("words") + 1 >= low))
+    unit = unit.select("doc_id", "at", "notice", _bigrams(F.col("words")).alias("pairs")).where(F.size("pairs").between(low, high))
+    parts = unit.select("doc_id", "at", "notice", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
     meets = (F.col("size") >= ratio * F.col("t_size")) & (ratio * F.col("size") <= F.col("t_size"))
     pairs = parts.join(known.select("license", "template", "t_size", F.explode("pairs").alias("pair")), "pair").where(meets)
     # rows with equal notices in one document would be counted twice; a set of pairs is not needed for that
-    common = pairs.groupBy("doc_id", "notice", "size", "license", "template", "t_size").agg(F.count_distinct("pair").alias("common"))
+    common = pairs.groupBy("doc_id", "at", "notice", "size", "license", "template", "t_size").agg(F.count_distinct("pair").alias("common"))
     dice = common.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("t_size"))).where(F.col("dice") >= threshold)
-    # a notice belongs to the licence it resembles most
-    nearest = dice.groupBy("doc_id", "notice").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("near"))
-    nearest = nearest.select("doc_id", "notice", "near.license", "near.d")
-    best = nearest.groupBy("doc_id", "license").agg(F.min(F.struct("d", "notice")).alias("best"))
+    # a notice belongs to the licence it resembles most, and of stretches that begin at one place the longest counts
+    nearest = dice.groupBy("doc_id", "at", "notice", "size").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("near"))
+    place = F.when(F.col("at") == 0, F.col("notice"))
+    longest = nearest.groupBy("doc_id", "at", place.alias("place")).agg(F.max_by(F.struct("notice", "near.license", "near.d"), "size").alias("n"))
+    best = longest.select("doc_id", "n.*").groupBy("doc_id", "license").agg(F.min(F.struct("d", "notice")).alias("best"))
     # the first paragraphs of both BSD licences are the same; the third condition tells them apart
     longer = F.max(F.col("license") == "BSD-3-Clause").over(Window.partitionBy("doc_id"))
     best = best.withColumn("longer", longer).where(~F.col("longer") | (F.col("license") != "BSD-2-Clause") | F.lower("best.notice").contains("2-clause"))
