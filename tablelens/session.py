@@ -13,10 +13,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``.
 
     When the setting is absent (a local run), a fresh folder is created and
-    set, so later checkpoints and writes land in one place.
+    set, so later checkpoints and writes land in one place. On a cluster the
+    executors couldn't reach such a folder, so there the setting must be given.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         path = tempfile.mkdtemp(prefix="tablelens-")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
