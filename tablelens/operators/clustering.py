@@ -1,4 +1,4 @@
-"""Unsupervised structure: k-means and the elbow rule, DBSCAN, cluster quality
+"""Unsupervised structure: k-means and the elbow rule, cluster quality
 indices and principal components, on prepared feature arrays."""
 
 from __future__ import annotations
@@ -9,13 +9,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablelens.operators.graph import connected_components
-from tablelens.operators.ordering import dense_codes
-from tablelens.session import shared_dir
 
 SEED = 42
 # Distinct points up to which the silhouette is exact; the first sample's size above that.
@@ -268,60 +263,3 @@ def variance_ratios(vals: np.ndarray, n: int, spark, target: float = 0.95) -> Da
     need = next((i + 1 for i, c in enumerate(cum) if c >= target - 1e-12), m)
     rows = [(i + 1, ratios[i], float(cum[i]), need) for i in range(m)]
     return spark.createDataFrame(rows, "component int, explained_ratio double, cumulative double, components_for_95 int")
-
-
-# DBSCAN
-
-def _cell(features: str, eps: float, dims: int):
-    return F.array(*[F.floor(F.col(features)[i] / eps).cast("long") for i in range(dims)])
-
-
-def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int = 5, features: str = "features",
-           grid_dims: int = 3) -> DataFrame:
-    """Density clusters (Ester et al. 1996); noise is -1.
-
-    Identical points are collapsed with a weight. Points are placed on a grid of
-    side eps over the first ``grid_dims`` coordinates; candidate neighbours come
-    from the 3^grid_dims surrounding cells (an equi-join on cell) and are kept
-    when the full distance is at most eps. Core points are joined into
-    components (:func:`tablelens.operators.graph.connected_components`); border
-    points take the smallest label of a core neighbour.
-    """
-    spark = points.sparkSession
-    shared_dir(spark)
-    dims = len(points.first()[features]) if points.take(1) else 0
-    g = min(grid_dims, dims)
-    uniq = points.groupBy(features).agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("_pid"))
-    uniq = uniq.withColumn("cell", _cell(features, eps, g)).persist()
-    offsets = [list(o) for o in np.array(np.meshgrid(*[[-1, 0, 1]] * g)).T.reshape(-1, g).tolist()]
-    probe = uniq.select(
-        F.col("_pid").alias("a"), F.col(features).alias("fa"),
-        F.explode(F.array(*[F.array(*[F.col("cell")[i] + int(o[i]) for i in range(g)]) for o in offsets])).alias("cell"),
-    )
-    cand = probe.join(uniq.select(F.col("_pid").alias("b"), F.col(features).alias("fb"), "w", "cell"), "cell")
-    d2 = F.lit(0.0)
-    for i in range(dims):
-        diff = F.col("fa")[i] - F.col("fb")[i]
-        d2 = d2 + diff * diff
-    edges = cand.where(d2 <= eps * eps).select("a", "b", "w").persist()
-    counts = edges.groupBy("a").agg(F.sum("w").alias("nb"))
-    core = counts.where(F.col("nb") >= min_samples).select(F.col("a").alias("p"))
-    core_edges = edges.join(core, edges.a == core.p).drop("p").join(core.withColumnRenamed("p", "q"), F.col("b") == F.col("q")).select("a", "b")
-    labels = connected_components(core.select(F.col("p").alias("v")), core_edges)
-    core_lab = labels.withColumnRenamed("v", "b")
-    border = edges.join(core_lab, "b").groupBy("a").agg(F.min("label").alias("label"))
-    codes = dense_codes(labels.select("label").distinct(), "label", out="cluster")
-    point_label = uniq.select(F.col("_pid").alias("a"), features).join(border, "a", "left").join(codes, "label", "left")
-    point_label = point_label.select(features, F.coalesce(F.col("cluster").cast("int"), F.lit(-1)).alias("cluster"))
-    return points.join(point_label, features).select(id_col, "cluster")
-
-
-def dbscan_summary(labels: DataFrame, noise_warning: float = 0.10) -> DataFrame:
-    """Cluster count, noise count and share, and a warning above ``noise_warning``."""
-    s = labels.agg(
-        F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("clusters"),
-        F.count_if(F.col("cluster") == -1).alias("noise"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    share = F.try_divide(F.col("noise"), F.col("rows"))
-    return s.select("clusters", "noise", share.alias("noise_share"), (share > noise_warning).alias("warning"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import anomaly, clustering, features, models
+from tablelens.operators import anomaly, clustering, density, features, models
 from tablelens.session import new_output_dir
 from tablelens.sources.tables import read_table
 
@@ -152,11 +152,11 @@ def kmeans_auto_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dbscan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clustering.dbscan(_points(spark, base_dir), ID, eps=0.5, min_samples=5)
+    return density.dbscan(_points(spark, base_dir), ID, eps=0.5, min_samples=5)
 
 
 def dbscan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clustering.dbscan_summary(dbscan(spark, base_dir))
+    return density.dbscan_summary(dbscan(spark, base_dir))
 
 
 def _cohort_points(spark, base_dir):

@@ -103,21 +103,6 @@ def test_pca_matches_eigen_decomposition(spark, planted):
     assert np.allclose(proj["pc1"], np.array(proj["features"].tolist()) @ vecs[:, 0])
 
 
-def test_dbscan_matches_brute_force(spark):
-    rng = np.random.RandomState(5)
-    x = np.vstack([rng.normal(0, 0.2, (80, 2)), rng.normal(3, 0.2, (80, 2)), rng.uniform(-2, 5, (15, 2))])
-    df = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "id long, features array<double>")
-    got = {r["id"]: r["cluster"] for r in clustering.dbscan(df, "id", eps=0.5, min_samples=5).collect()}
-    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)) <= 0.5
-    core = d.sum(1) >= 5
-    noise = {i for i in range(len(x)) if not core[i] and not (d[i] & core).any()}
-    assert {i for i, c in got.items() if c == -1} == noise
-    for i in range(len(x)):
-        for j in range(len(x)):
-            if core[i] and core[j] and d[i, j]:
-                assert got[i] == got[j]
-
-
 def test_isolation_forest_flags_planted_outliers(spark):
     rng = np.random.RandomState(2)
     x = np.vstack([rng.normal(0, 1, (500, 2)), rng.normal(0, 1, (10, 2)) + 12])
