@@ -8,6 +8,7 @@ JVM plan and work on any number of rows (one test per group, per pair...).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,7 +64,41 @@ def normal_upper(z) -> Column:
     return _call(_ERF, "erfc", z / math.sqrt(2.0)) / 2.0
 
 
+# Wichura's AS 241 (1988), accurate to about 16 digits: numerator and denominator by
+# rising power, for the middle, the tails and the far tails.
+_MIDDLE = (
+    (3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+     4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3),
+    (1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+     2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3),
+)
+_TAIL = (
+    (1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+     1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4),
+    (1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+     1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9),
+)
+_FAR_TAIL = (
+    (6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+     2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7),
+    (1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+     7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15),
+)
+
+
+def _ratio(parts: tuple[tuple[float, ...], tuple[float, ...]], x: Column) -> Column:
+    above, below = (reduce(lambda total, c: total * x + c, reversed(p[:-1]), F.lit(p[-1])) for p in parts)
+    return above / below
+
+
 def normal_quantile(p) -> Column:
-    """Inverse of the standard normal distribution function."""
+    """Inverse of the standard normal distribution function; null outside 0 to 1, infinite at both ends.
+
+    Called once a row, so it is arithmetic that Spark compiles and not a reflective call.
+    """
     p = _d(p)
-    return F.sqrt(F.lit(2.0)) * _call(_ERF, "erfInv", p * 2.0 - 1.0)
+    q = p - 0.5
+    r = F.sqrt(-F.ln(F.least(p, 1 - p)))
+    tail = F.when(r <= 5, _ratio(_TAIL, r - 1.6)).otherwise(_ratio(_FAR_TAIL, r - 5))
+    inner = F.when(F.abs(q) <= 0.425, q * _ratio(_MIDDLE, 0.180625 - q * q)).otherwise(F.signum(q) * tail)
+    return F.when((p > 0) & (p < 1), inner).when(p == 0, float("-inf")).when(p == 1, float("inf"))
