@@ -49,15 +49,15 @@ def block_boundaries(df: DataFrame, keys: list[str], column: str, blocks: int) -
     if total == 0:
         return {}
     frac = min(1.0, 64.0 * blocks / total)
-    sample = df.select(*keys, column).sample(False, frac, seed=17).collect()
+    # in Spark's order, which is also defined for missing values inside structs
+    sample = df.select(*keys, column).sample(False, frac, seed=17).orderBy(column).collect()
     groups: dict = {}
     for r in sample:
         if r[column] is not None:
             groups.setdefault(tuple(r[k] for k in keys), []).append(r[column])
     out = {}
     for k, vals in groups.items():
-        vals.sort()
-        out[k] = sorted(set(vals[(i * len(vals)) // blocks] for i in range(1, blocks)))
+        out[k] = list(dict.fromkeys(vals[(i * len(vals)) // blocks] for i in range(1, blocks)))
     return out
 
 
@@ -75,7 +75,7 @@ def _block_of(df: DataFrame, keys: list[str], column: str, bounds: dict) -> Colu
     arr_type = T.ArrayType(dt)
 
     def lit_array(values) -> Column:
-        return F.array(*[F.lit(v) for v in values]).cast(arr_type) if values else F.array().cast(arr_type)
+        return F.array(*[_literal(v) for v in values]).cast(arr_type) if values else F.array().cast(arr_type)
 
     if not bounds:
         return F.lit(0)
@@ -103,16 +103,16 @@ def prefix_sum(
     """Add ``out`` = sum of ``weight`` over the rows of the same ``keys`` that sort
     strictly before this row by ``order`` (rows should be unique in keys+order).
 
-    Rows are cut into blocks by boundaries of the first order column (fixed on
-    the driver, so both uses agree); block totals (at most one row per key and
+    Rows are cut into blocks by boundaries over all order columns (fixed on
+    the driver, so both uses agree; one value on many rows doesn't hold a block together); block totals (at most one row per key and
     block) give each block's offset, and a window inside each block adds the
     running sum. ``keys`` should have few groups; each group needs its own
     boundaries.
     """
     blocks = blocks or _blocks(df)
     w = F.col(weight) if isinstance(weight, str) else weight
-    bounds = block_boundaries(df, keys, order[0], blocks)
-    ranged = df.withColumn("_w", w).withColumn("_blk", _block_of(df, keys, order[0], bounds))
+    ranged = df.withColumn("_w", w).withColumn("_by", F.col(order[0]) if len(order) == 1 else F.struct(*order))
+    ranged = ranged.withColumn("_blk", _block_of(ranged, keys, "_by", block_boundaries(ranged, keys, "_by", blocks))).drop("_by")
     totals = ranged.groupBy(*keys, "_blk").agg(F.sum("_w").alias("_blk_total"))
     by_key = Window.partitionBy(*keys).orderBy("_blk") if keys else Window.orderBy("_blk")
     offsets = totals.select(

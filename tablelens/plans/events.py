@@ -58,16 +58,24 @@ def rate_limit_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.rate_limit_status(rate_limit(spark, base_dir), AS_OF)
 
 
-def metric_samples_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def _metric_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.metric_samples(read_table(spark, base_dir, "host_metrics"))
 
 
+def metric_samples_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flattened host metrics, a folder per metric, and read them back."""
+    path = new_output_dir(spark, "metric-samples")
+    samples = _metric_samples(spark, base_dir)
+    samples.write.partitionBy("metric").parquet(path)
+    return spark.read.schema(samples.schema).parquet(path).select(*samples.columns)
+
+
 def metric_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.metric_alerts(metric_samples_ingest(spark, base_dir))
+    return events.metric_alerts(_metric_samples(spark, base_dir))
 
 
 def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.metric_summary(metric_samples_ingest(spark, base_dir))
+    return events.metric_summary(_metric_samples(spark, base_dir))
 
 
 def activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,17 +53,19 @@ def append_new(stream: DataFrame, path: str, checkpoint: str, keys: list[str], t
     """Append rows whose ``keys`` the table doesn't hold yet, however late they arrive.
 
     ``prepare`` turns a micro-batch into the rows to append. Rows with equal keys
-    are copies, so they have the same time, and a batch is compared only with
+    are copies, so they have the same time or none, and a batch is compared only with
     stored rows of its own time span (Parquet statistics skip the other files).
     Each batch has its own folder, which a batch run again replaces.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         new = (prepare(batch) if prepare else batch).dropDuplicates(keys).persist()
-        first, last = new.agg(F.min(time_col), F.max(time_col)).first()
+        first, last, timeless = new.agg(F.min(time_col), F.max(time_col), F.count_if(F.col(time_col).isNull())).first()
         fresh = new
-        if batch_id > 0 and first is not None:
+        if batch_id > 0 and (first is not None or timeless):
+            span = F.lit(False) if first is None else F.col(time_col).between(F.lit(first), F.lit(last))
+            span = span | F.col(time_col).isNull() if timeless else span
             stored = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
-            fresh = new.join(stored.where(F.col(time_col).between(F.lit(first), F.lit(last))).select(*keys), keys, "left_anti")
+            fresh = new.join(stored.where(span).select(*keys), keys, "left_anti")
         fresh.select(*new.columns).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
         new.unpersist()
 

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from tablelens.operators.ordering import average_ranks, dense_codes, prefix_sum, row_positions
+from tablelens.operators.ordering import average_ranks, block_boundaries, dense_codes, prefix_sum, row_positions
 
 
 def test_prefix_sum_matches_cumsum(spark):
@@ -28,6 +31,17 @@ def test_row_positions_and_codes(spark):
     assert codes == {"a": 0, "b": 1, "c": 2}
 
 
+def test_rows_of_one_day_are_numbered_in_many_blocks(spark):
+    day = dt.datetime(2024, 5, 1)
+    rows = [(day, i) for i in range(3000)] + [(day, None), (None, 7), (None, None)]
+    df = spark.createDataFrame(rows, "day timestamp, id long").repartition(5)
+    got = row_positions(df, ["day", "id"])
+    at = {(r.day, r.id): r.position for r in got.collect()}
+    assert [at[k] for k in [(None, None), (None, 7), (day, None), *rows[:3000]]] == list(range(3003))
+    bounds = block_boundaries(df.withColumn("by", F.struct("day", "id")), [], "by", 8)
+    assert len(bounds[()]) == 7
+
+
 def test_prefix_sum_with_many_keys_shares_boundaries(spark):
     from tablelens.operators import ordering
 

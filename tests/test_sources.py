@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -62,7 +63,9 @@ def test_master_upsert_latest_wins_and_rerun_is_stable(spark, lines, tmp_path):
     for fid in (1, 2, 3):
         out = uploads.upsert_master(spark, path, rows.where(f"file_id = {fid}"))
     first = sorted(map(tuple, out.drop("_seq").collect()))
+    written, files = spark.read.parquet(path).count(), set(os.listdir(path))
     out = uploads.upsert_master(spark, path, rows.where("file_id = 2"))
+    assert spark.read.parquet(path).count() == written and files <= set(os.listdir(path))
     assert sorted(map(tuple, out.drop("_seq").collect())) == first
     by_id = {r["employee_id"]: r for r in out.collect()}
     assert by_id[7]["name"] == "Late" and by_id[7]["source_file_id"] == 3

@@ -80,6 +80,18 @@ def test_live_stats_match_batch(spark, tables_dir, tmp_path):
     assert got["sales"]["std"] == pytest.approx(pdf["sales"].std())
 
 
+def test_copies_without_a_time_are_appended_once(spark, tmp_path):
+    # made-up events; each file redelivers some of the one before
+    folder = tmp_path / "src" / "seen.parquet"
+    folder.mkdir(parents=True)
+    when = pd.Timestamp("2024-01-01", tz="UTC")
+    for i, ids in enumerate([[1, 2], [2], [2, 3, 1], [4, 3]]):
+        rows = pd.DataFrame({"event_id": ids, "ts": pd.Series([when if e % 2 else None for e in ids], dtype="datetime64[us, UTC]")})
+        rows.to_parquet(folder / f"part-{i}.parquet")
+        jobs.run_once(jobs.append_new(jobs.read_table_stream(spark, str(tmp_path / "src"), "seen"), str(tmp_path / "out"), str(tmp_path / "progress"), ["event_id"]))
+    assert sorted(r.event_id for r in jobs.read_appended(spark, str(tmp_path / "out")).collect()) == [1, 2, 3, 4]
+
+
 def test_late_files_lose_nothing(spark, tables_dir, tmp_path):
     """Files delivered newest first, read from a folder named by a URI."""
     for name, order in [("audit_log", "received_at"), ("host_metrics", "ts")]:
