@@ -6,13 +6,13 @@ functions in :mod:`tablelens.functions.distributions`, evaluated in the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import as_double
+from tablelens.functions.columns import as_double, col
 from tablelens.functions.distributions import chi2_upper, f_upper, normal_quantile, normal_upper, t_two_sided
 from tablelens.operators.ordering import expand_positions, prefix_sum
-from tablelens.operators.profile import level_grid, melt_numeric
+from tablelens.operators.profile import melt_numeric
 
 ALPHA = 0.05
 
@@ -36,19 +36,23 @@ def t_test(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Chi-square test of independence on the full level grid; Yates correction when dof = 1."""
-    grid = level_grid(df, a, b).select(F.col(a).alias("a"), F.col(b).alias("b"), F.col("count").cast("double").alias("o"))
-    size = grid.agg(F.sum("o").alias("n"), F.count_distinct("a").alias("a"), F.count_distinct("b").alias("b")).first()
-    n, dof = F.lit(size["n"]), F.lit((size["a"] - 1) * (size["b"] - 1))
-    g = grid.withColumn("ra", F.sum("o").over(Window.partitionBy("a"))).withColumn("cb", F.sum("o").over(Window.partitionBy("b")))
-    e = F.col("ra") * F.col("cb") / n
-    diff = F.col("o") - e
-    corrected = F.when(dof == 1, F.col("o") - F.signum(diff) * F.least(F.lit(0.5), F.abs(diff))).otherwise(F.col("o"))
-    stat = g.agg(
-        F.max(n).cast("long").alias("n"),
-        F.sum(F.pow(corrected - e, 2) / e).alias("statistic"),
-        F.max(dof).cast("long").alias("dof"),
-    )
+    """Chi-square test of independence over all level pairs; Yates correction when dof = 1.
+
+    Only pairs that occur are counted. A pair that doesn't adds its expected count
+    to the statistic, and all expected counts add up to the number of rows.
+    """
+    both = df.select(col(a).alias("a"), col(b).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    pairs = both.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    rows, columns = (pairs.groupBy(x).agg(F.sum("o").alias(f"n_{x}")) for x in "ab")
+    of_rows = rows.agg(F.sum("n_a").alias("n"), F.count(F.lit(1)).alias("k_a"), F.sum(1 / F.col("n_a")).alias("inverse_a")).first()
+    of_columns = columns.agg(F.count(F.lit(1)).alias("k_b"), F.sum(1 / F.col("n_b")).alias("inverse_b")).first()
+    n, dof = F.lit(of_rows.n), F.lit((of_rows.k_a - 1) * (of_columns.k_b - 1))
+    e = F.col("n_a") * F.col("n_b") / n
+    found = pairs.join(rows, "a").join(columns, "b").agg(F.sum(F.pow(F.col("o") - e, 2) / e).alias("seen"), F.sum(e).alias("expected"), F.max(F.abs(F.col("o") - e)).alias("off"))
+    # the four cells of a 2 x 2 table are all equally far from their expected counts
+    corrected = F.pow(F.col("off") - F.least(F.lit(0.5), F.col("off")), 2) * n * F.lit(of_rows.inverse_a) * F.lit(of_columns.inverse_b)
+    statistic = F.when(dof == 1, corrected).otherwise(F.col("seen") + F.greatest(n - F.col("expected"), F.lit(0.0)))
+    stat = found.select(n.cast("long").alias("n"), statistic.alias("statistic"), F.when(n.isNotNull(), dof).cast("long").alias("dof"))
     p = chi2_upper(F.col("statistic"), F.col("dof"))
     return stat.select("n", "statistic", "dof", p.alias("p_value"), (p < ALPHA).alias("significant"))
 

@@ -336,24 +336,23 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     ).orderBy("bin")
 
 
-def level_grid(df: DataFrame, a: str, b: str, max_levels: int = 10000) -> DataFrame:
+LEVELS_PER_LIST = 1000  #: levels of one column that are put next to a level of the other at once
+
+
+def level_grid(df: DataFrame, a: str, b: str) -> DataFrame:
     """Counts of every (a, b) level pair present in rows where both are non-null,
     including pairs that never occur together (count 0).
 
-    The grid is the output itself (|A| x |B| rows): the levels of ``b`` are a
-    bounded vocabulary (checked against ``max_levels``) exploded next to each
-    level of ``a``.
+    The grid is the output itself (|A| x |B| rows). The levels of ``b`` are gathered
+    in lists of bounded length, and each level of ``a`` meets every list.
     """
     both = df.where(col(a).isNotNull() & col(b).isNotNull()).select(col(a).alias("a"), col(b).alias("b"))
     counts = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count"))
-    b_levels = [r[0] for r in counts.select("b").distinct().limit(max_levels + 1).collect()]
-    if len(b_levels) > max_levels:
-        raise ValueError(f"column {b!r} has more than {max_levels} levels")
-    if not b_levels:
-        return counts.select(F.col("a").alias(a), F.col("b").alias(b), F.col("count").cast("long"))
-    btype = field_type(df, b)
-    arr = F.array(*[F.lit(v).cast(btype) for v in b_levels])
-    grid = counts.select("a").distinct().select("a", F.explode(arr).alias("b"))
+    levels = counts.select("b").distinct()
+    lists = -(-levels.count() // LEVELS_PER_LIST)
+    gathered = levels.groupBy(F.pmod(F.xxhash64("b"), F.lit(max(lists, 1))).alias("list")).agg(F.collect_list("b").alias("levels"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(lists - 1, 0)).cast("long")))
+    grid = counts.select("a").distinct().select("a", every.alias("list")).join(gathered, "list").select("a", F.explode("levels").alias("b"))
     return grid.join(counts, ["a", "b"], "left").select(
         F.col("a").alias(a), F.col("b").alias(b), F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )

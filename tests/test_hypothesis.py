@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tablelens.operators import hypothesis, quality
+from tablelens.operators import hypothesis, profile, quality
 
 
 def test_t_test_of_two_columns(spark):
@@ -29,6 +31,30 @@ def test_chi_square_with_and_without_correction(spark):
     assert three.p_value == pytest.approx(0.035674, abs=1e-6) and three.significant
 
 
+def test_chi_square_with_many_levels_and_empty_cells(spark):
+    rng = np.random.default_rng(8)
+    a, b = rng.integers(0, 3000, 20_000), rng.integers(0, 12, 20_000)
+    for x, y in ((a, b), (b, a), (b % 2, np.minimum(a, 1) * (b % 2))):  # the last has two levels each and an empty cell
+        rows = pd.DataFrame({"a": x, "b": y})
+        o = pd.crosstab(rows.a, rows.b).to_numpy().astype(float)
+        e = np.outer(o.sum(1), o.sum(0)) / o.sum()
+        dof = (o.shape[0] - 1) * (o.shape[1] - 1)
+        apart = np.abs(o - e) - (np.minimum(0.5, np.abs(o - e)) if dof == 1 else 0)
+        r = hypothesis.chi_square_test(spark.createDataFrame(rows), "a", "b").first()
+        assert (r.n, r.dof) == (20_000, dof) and r.statistic == pytest.approx((apart**2 / e).sum())
+    none = hypothesis.chi_square_test(spark.createDataFrame([("x", None)], "a string, b string"), "a", "b").first()
+    assert none.statistic is None and none.p_value is None
+
+
+def test_level_grid_has_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(profile, "LEVELS_PER_LIST", 7)
+    rows = pd.DataFrame({"a": np.arange(200) % 9, "b": np.arange(200) % 50})
+    got = profile.level_grid(spark.createDataFrame(rows), "a", "b").toPandas()
+    want = pd.crosstab(rows.a, rows.b)
+    assert len(got) == want.size and all(want.loc[r.a, r.b] == r["count"] for _, r in got.iterrows())
+    assert profile.level_grid(spark.createDataFrame(rows.head(0), "a long, b long"), "a", "b").count() == 0
+
+
 def test_anova_of_three_columns(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 3.0, 6.0), (3.0, 4.0, 7.0)], "a double, b double, c double")
     r = hypothesis.anova_test(df, ["a", "b", "c"]).first()
