@@ -193,9 +193,8 @@ def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[f
     holding a key's values in one buffer.
 
     Distinct values are counted and ranked by range-blocked prefix sums; the
-    wanted ranks (two per probability and key, a bounded table) are broadcast
-    and matched to the value whose rank interval holds them. Returns ``keys``
-    plus an array ``q`` of the quantiles in ``probs`` order (NULL without values).
+    wanted ranks (two per probability and key) are matched to the value whose
+    rank interval holds them. Returns ``keys`` plus an array ``q`` of the quantiles in ``probs`` order (NULL without values).
     ``count`` names a column with the number of times a row counts.
     """
     counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(count) if count else F.count(F.lit(1))).alias("_c"))
@@ -209,8 +208,8 @@ def rank_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[f
         *keys, "_i", "_pos",
         F.explode(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_r"),
     ).distinct()
-    # One row per key, probability and rank, so at most 2 x probs rows per key.
-    hit = ranked.join(F.broadcast(wanted), keys).where(
+    # At most 2 x probs rows per key: few without keys; otherwise Spark looks at their size.
+    hit = ranked.join(wanted if keys else F.broadcast(wanted), keys).where(
         (F.col("_r") >= F.col("_below")) & (F.col("_r") < F.col("_below") + F.col("_c"))
     )
     per_prob = hit.groupBy(*keys, "_i", "_pos").agg(

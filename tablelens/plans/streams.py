@@ -34,13 +34,13 @@ def activity_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     path, ckpt = _paths(spark, "audit-hourly")
     jobs.run_once(jobs.audit_hourly(spark, base_dir, path, ckpt))
-    return jobs.read_upsert_log(spark, path, ["window_start", "event_type"])
+    return jobs.read_updates(spark, path, ["window_start", "event_type"])
 
 
 def metric_stream_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     path, ckpt = _paths(spark, "metric-summary")
     jobs.run_once(jobs.metric_summary_stream(spark, base_dir, path, ckpt))
-    return jobs.read_upsert_log(spark, path, ["host", "metric", "window_start"])
+    return jobs.read_updates(spark, path, ["host", "metric", "window_start"])
 
 
 def metric_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def metric_stream_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     path, ckpt = _paths(spark, "live-stats")
     jobs.run_once(jobs.live_stats(spark, base_dir, path, ckpt))
-    return jobs.read_upsert_log(spark, path, ["column_name"])
+    return jobs.read_latest(spark, path)
 
 
 def live_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     path, ckpt = _paths(spark, "live-analysis")
     jobs.run_once(jobs.live_correlation(spark, base_dir, path, ckpt))
-    sums = jobs.read_upsert_log(spark, path, ["col_a", "col_b"])
+    sums = jobs.read_latest(spark, path)
     return sums.select("col_a", "col_b", F.col("n").cast("long"),
                        F.when(F.col("n") >= 2, _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("pearson"))
 

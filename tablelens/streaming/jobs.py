@@ -79,26 +79,59 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def upsert_log(stream: DataFrame, path: str, checkpoint: str, mode: str = "update", once: bool = True, trigger: str = "5 seconds"):
-    """Each micro-batch's changed rows go to ``path/batch=<id>`` (overwritten on
-    replay, so a restarted batch is idempotent)."""
+MERGE_EVERY = 20  #: micro-batches after which what they wrote is merged into one
+
+
+def _merged_at(batch_id: int) -> int:
+    """The last micro-batch up to ``batch_id`` that took over all earlier ones."""
+    return batch_id // MERGE_EVERY * MERGE_EVERY
+
+
+def result_versions(stream: DataFrame, path: str, checkpoint: str, once: bool = True):
+    """Each micro-batch writes the whole (small) result to ``path/batch=<id>``; see ``read_latest``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime=trigger)
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("complete")
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
     return w.start()
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str], where: Column | None = None) -> DataFrame:
-    """The latest version of every key across the logged micro-batches (of those rows that ``where`` takes)."""
-    log = spark.read.parquet(path)
-    log = log if where is None else log.where(where)
+def upsert_log(stream: DataFrame, path: str, checkpoint: str, keys: list[str], once: bool = True):
+    """Each micro-batch's changed rows go to ``path/batch=<id>`` (overwritten on
+    replay, so a restarted batch is idempotent). Every ``MERGE_EVERY`` batches one
+    holds the latest row of all keys; ``read_updates`` starts from there."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id and batch_id == _merged_at(batch_id):
+            before = batch.sparkSession.read.parquet(path).where(F.col("batch").between(_merged_at(batch_id - 1), batch_id - 1))
+            rows = _latest(before.unionByName(batch.withColumn("batch", F.lit(batch_id))), keys).select(*batch.columns)
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key that the last micro-batch with that key wrote."""
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def read_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest row of every key that ``upsert_log`` wrote, from the last merged micro-batch on."""
+    newest = spark.read.parquet(path).agg(F.max("batch")).first()[0] or 0
+    return read_upsert_log(spark, path, keys, F.col("batch") >= _merged_at(newest))
+
+
+def read_upsert_log(spark: SparkSession, path: str, keys: list[str], where: Column | None = None) -> DataFrame:
+    """The latest version of every key across the logged micro-batches (of those rows that ``where`` takes)."""
+    log = spark.read.parquet(path)
+    return _latest(log if where is None else log.where(where), keys)
+
+
 def scored_audit(stream: DataFrame) -> DataFrame:
     """Audit events with their flags and risk score."""
     unknown = F.lit("unknown")
@@ -135,7 +168,7 @@ def audit_hourly(spark: SparkSession, base_dir: str, path: str, checkpoint: str,
         F.sum((audit.risk_score() > audit.ALERT_ABOVE).cast("long")).alias("high_risk"),
     )
     out = g.select(F.col("w.start").alias("window_start"), "event_type", "events", "failed", "high_risk")
-    return upsert_log(out, path, checkpoint, "update", once)
+    return upsert_log(out, path, checkpoint, ["window_start", "event_type"], once)
 
 
 def metric_alert_stream(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
@@ -148,7 +181,7 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, table: str, checkpoi
 
 def metric_summary_stream(spark: SparkSession, base_dir: str, path: str, checkpoint: str, once: bool = True):
     s = read_table_stream(spark, base_dir, "host_metrics").withWatermark("ts", "1 hour").dropDuplicates(["host", "ts"])
-    return upsert_log(events.metric_summary(events.metric_samples(s)), path, checkpoint, "update", once)
+    return upsert_log(events.metric_summary(events.metric_samples(s)), path, checkpoint, ["host", "metric", "window_start"], once)
 
 
 def risk_alert_stream(spark: SparkSession, base_dir: str, table: str, checkpoint: str, once: bool = True):
@@ -172,7 +205,7 @@ def live_stats(spark: SparkSession, base_dir: str, path: str, checkpoint: str, o
     g = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"),
     ).select("column_name", "rows", F.lit(width).alias("columns"), "mean", "std", "min", "max")
-    return upsert_log(g, path, checkpoint, "complete", once)
+    return result_versions(g, path, checkpoint, once)
 
 
 LIVE_CORRELATION = ["sales", "marketing_spend", "competitor_price", "website_visits"]
@@ -188,18 +221,14 @@ def live_correlation(spark: SparkSession, base_dir: str, path: str, checkpoint:
     g = long.groupBy("col_a", "col_b").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
     )
-    return upsert_log(g, path, checkpoint, "complete", once)
-
-
-MERGE_EVERY = 20  #: micro-batches after which the counts so far are merged into one
+    return result_versions(g, path, checkpoint, once)
 
 
 def _counts_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """What the micro-batches before ``batch_id`` counted: the last merged counts and those since."""
     if batch_id == 0:
         return None
-    merged = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY
-    return spark.read.parquet(path).where(F.col("batch").between(merged, batch_id - 1)).drop("batch")
+    return spark.read.parquet(path).where(F.col("batch").between(_merged_at(batch_id - 1), batch_id - 1)).drop("batch")
 
 
 def live_descriptive(spark: SparkSession, base_dir: str, path: str, checkpoint: str, max_files: int | None = None, once: bool = True):

@@ -38,7 +38,8 @@ def test_audit_ingest_restarts_without_loss_or_repeats(spark, tables_dir, tmp_pa
     assert sorted(map(tuple, got.select("event_id", "risk_score").collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_audit_hourly_stream_equals_batch(spark, tables_dir, tmp_path):
+def test_audit_hourly_stream_equals_batch(spark, tables_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
     folder, chunks = _split(tables_dir, "audit_log", str(tmp_path / "src"), 2)
     path, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
     for i, chunk in enumerate(chunks):
@@ -51,6 +52,9 @@ def test_audit_hourly_stream_equals_batch(spark, tables_dir, tmp_path):
         F.sum((F.col("risk_score") > 70).cast("long")).alias("high_risk"))
     rows = lambda df: sorted(tuple(r) for r in df.select("window_start", "event_type", "events", "failed", "high_risk").collect())
     assert rows(got) == rows(batch)
+    # from the last merged micro-batch on, the log alone holds every hour
+    assert max(int(name.split("=")[1]) for name in os.listdir(path)) >= 2
+    assert rows(jobs.read_updates(spark, path, ["window_start", "event_type"])) == rows(batch)
 
 
 def test_rate_limit_stream_equals_batch(spark, tables_dir, tmp_path):
@@ -73,7 +77,7 @@ def test_live_stats_match_batch(spark, tables_dir, tmp_path):
     for i, chunk in enumerate(chunks):
         pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
         jobs.run_once(jobs.live_stats(spark, str(tmp_path / "src"), path, ckpt))
-    got = {r["column_name"]: r for r in jobs.read_upsert_log(spark, path, ["column_name"]).collect()}
+    got = {r["column_name"]: r for r in jobs.read_latest(spark, path).collect()}
     pdf = pd.read_parquet(os.path.join(tables_dir, "daily_metrics.parquet"))
     assert got["sales"]["rows"] == len(pdf)
     assert got["sales"]["mean"] == pytest.approx(pdf["sales"].mean())
