@@ -132,8 +132,9 @@ def shapiro_wilk(df: DataFrame, columns: list[str]) -> DataFrame:
     ss = long.groupBy("column_name").agg((F.var_pop("value") * F.count("value")).alias("ss"))
     agg = agg.join(ss, "column_name")
     u = 1.0 / F.sqrt(n)
-    m_n = normal_quantile((n - 0.375) / (n + 0.25))
-    m_n1 = normal_quantile((n - 1 - 0.375) / (n + 0.25))
+    # as columns, since the formulas below repeat them
+    agg = agg.withColumns({"m_n": normal_quantile((n - 0.375) / (n + 0.25)), "m_n1": normal_quantile((n - 1 - 0.375) / (n + 0.25))})
+    m_n, m_n1 = F.col("m_n"), F.col("m_n1")
     a_n = m_n / F.sqrt(F.col("mm")) + _poly_expr(SW_LAST, u)
     a_n1 = m_n1 / F.sqrt(F.col("mm")) + _poly_expr(SW_SECOND_LAST, u)
     big = F.col("n") > 5
