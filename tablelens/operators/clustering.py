@@ -3,8 +3,6 @@ indices and principal components, on prepared feature arrays."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -12,6 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.kmeans import fit_all
+
 SEED = 42
 # Distinct points up to which the silhouette is exact; the first sample's size above that.
 SILHOUETTE_ANCHORS = 5000
@@ -55,22 +55,15 @@ def elbow(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, firs
 
 def elbow_models(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features", weight: str | None = None):
     """The curve of ``elbow`` and, for each k above 1, the model with that inertia.
-    Fits (and restarts with other seeds) run as concurrent Spark jobs on a cached input."""
+    All fits (and restarts with other seeds) share their passes over the points."""
     pts = points.select(features, *([weight] if weight else [])).persist()
     n = pts.count()
     ks = list(range(first_k, min(max_k, n - 1) + 1))
     jobs = [(k, SEED + r) for k in ks if k > 1 for r in range(restarts)]
-
-    def run(job):
-        k, seed = job
-        model = fit_kmeans(pts, k, seed, features, weight)
-        return k, float(model.summary.trainingCost), model
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        fitted = list(pool.map(run, jobs))
     best: dict[int, float] = {}
     models = {}
-    for k, cost, model in fitted:
+    for (k, _), model in zip(jobs, fit_all(pts, jobs, features, weight), strict=True):
+        cost = model.summary.trainingCost
         if cost < best.get(k, float("inf")):
             best[k], models[k] = cost, model
     if 1 in ks:

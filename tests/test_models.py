@@ -138,3 +138,19 @@ def test_elbow_models_have_the_inertia_of_the_curve(spark):
     points = spark.createDataFrame([([float(i % 4 * 10 + i % 3), 0.0],) for i in range(60)], "features array<double>")
     curve, fitted = clustering.elbow_models(points, 2, max_k=5, restarts=3, first_k=2)
     assert all(fitted[k].summary.trainingCost == cost for k, cost in curve)
+
+
+def test_restarts_share_their_passes_over_the_points(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(0, 1, (200, 2)), rng.normal(8, 1, (200, 2)), rng.normal([0, 8], 1, (200, 2))])
+    points = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    curve, fitted = clustering.elbow_models(points, 2, max_k=4, restarts=20, first_k=2)
+    assert jobs() - before < 120  # 60 fits with several jobs each would be more
+    for k, cost in curve:
+        centres = np.array(fitted[k].clusterCenters())
+        far = ((x[:, None] - centres[None]) ** 2).sum(-1)
+        mine = far.argmin(1)
+        assert np.allclose(centres, [x[mine == i].mean(0) for i in range(k)])
+        assert cost == pytest.approx(far.min(1).sum())
