@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators import anomaly, clustering, features, models
+from tablelens.operators import anomaly, clustering, features, kmeans, models
 
 FEATS = ["f1", "f2", "f3"]
 
@@ -154,3 +154,10 @@ def test_restarts_share_their_passes_over_the_points(spark):
         mine = far.argmin(1)
         assert np.allclose(centres, [x[mine == i].mean(0) for i in range(k)])
         assert cost == pytest.approx(far.min(1).sum())
+
+
+def test_fits_of_few_distinct_points(spark):
+    points = spark.createDataFrame([([0.0, 1.0], 3), ([4.0, 1.0], 1)] * 3, "features array<double>, n int")
+    (fit,) = kmeans.fit_all(points, [(5, 1)], weight="n")
+    assert sorted(fit.centres.tolist()) == [[0.0, 1.0], [4.0, 1.0]]
+    assert fit.summary.trainingCost == 0 and sorted(fit.summary.clusterSizes) == [3, 9]
