@@ -161,3 +161,14 @@ def test_fits_of_few_distinct_points(spark):
     (fit,) = kmeans.fit_all(points, [(5, 1)], weight="n")
     assert sorted(fit.centres.tolist()) == [[0.0, 1.0], [4.0, 1.0]]
     assert fit.summary.trainingCost == 0 and sorted(fit.summary.clusterSizes) == [3, 9]
+
+
+def test_rows_get_the_nearest_centre_of_a_shared_fit(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(0, 1, (300, 3))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+    fits = kmeans.fit_all(points, [(4, 1), (6, 2)])
+    for fit in fits:
+        got = clustering.kmeans_labels(fit, points, "id").toPandas().sort_values("id")["cluster"].to_numpy()
+        assert (got == ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)).all()
+        assert np.allclose(fit.centres, [x[got == i].mean(0) for i in range(len(fit.centres))])
