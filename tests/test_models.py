@@ -172,3 +172,15 @@ def test_rows_get_the_nearest_centre_of_a_shared_fit(spark):
         got = clustering.kmeans_labels(fit, points, "id").toPandas().sort_values("id")["cluster"].to_numpy()
         assert (got == ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)).all()
         assert np.allclose(fit.centres, [x[got == i].mean(0) for i in range(len(fit.centres))])
+
+
+def test_a_pass_does_many_steps(spark):
+    x = np.random.default_rng(7).uniform(0, 1, (3000, 2))
+    points = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    fits = kmeans.fit_all(points, [(12, seed) for seed in range(4)])
+    assert jobs() - before < 25  # a job for each step would be more
+    for fit in fits:
+        mine = ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)
+        assert np.allclose(fit.centres, [x[mine == i].mean(0) for i in range(12)])
