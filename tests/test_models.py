@@ -184,3 +184,17 @@ def test_a_pass_does_many_steps(spark):
     for fit in fits:
         mine = ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)
         assert np.allclose(fit.centres, [x[mine == i].mean(0) for i in range(12)])
+
+
+def test_weighted_fits_that_take_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE", 60)
+    monkeypatch.setattr(kmeans, "OPEN", 40)
+    rng = np.random.default_rng(9)
+    x, n = rng.normal(0, 1, (900, 2)), rng.integers(1, 5, 900)
+    points = spark.createDataFrame([(v.tolist(), int(w)) for v, w in zip(x, n)], "features array<double>, n int")
+    for fit in kmeans.fit_all(points, [(3, 1), (5, 1), (5, 2)], weight="n"):
+        far = ((x[:, None] - fit.centres[None]) ** 2).sum(-1)
+        mine = far.argmin(1)
+        assert np.allclose(fit.centres, [np.average(x[mine == i], axis=0, weights=n[mine == i]) for i in range(len(fit.centres))])
+        assert fit.summary.trainingCost == pytest.approx(far.min(1) @ n)
+        assert fit.summary.clusterSizes == [n[mine == i].sum() for i in range(len(fit.centres))]
