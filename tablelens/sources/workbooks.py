@@ -31,6 +31,7 @@ _NS = {
 #: Built-in number formats that show a date or a time.
 DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+CELLS = 20_000  #: decoded cells after which a task hands them on
 
 
 def _column_index(ref: str) -> int:
@@ -97,6 +98,8 @@ def first_sheet_cells(content: bytes) -> list[tuple[int, int, str]]:
 
 
 def _decode(batches):
+    """Cells in frames of about ``CELLS`` rows, so a task never holds those of all its workbooks."""
+    frame = lambda rows: pd.DataFrame(rows, columns=["path", "row", "col", "text", "error"])
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -105,7 +108,10 @@ def _decode(batches):
                     out.append((path, r, c, text, None))
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration) as err:
                 out.append((path, 0, 0, None, type(err).__name__))
-        yield pd.DataFrame(out, columns=["path", "row", "col", "text", "error"])
+            if len(out) >= CELLS:
+                yield frame(out)
+                out = []
+        yield frame(out)
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:

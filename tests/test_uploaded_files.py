@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from tablelens.plans import ingest
-from tablelens.sources import files, uploads
+from tablelens.sources import files, uploads, workbooks
 from tablelens.sources.json_documents import parse_json_documents
 from tablelens.sources.tables import read_table
 from tablelens.sources.workbooks import read_workbooks
@@ -88,3 +89,14 @@ def test_workbooks_hold_the_uploaded_employees(spark, tables_dir, tmp_path):
     known = {r.employee_id for r in ingest.concat_datasets(spark, tables_dir).select("employee_id").distinct().collect()}
     found = {int(r.employee_id) for r in got.where("employee_id is not null").select("employee_id").collect()}
     assert len(found & known) > 0.8 * len(found) > 0
+
+
+def test_cells_of_many_workbooks_come_in_small_frames(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(workbooks, "CELLS", 50)
+    files = read_table(spark, tables_dir, "workbook_files").withColumnRenamed("file_name", "path").toPandas()
+    one = len(workbooks.first_sheet_cells(bytes(files["content"][0])))
+    many = pd.DataFrame({"path": [str(i) for i in range(40)], "content": [files["content"][0]] * 39 + [b"made up: no workbook"]})
+    frames = list(workbooks._decode(iter([many])))
+    assert max(map(len, frames)) < 50 + one
+    whole = pd.concat(frames)
+    assert len(whole) == 39 * one + 1 and whole["error"].tolist()[-1] == "BadZipFile"
