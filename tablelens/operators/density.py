@@ -16,7 +16,7 @@ Points meet in blocks of space. A block with many points is compared in parts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from tablelens.operators.graph import connected_components
 from tablelens.operators.ordering import dense_codes
 from tablelens.session import shared_dir
 
-PART = 4096  #: points of a block compared at once with as many others
-CHUNK = 256  #: searching points per distance matrix
+PART = 16384  #: points of a block compared at once with as many others
+CHUNK = 128  #: searching points per distance matrix, at most
 GRID_DIMS = 3  #: coordinates that blocks are cut along; each doubles the copies of a searching point at most
 
 
@@ -41,6 +41,27 @@ def _within(a: np.ndarray, b: np.ndarray, eps: float) -> np.ndarray:
     return total <= eps * eps
 
 
+def _close_together(x: np.ndarray, some: np.ndarray) -> Iterator[np.ndarray]:
+    """``some`` points in chunks that each take up little space."""
+    if len(some) <= CHUNK:
+        if len(some):
+            yield some
+        return
+    half, widest = len(some) // 2, np.ptp(x[some], axis=0).argmax()
+    order = np.argpartition(x[some, widest], half)
+    yield from _close_together(x, some[order[:half]])
+    yield from _close_together(x, some[order[half:]])
+
+
+def _around(x: np.ndarray, some: np.ndarray, others: np.ndarray, eps: float) -> np.ndarray:
+    """Those of ``others`` that may lie within ``eps`` of one of ``some``: what is in the box around them."""
+    reach = eps * (1 + 1e-9)
+    for i in range(x.shape[1]):
+        at = x[others, i]
+        others = others[(at >= x[some, i].min() - reach) & (at <= x[some, i].max() + reach)]
+    return others
+
+
 def _coordinates(table: pa.Table) -> np.ndarray:
     return table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
@@ -51,9 +72,11 @@ def _count(eps: float):
     def run(table: pa.Table) -> pa.Table:
         x, stored = _coordinates(table), table["stored"].to_numpy()
         home, seek = np.flatnonzero(stored), np.flatnonzero(~stored)
-        rows = table["n_rows"].to_numpy()[home]
-        near = [_within(x[seek[i : i + CHUNK]], x[home], eps) @ rows for i in range(0, len(seek), CHUNK)]
-        return pa.table({"point": table["point"].take(pa.array(seek)), "near": pa.array(np.concatenate(near))})
+        rows, near = table["n_rows"].to_numpy(), np.zeros(len(x), np.int64)
+        for some in _close_together(x, seek):
+            others = _around(x, some, home, eps)
+            near[some] = _within(x[some], x[others], eps) @ rows[others]
+        return pa.table({"point": table["point"].take(pa.array(seek)), "near": near[seek]})
 
     return run
 
@@ -65,13 +88,12 @@ def _link(eps: float):
         x, stored, point = _coordinates(table), table["stored"].to_numpy(), table["point"].to_numpy()
         names, group = np.unique(table["group_id"].to_numpy(), return_inverse=True)
         home, seek = np.flatnonzero(stored), np.flatnonzero(~stored)
-        seek = seek[np.argsort(group[seek], kind="stable")]
         root = np.arange(len(names))
         links, joins = [], []
-        for i in range(0, len(seek), CHUNK):
-            some = seek[i : i + CHUNK]
-            # a large group fills whole chunks, which needn't meet the group itself
-            others = home[group[home] != group[some[0]]] if group[some[0]] == group[some[-1]] else home
+        # a large group has chunks of its own, which needn't meet the group itself
+        large = np.bincount(group[seek], minlength=len(names)) >= CHUNK
+        sets = [(seek[group[seek] == g], home[group[home] != g]) for g in np.flatnonzero(large)] + [(seek[~large[group[seek]]], home)]
+        for some, others in ((some, _around(x, some, others, eps)) for mine, others in sets for some in _close_together(x, mine)):
             near = _within(x[some], x[others], eps)
             for j in np.flatnonzero(near.any(1)):
                 met = group[others[near[j]]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelens.operators import density
@@ -56,3 +57,25 @@ def test_rows_without_usable_features_are_noise(spark):
     assert density.dbscan(df.limit(0), "id").count() == 0
     summary = density.dbscan_summary(density.dbscan(df, "id")).first()
     assert (summary.clusters, summary.noise, summary.warning) == (1, 4, True)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """Sizes of the distance matrices that are worked out."""
+    sizes, within = [], density._within
+    monkeypatch.setattr(density, "_within", lambda a, b, eps: sizes.append(len(a) * len(b)) or within(a, b, eps))
+    return sizes
+
+
+def block(x: np.ndarray, **columns) -> pa.Table:
+    """Every point both stored and searching."""
+    n = len(x)
+    both = {"features": pa.array([*x.tolist()] * 2), "point": np.tile(np.arange(n), 2), "stored": np.arange(2 * n) < n}
+    return pa.table(both | {name: np.tile(v, 2) for name, v in columns.items()})
+
+
+def test_neighbours_are_counted_among_near_points_only(compared):
+    x = np.random.default_rng(3).uniform(0, 6, (2000, 2))
+    got = density._count(0.3)(block(x, n_rows=np.full(2000, 2))).to_pandas().set_index("point")["near"]
+    assert (got.sort_index() == 2 * (((x[:, None] - x[None]) ** 2).sum(-1) <= 0.09).sum(1)).all()
+    assert sum(compared) < len(x) ** 2 / 4
