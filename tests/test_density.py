@@ -79,3 +79,17 @@ def test_neighbours_are_counted_among_near_points_only(compared):
     got = density._count(0.3)(block(x, n_rows=np.full(2000, 2))).to_pandas().set_index("point")["near"]
     assert (got.sort_index() == 2 * (((x[:, None] - x[None]) ** 2).sum(-1) <= 0.09).sum(1)).all()
     assert sum(compared) < len(x) ** 2 / 4
+
+
+def test_groups_are_linked_by_near_points_only(compared):
+    x = np.random.default_rng(4).uniform(0, 6, (2000, 2))
+    x = x[(x[:, 0] < 2.5) | (x[:, 0] > 3)]
+    cell = np.floor(x / 0.2).astype(int) @ [100, 1]
+    links = density._link(0.3)(block(x, group_id=cell)).to_pandas()
+    assert not links["joins"].any()
+    root = {c: c for c in cell.tolist()}
+    for a, b in zip(links["a"], links["b"], strict=True):
+        old, new = root[a], root[b]
+        root = {c: new if r == old else r for c, r in root.items()}
+    assert len({root[c] for c in cell.tolist()}) == 2
+    assert sum(compared) < len(x) ** 2 / 4
