@@ -125,13 +125,16 @@ def _draw(points: DataFrame, known: np.ndarray | None, count: int, seed: int) ->
 
 
 def _spread(x: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` different points of ``x``, each drawn far from those before it (k-means++)."""
+    """Up to ``k`` different points of ``x``, drawn far from those before them (k-means++); of a few draws the best stays."""
     rng = np.random.default_rng([seed, k])
     chosen = [rng.choice(len(x), p=weight / weight.sum())]
     apart = ((x - x[chosen[0]]) ** 2).sum(1)
     while len(chosen) < k and (chance := weight * apart).any():
-        chosen.append(rng.choice(len(x), p=chance / chance.sum()))
-        apart = np.minimum(apart, ((x - x[chosen[-1]]) ** 2).sum(1))
+        drawn = rng.choice(len(x), 2 + int(np.log(k)), p=chance / chance.sum())
+        left = [np.minimum(apart, ((x - x[i]) ** 2).sum(1)) for i in drawn]
+        best = int(np.argmin([weight @ far for far in left]))
+        chosen.append(drawn[best])
+        apart = left[best]
     return x[chosen]
 
 
