@@ -1,15 +1,13 @@
 """Density clusters (DBSCAN, Ester et al. 1996), exact and without a table of neighbour pairs.
 
-Points are put into small cells in which all are neighbours of each other. A cell
-with enough rows is a unit: all its points are core points of one cluster. What is
-left are the points of thin cells, whose number depends on the space that the data
-fill and not on the number of rows, and the links between cells:
+Most core points and links show up among few points, so these are found first:
 
-1. Points of thin cells count their neighbours.
-2. One point per full cell and the core points of thin cells are linked. In dense
-   data this joins nearly all that belongs together.
-3. All core points are compared again, but only across the groups found so far,
-   and points that aren't core look for a core neighbour.
+1. Points are dealt into small sets of points close together, and compared within
+   their set only. This is done a few times, cut along other directions each time, so
+   that sets overlap and dense data come together as large groups.
+2. Points that have too few neighbours in their sets count all their neighbours.
+3. Points look for core points of groups larger than their own, and points that aren't
+   core for any core neighbour. So the largest group of a place needn't search there.
 
 Points meet in blocks of space. A block with many points is compared in parts.
 """
@@ -17,6 +15,7 @@ Points meet in blocks of space. A block with many points is compared in parts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from tablelens.session import shared_dir
 
 PART = 16384  #: points of a block compared at once with as many others
 CHUNK = 128  #: searching points per distance matrix, at most
+TURNS = 3  #: times that points are dealt into small sets
 GRID_DIMS = 3  #: coordinates that blocks are cut along; each doubles the copies of a searching point at most
 
 
@@ -66,6 +66,27 @@ def _coordinates(table: pa.Table) -> np.ndarray:
     return table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
+def _gather(eps: float, min_samples: int, turn: int):
+    """Core points among small sets of points, with the least group that each is linked to there as ``met``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        x, rows, group = _coordinates(table), table["n_rows"].to_numpy(), table["group_id"].to_numpy()
+        core, met = table["core"].to_numpy().copy(), group.copy()
+        turned = x @ np.linalg.qr(np.random.default_rng(turn).normal(size=(x.shape[1],) * 2))[0]
+        for some in _close_together(turned, np.arange(len(x))):
+            near = _within(x[some], x[some], eps)
+            core[some] |= near @ rows[some] >= min_samples
+            some, near = some[core[some]], near[np.ix_(core[some], core[some])]
+            while len(some):
+                least = np.where(near, met[some], np.iinfo(np.int64).max).min(1)
+                if (least == met[some]).all():
+                    break
+                met[some] = least
+        return table.select(["point", "features", "n_rows", "group_id"]).append_column("core", pa.array(core)).append_column("met", pa.array(met))
+
+    return run
+
+
 def _count(eps: float):
     """Rows within ``eps`` of each searching point."""
 
@@ -111,12 +132,22 @@ def _link(eps: float):
     return run
 
 
-def _meet(stored: DataFrame, seeking: DataFrame, eps: float, dims: int, compare: Callable, schema: str, worth: Column | None = None) -> DataFrame:
+def _gathered(points: DataFrame, eps: float, min_samples: int, dims: int, turn: int) -> DataFrame:
+    """``points`` after one turn of ``_gather`` in blocks of space, whose borders differ by turn."""
+    block = F.array(*[F.floor(F.col("features")[i] / (2.01 * eps) + turn / TURNS) for i in range(min(GRID_DIMS, dims))])
+    placed = points.withColumn("block", block)
+    sizes = placed.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (8 * PART)).cast("long").alias("parts"))
+    placed = placed.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("point"), "parts")).drop("parts")
+    schema = "point long, features array<double>, n_rows long, group_id long, core boolean, met long"
+    return placed.groupBy("block", "part").applyInArrow(_gather(eps, min_samples, turn), schema).checkpoint()
+
+
+def _meet(stored: DataFrame, seeking: DataFrame, eps: float, dims: int, compare: Callable, schema: str, rank: Column | None = None) -> DataFrame:
     """``compare`` over every searching point and the stored points around it.
 
     Blocks are a little over 2 ``eps`` wide, so what lies within ``eps`` of a point
-    is in its own block or the next. ``worth`` says which blocks are compared, as an
-    aggregate over their points.
+    is in its own block or the next. With a ``rank``, points search only blocks
+    that store a point of a higher one.
     """
     side = 2.01 * eps
     axes = range(min(GRID_DIMS, dims))
@@ -124,11 +155,15 @@ def _meet(stored: DataFrame, seeking: DataFrame, eps: float, dims: int, compare:
     probes = seeking.select("*", F.lit(False).alias("stored"))
     for i in axes:
         probes = probes.withColumn(f"_{i}", F.explode(F.array_distinct(F.array(place(i, -1.001 * eps), place(i, 1.001 * eps)))))
+    probes = probes.select(*seeking.columns, "stored", F.array(*[f"_{i}" for i in axes]).alias("block"))
     points = stored.select("*", F.lit(True).alias("stored"), F.array(*[place(i, 0) for i in axes]).alias("block"))
-    points = points.unionByName(probes.select(*seeking.columns, "stored", F.array(*[f"_{i}" for i in axes]).alias("block")))
+    if rank is not None:
+        highest = points.groupBy("block").agg(F.max(rank).alias("highest"))
+        probes = probes.join(highest, "block").where(rank < F.col("highest")).drop("highest")
+    points = points.unionByName(probes)
     parts = lambda flag: F.ceil(F.count_if(F.col("stored") == flag) / PART).cast("long")
-    sizes = points.groupBy("block").agg(parts(True).alias("homes"), parts(False).alias("seekers"), (F.lit(True) if worth is None else worth).alias("worth"))
-    placed = points.join(sizes.where("homes > 0 and seekers > 0 and worth").drop("worth"), "block")
+    sizes = points.groupBy("block").agg(parts(True).alias("homes"), parts(False).alias("seekers"))
+    placed = points.join(sizes.where("homes > 0 and seekers > 0"), "block")
     mine, others = (F.when(F.col("stored"), F.col(a)).otherwise(F.col(b)) for a, b in (("homes", "seekers"), ("seekers", "homes")))
     placed = placed.withColumn("own", F.pmod(F.xxhash64("point"), mine)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
     home, seeker = (F.when(F.col("stored") == flag, F.col("own")).otherwise(F.col("other")) for flag in (True, False))
@@ -150,29 +185,31 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
     dims = len(first["features"]) if first else 0
     if not dims:
         return points.select(id_col, F.lit(-1).alias("cluster"))
-    # the diagonal of a cell is just under eps
-    side = eps / np.sqrt(dims) * (1 - 1e-9)
     distinct = rows.where(good).groupBy("features").agg(F.count(F.lit(1)).alias("n_rows"))
     distinct = distinct.withColumn("point", F.monotonically_increasing_id()).checkpoint()
-    celled = distinct.withColumn("cell", F.transform("features", lambda v: F.floor(v / side)))
-    cells = celled.groupBy("cell").agg(F.min("point").alias("first"), (F.sum("n_rows") >= min_samples).alias("full"))
-    unit = F.when(F.col("full"), F.col("first")).otherwise(F.col("point")).alias("group_id")
-    known = celled.join(cells, "cell").select("point", "features", "n_rows", "full", unit).checkpoint()
-
-    thin = known.where("not full")
-    near = _meet(known.select("point", "features", "n_rows"), thin.select("point", "features", "n_rows"), eps, dims, _count(eps), "point long, near long")
+    known = distinct.select("*", F.col("point").alias("group_id"), F.lit(False).alias("core"))
+    known = _gathered(known, eps, min_samples, dims, 0).withColumn("group_id", F.col("met"))
+    met = []
+    for turn in range(1, TURNS):
+        known = _gathered(known.drop("met"), eps, min_samples, dims, turn)
+        met.append(known.select(F.col("group_id").alias("a"), F.col("met").alias("b")).where("a != b"))
+
+    few = known.where("not core").select("point", "features", "n_rows")
+    near = _meet(known.select("point", "features", "n_rows"), few, eps, dims, _count(eps), "point long, near long")
     core = near.groupBy("point").agg(F.sum("near").alias("near")).where(F.col("near") >= min_samples).select("point", F.lit(True).alias("many"))
-    known = known.join(core, "point", "left").select("point", "features", "group_id", (F.col("full") | F.col("many").isNotNull()).alias("core")).checkpoint()
-
-    found = "a long, b long, joins boolean"
-    units = known.where("core and point = group_id").select("point", "features", "group_id")
-    links = _meet(units, units, eps, dims, _link(eps), found)
-    groups = connected_components(units.select(F.col("point").alias("v")), links).withColumnsRenamed({"v": "group_id", "label": "joined"})
-    grouped = known.join(groups, "group_id", "left")
-    grouped = grouped.select("point", "features", F.when(F.col("core"), F.col("joined")).otherwise(F.lit(-1)).alias("group_id")).checkpoint()
-    apart = F.min("group_id") < F.max("group_id")
-    links = _meet(grouped.where("group_id >= 0"), grouped, eps, dims, _link(eps), found, apart).checkpoint()
-    whole = connected_components(groups.select(F.col("joined").alias("v")).distinct(), links.where("not joins"))
+    known = known.join(core, "point", "left").select("point", "features", "group_id", (F.col("core") | F.col("many").isNotNull()).alias("core")).checkpoint()
+
+    units = known.where("core").groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    groups = connected_components(units.select(F.col("group_id").alias("v")), reduce(DataFrame.union, met)).withColumnsRenamed({"v": "group_id", "label": "joined"})
+    groups = units.join(groups, "group_id").checkpoint()
+    sizes = groups.groupBy("joined").agg(F.sum("size").alias("size")).checkpoint()
+    member = known.where("core").join(groups.drop("size"), "group_id").join(sizes, "joined").select("point", "features", F.col("joined").alias("group_id"), "size")
+    others = known.where("not core").select("point", "features", F.lit(-1).cast("long").alias("group_id"), F.lit(0).cast("long").alias("size"))
+    grouped = member.union(others).checkpoint()
+    largest = sizes.agg(F.max_by("joined", F.struct("size", "joined"))).first()[0]
+    seeking = grouped if largest is None else grouped.where(F.col("group_id") != largest)
+    links = _meet(grouped.where("group_id >= 0"), seeking, eps, dims, _link(eps), "a long, b long, joins boolean", F.struct("size", "group_id")).checkpoint()
+    whole = connected_components(sizes.select(F.col("joined").alias("v")), links.where("not joins"))
     whole = whole.join(dense_codes(whole.select("label"), "label", out="cluster"), "label").select(F.col("v").alias("group_id"), F.col("cluster").cast("int"))
     joined = links.where("joins").groupBy(F.col("a").alias("point")).agg(F.min("b").alias("near"))
     member = grouped.join(joined, "point", "left").select("point", F.coalesce("near", "group_id").alias("group_id"))
