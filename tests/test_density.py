@@ -93,3 +93,16 @@ def test_groups_are_linked_by_near_points_only(compared):
         root = {c: new if r == old else r for c, r in root.items()}
     assert len({root[c] for c in cell.tolist()}) == 2
     assert sum(compared) < len(x) ** 2 / 4
+
+
+def test_dense_points_come_together_in_small_sets(compared):
+    x = np.random.default_rng(6).uniform(0, 2, (4000, 2))
+    x = np.vstack([x, x + [5, 0], [[30, 30]]])
+    n = len(x)
+    columns = {"point": np.arange(n), "features": pa.array(x.tolist()), "n_rows": np.ones(n, np.int64)}
+    table = pa.table(columns | {"group_id": np.arange(n), "core": np.zeros(n, bool)})
+    found = density._gather(0.3, 5, 0)(table).to_pandas()
+    assert found["core"].tolist() == [True] * (n - 1) + [False]
+    assert (found["met"] // 4000 == found["group_id"] // 4000).all()
+    assert found["met"].nunique() < n / 50
+    assert sum(compared) < n * density.CHUNK * 1.1
