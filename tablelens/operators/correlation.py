@@ -157,6 +157,13 @@ def _counted(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"pair": pdf["pair"].iloc[:1], "d": [_discordant(*(pdf[c].to_numpy(float) for c in ("x", "y", "w")))]})
 
 
+def _strip_number(below: Column, same: Column, total: Column, task_points: int) -> Column:
+    """Number of a value's strip, from what lies below the value, what shares it, and all there is."""
+    # all cells of the grid together must fit one task
+    strips = F.least(F.lit(math.isqrt(task_points) // 2), F.ceil(4 * total / task_points))
+    return (2 * F.floor(below * strips / total) + (same * strips > total).cast("int")).cast("double")
+
+
 def _strips(points: DataFrame, axis: str, task_points: int) -> DataFrame:
     """``points`` with ``b<axis>``, the number of the strip that holds the value on one axis.
 
@@ -165,22 +172,19 @@ def _strips(points: DataFrame, axis: str, task_points: int) -> DataFrame:
     """
     part = ["pair", "part"]
     values = points.groupBy(*part, axis, "points").agg(F.count(F.lit(1)).alias("same"))
-    # all cells of the grid together must fit one task
-    strips = F.least(F.lit(math.isqrt(task_points) // 2), F.ceil(4 * F.col("points") / task_points))
     below = prefix_sum(values, part, [axis], "same", out="below")
-    number = 2 * F.floor(F.col("below") * strips / F.col("points")) + (F.col("same") * strips > F.col("points")).cast("int")
-    return points.join(below.select(*part, axis, number.cast("double").alias("b" + axis)), [*part, axis])
+    number = _strip_number(F.col("below"), F.col("same"), F.col("points"), task_points)
+    return points.join(below.select(*part, axis, number.alias("b" + axis)), [*part, axis])
 
 
-def _cut(points: DataFrame, task_points: int) -> DataFrame:
-    """Smaller sets of points that hold the same discordant pairs, each pair once.
+def _cut(cells: DataFrame) -> DataFrame:
+    """Smaller sets of points that hold the same discordant pairs, each pair once. ``cells`` are points with their strips.
 
     Two points in different strips on both axes are compared by their strips
     alone, so there the cells of the grid stand for their points. Points that share an
     x strip are compared in it. Points that share only a y strip are compared there,
     by x strip.
     """
-    cells = _strips(_strips(points, "x", task_points), "y", task_points)
     grid = cells.groupBy("pair", F.concat("part", F.lit("g")).alias("part"), F.col("bx").alias("x"), F.col("by").alias("y")).agg(F.sum("w").alias("w"))
     in_x = cells.select("pair", F.concat("part", F.lit("x"), F.col("bx").cast("long")).alias("part"), "x", "y", "w")
     in_y = cells.select("pair", F.concat("part", F.lit("y"), F.col("by").cast("long")).alias("part"), F.col("bx").alias("x"), "y", "w")
@@ -191,21 +195,27 @@ def discordance(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
     """``(pair, d)``: the weight of all pairs of points of which one has the larger x and the other the larger y.
 
     A set with a single value on an axis has none. Sets of more than
-    ``task_points`` (64 at least) are cut until all are small enough.
+    ``task_points`` (64 at least) are cut until all are small enough. ``points``
+    hold the ranks of ``axis_ranks``, which give the strips of the first cut.
     """
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, counted = points.select("pair", F.lit("").alias("part"), "x", "y", "w"), []
+    ranks = ["belowx", "cx", "belowy", "cy"]
+    left, counted = points.select("pair", F.lit("").alias("part"), "x", "y", "w", *ranks), []
     while True:
-        sizes = left.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("points"), *[f(c).alias(f.__name__ + c) for f in (F.min, F.max) for c in "xy"])
-        sizes = sizes.where("minx < maxx and miny < maxy").select("pair", "part", "points")
+        sizes = left.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("points"), F.sum("w").alias("rows"), *[f(c).alias(f.__name__ + c) for f in (F.min, F.max) for c in "xy"])
+        sizes = sizes.where("minx < maxx and miny < maxy").select("pair", "part", "points", "rows")
         sized = left.join(sizes, ["pair", "part"])
         # counting takes far longer than its few bytes suggest, so the number of tasks is fixed
-        small = sized.where(F.col("points") <= task_points).repartition(tasks, "pair", "part")
+        small = sized.where(F.col("points") <= task_points).select("pair", "part", "x", "y", "w").repartition(tasks, "pair", "part")
         counted.append(small.groupBy("pair", "part").applyInPandas(_counted, "pair int, d double"))
         large = sized.where(F.col("points") > task_points)
         if sizes.where(F.col("points") > task_points).isEmpty():
             return reduce(DataFrame.union, counted).groupBy("pair").agg(F.sum("d").alias("d"))
-        left = _cut(large, task_points).checkpoint()
+        if ranks:
+            cells = large.withColumns({"b" + c: _strip_number(F.col("below" + c), F.col("c" + c), F.col("rows"), task_points) for c in "xy"})
+        else:
+            cells = _strips(_strips(large, "x", task_points), "y", task_points)
+        left, ranks = _cut(cells).checkpoint(), []
 
 
 def kendall_from_ranks(ranked: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:

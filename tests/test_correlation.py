@@ -58,6 +58,18 @@ def test_kendall_of_sets_cut_several_times(spark):
     assert row["kendall"] == pytest.approx(kendall_brute(x, y), abs=1e-12)
 
 
+def test_first_cut_needs_no_further_ranks(spark, monkeypatch):
+    calls, strips = [], correlation._strips
+    monkeypatch.setattr(correlation, "_strips", lambda *args: calls.append(args) or strips(*args))
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(0, 300, 2500).astype(float), rng.normal(size=2500).round(2)
+    x[:600] = 7.0
+    points = spark.createDataFrame([(0, float(a), float(b)) for a, b in zip(x, y, strict=True)], "pair int, x double, y double")
+    (row,) = correlation.kendall_pairs(points, task_points=1024).collect()
+    assert row["kendall"] == pytest.approx(kendall_brute(x, y), abs=1e-12)
+    assert not calls
+
+
 def test_constant_column_gives_null(frame):
     _, df = frame
     rows = correlation.correlation_analysis(df, ["a", "k"]).collect()
