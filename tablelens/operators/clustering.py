@@ -56,19 +56,18 @@ def elbow(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, firs
 def elbow_models(points: DataFrame, dims: int, max_k: int = 10, restarts: int = 1, first_k: int = 1, features: str = "features", weight: str | None = None):
     """The curve of ``elbow`` and, for each k above 1, the model with that inertia.
     All fits (and restarts with other seeds) share their passes over the points."""
-    pts = points.select(features, *([weight] if weight else [])).persist()
+    pts = points.select(features, *([weight] if weight else []))
     n = pts.count()
     ks = list(range(first_k, min(max_k, n - 1) + 1))
     jobs = [(k, SEED + r) for k in ks if k > 1 for r in range(restarts)]
     best: dict[int, float] = {}
     models = {}
-    for (k, _), model in zip(jobs, fit_all(pts, jobs, features, weight), strict=True):
+    for (k, _), model in zip(jobs, fit_all(pts, jobs, features, weight, n), strict=True):
         cost = model.summary.trainingCost
         if cost < best.get(k, float("inf")):
             best[k], models[k] = cost, model
     if 1 in ks:
         best[1] = total_sum_of_squares(pts, dims, features)
-    pts.unpersist()
     return [(k, best[k]) for k in ks], models
 
 

@@ -23,6 +23,7 @@ CHUNK = 2048  #: points compared with the centres at once
 SAMPLE = 20_000  #: points, about, among which each fit finds its first centres
 OPEN = 30_000  #: points of a fit that may change sides between two passes
 TIE = 1e-9  #: distances that differ by less count as equal
+TASK = 100_000  #: points of a task, about, when there are more than one for each core
 MAX_PASSES = 500
 
 
@@ -247,19 +248,20 @@ def _pass(points: DataFrame, fits: list[np.ndarray], tasks: int) -> list[tuple[n
     return [(np.frombuffer(r.centres).reshape(fits[r.fit].shape), r.still) for r in sorted(moved, key=lambda r: r.fit)]
 
 
-def fit_all(points: DataFrame, jobs: list[tuple[int, int]], features: str = "features", weight: str | None = None) -> list[Fit]:
+def fit_all(points: DataFrame, jobs: list[tuple[int, int]], features: str = "features", weight: str | None = None, count: int | None = None) -> list[Fit]:
     """One fit for each (k, seed) of ``jobs``, with Lloyd's steps over all points until no centre moves.
 
     Each fit starts from centres drawn far from each other (k-means++) in a sample of
     bounded size, and first moved there. Fits that come to the same centres go on as
     one. Fewer distinct points than k give fewer centres. ``weight`` names a column
-    with the number of rows that a point stands for.
+    with the number of rows that a point stands for, and ``count`` is the number of points, if known.
     """
     if not jobs:
         return []
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = F.col(weight).cast("double") if weight else F.lit(1.0)
-    pts = points.select(F.col(features).cast("array<double>").alias("x"), count.alias("weight")).repartition(tasks).persist()
+    # a pass over few points is quicker than the start of a task, so there are no more tasks than needed
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, -(-(points.count() if count is None else count) // TASK))
+    rows = F.col(weight).cast("double") if weight else F.lit(1.0)
+    pts = points.select(F.col(features).cast("array<double>").alias("x"), rows.alias("weight")).repartition(tasks).persist()
     fits = _first_centres(pts, jobs, tasks)
     names = list(range(len(fits)))  # of the fit that each job has now
     moving = set(names)

@@ -3,6 +3,8 @@ clustering, principal components and anomaly detection."""
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,7 +224,8 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     points = features.prepare_features(customers, SEGMENT_BY, ["record_id", *SEGMENT_BY], incomplete="drop")
     labelled, curve, chosen = clustering.segment(points, len(SEGMENT_BY))
     folder = new_output_dir(spark, "customer-segments")
-    choice = [(k, inertia, k == clustering.choose_k(curve), chosen) for k, inertia in curve]
-    spark.createDataFrame(choice, "k int, inertia double, chosen boolean, clusters int").write.parquet(f"{folder}/choice")
+    choice = pd.DataFrame([(k, inertia, k == clustering.choose_k(curve), chosen) for k, inertia in curve], columns=["k", "inertia", "chosen", "clusters"])
+    types = pa.schema({"k": pa.int32(), "inertia": pa.float64(), "chosen": pa.bool_(), "clusters": pa.int32()})
+    spark.createDataFrame(pa.Table.from_pandas(choice, types, preserve_index=False)).coalesce(1).write.parquet(f"{folder}/choice")
     labelled.drop("features").write.parquet(f"{folder}/segments")
     return spark.read.parquet(f"{folder}/segments")

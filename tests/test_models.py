@@ -198,3 +198,20 @@ def test_weighted_fits_that_take_several_passes(spark, monkeypatch):
         assert np.allclose(fit.centres, [np.average(x[mine == i], axis=0, weights=n[mine == i]) for i in range(len(fit.centres))])
         assert fit.summary.trainingCost == pytest.approx(far.min(1) @ n)
         assert fit.summary.clusterSizes == [n[mine == i].sum() for i in range(len(fit.centres))]
+
+
+def test_fits_over_few_points_start_few_tasks(spark):
+    x = np.random.default_rng(12).normal(0, 1, (500, 2))
+    points = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>").distinct()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    spark.sparkContext.setJobGroup("few points", "")
+    try:
+        clustering.elbow_models(points, 2, max_k=4, first_k=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    seen = spark.sparkContext.statusTracker()
+    stages = {s for job in seen.getJobIdsForGroup("few points") for s in seen.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := seen.getStageInfo(s)) and info.numCompletedTasks]
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
