@@ -2,11 +2,13 @@
 
 Most core points and links show up among few points, so these are found first:
 
-1. Points are dealt into small sets of points close together, and compared within
+1. Space is cut into cells less than ``eps`` across. The points of a cell with enough
+   rows are core points of one group, and one of them stands for all in step 2.
+2. Points are dealt into small sets of points close together, and compared within
    their set only. This is done a few times, cut along other directions each time, so
    that sets overlap and dense data come together as large groups.
-2. Points that have too few neighbours in their sets count all their neighbours.
-3. Points look for core points of groups larger than their own, and points that aren't
+3. Points that have too few neighbours in their sets count all their neighbours.
+4. Points look for core points of groups larger than their own, and points that aren't
    core for any core neighbour. So the largest group of a place needn't search there.
 
 Points meet in blocks of space. A block with many points is compared in parts.
@@ -132,6 +134,22 @@ def _link(eps: float):
     return run
 
 
+def _cell(eps: float, dims: int) -> Column:
+    return F.array(*[F.floor(F.col("features")[i] / (eps / dims**0.5)) for i in range(dims)])
+
+
+def _full_cells(points: DataFrame, eps: float, min_samples: int, dims: int) -> DataFrame:
+    """Each ``cell`` whose points are all core points of one group, with the first of them as ``first``.
+
+    A cell is so small that all its points lie within ``eps`` of each other. With at least
+    ``min_samples`` rows they are all core points.
+    """
+    x = [F.col("features")[i] for i in range(dims)]
+    across = sum((F.max(v) - F.min(v)) * (F.max(v) - F.min(v)) for v in x)
+    cells = points.groupBy(_cell(eps, dims).alias("cell")).agg(F.min("point").alias("first"), F.sum("n_rows").alias("rows"), across.alias("across"))
+    return cells.where((F.col("rows") >= min_samples) & (F.col("across") < eps * eps * (1 - 1e-9))).select("cell", "first")
+
+
 def _gathered(points: DataFrame, eps: float, min_samples: int, dims: int, turn: int) -> DataFrame:
     """``points`` after one turn of ``_gather`` in blocks of space, whose borders differ by turn."""
     block = F.array(*[F.floor(F.col("features")[i] / (2.01 * eps) + turn / TURNS) for i in range(min(GRID_DIMS, dims))])
@@ -187,34 +205,39 @@ def dbscan(points: DataFrame, id_col: str, eps: float = 0.5, min_samples: int =
         return points.select(id_col, F.lit(-1).alias("cluster"))
     distinct = rows.where(good).groupBy("features").agg(F.count(F.lit(1)).alias("n_rows"))
     distinct = distinct.withColumn("point", F.monotonically_increasing_id()).checkpoint()
-    known = distinct.select("*", F.col("point").alias("group_id"), F.lit(False).alias("core"))
-    known = _gathered(known, eps, min_samples, dims, 0).withColumn("group_id", F.col("met"))
+    full = _full_cells(distinct, eps, min_samples, dims).checkpoint()
+    known = distinct.withColumn("cell", _cell(eps, dims)).join(full, "cell", "left")
+    known = known.select("point", "features", "n_rows", F.coalesce("first", "point").alias("lead"), F.col("first").isNotNull().alias("core")).checkpoint()
+    leads = known.where("point = lead").select("point", "features", "n_rows", F.col("lead").alias("group_id"), "core")
+    leads = _gathered(leads, eps, min_samples, dims, 0).withColumn("group_id", F.col("met"))
     met = []
     for turn in range(1, TURNS):
-        known = _gathered(known.drop("met"), eps, min_samples, dims, turn)
-        met.append(known.select(F.col("group_id").alias("a"), F.col("met").alias("b")).where("a != b"))
+        leads = _gathered(leads.drop("met"), eps, min_samples, dims, turn)
+        met.append(leads.select(F.col("group_id").alias("a"), F.col("met").alias("b")).where("a != b"))
 
-    few = known.where("not core").select("point", "features", "n_rows")
+    few = leads.where("not core").select("point", "features", "n_rows")
     near = _meet(known.select("point", "features", "n_rows"), few, eps, dims, _count(eps), "point long, near long")
     core = near.groupBy("point").agg(F.sum("near").alias("near")).where(F.col("near") >= min_samples).select("point", F.lit(True).alias("many"))
-    known = known.join(core, "point", "left").select("point", "features", "group_id", (F.col("core") | F.col("many").isNotNull()).alias("core")).checkpoint()
-
-    units = known.where("core").groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
-    groups = connected_components(units.select(F.col("group_id").alias("v")), reduce(DataFrame.union, met)).withColumnsRenamed({"v": "group_id", "label": "joined"})
-    groups = units.join(groups, "group_id").checkpoint()
-    sizes = groups.groupBy("joined").agg(F.sum("size").alias("size")).checkpoint()
-    member = known.where("core").join(groups.drop("size"), "group_id").join(sizes, "joined").select("point", "features", F.col("joined").alias("group_id"), "size")
-    others = known.where("not core").select("point", "features", F.lit(-1).cast("long").alias("group_id"), F.lit(0).cast("long").alias("size"))
-    grouped = member.union(others).checkpoint()
-    largest = sizes.agg(F.max_by("joined", F.struct("size", "joined"))).first()[0]
+    leads = leads.join(core, "point", "left").where(F.col("core") | F.col("many").isNotNull()).select(F.col("point").alias("lead"), "group_id").checkpoint()
+
+    groups = connected_components(leads.select(F.col("group_id").alias("v")).distinct(), reduce(DataFrame.union, met))
+    member = leads.join(groups, F.col("group_id") == F.col("v")).select("lead", F.col("label").alias("group_id"))
+    member = known.join(member, "lead", "left").select("point", "features", "lead", F.coalesce("group_id", F.lit(-1)).alias("group_id")).checkpoint()
+    sizes = member.where("group_id >= 0").groupBy("group_id").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    grouped = member.join(sizes, "group_id", "left").select("point", "features", "group_id", F.coalesce("size", F.lit(0)).alias("size"))
+    largest = sizes.agg(F.max_by("group_id", F.struct("size", "group_id"))).first()[0]
     seeking = grouped if largest is None else grouped.where(F.col("group_id") != largest)
     links = _meet(grouped.where("group_id >= 0"), seeking, eps, dims, _link(eps), "a long, b long, joins boolean", F.struct("size", "group_id")).checkpoint()
-    whole = connected_components(sizes.select(F.col("joined").alias("v")), links.where("not joins"))
+    whole = connected_components(sizes.select(F.col("group_id").alias("v")), links.where("not joins"))
     whole = whole.join(dense_codes(whole.select("label"), "label", out="cluster"), "label").select(F.col("v").alias("group_id"), F.col("cluster").cast("int"))
     joined = links.where("joins").groupBy(F.col("a").alias("point")).agg(F.min("b").alias("near"))
-    member = grouped.join(joined, "point", "left").select("point", F.coalesce("near", "group_id").alias("group_id"))
-    clusters = distinct.join(member, "point").join(whole, "group_id").select("features", "cluster")
-    return rows.join(clusters, "features", "left").select(id_col, F.coalesce("cluster", F.lit(-1)).alias("cluster"))
+    member = member.where("point = lead").join(joined, "point", "left").select("point", "features", F.coalesce("near", "group_id").alias("group_id"))
+    clusters = member.join(whole, "group_id").select("point", "features", "cluster").checkpoint()
+    # rows of full cells find their cluster by cell, all others by their features
+    by_cell = full.join(clusters, F.col("first") == F.col("point")).select("cell", F.col("cluster").alias("shared"))
+    alone = clusters.join(full, F.col("first") == F.col("point"), "left_anti").select("features", "cluster")
+    found = rows.withColumn("cell", F.when(good, _cell(eps, dims))).join(by_cell, "cell", "left").join(alone, "features", "left")
+    return found.select(id_col, F.coalesce("shared", "cluster", F.lit(-1)).alias("cluster"))
 
 
 def dbscan_summary(labels: DataFrame, noise_warning: float = 0.10) -> DataFrame:

@@ -106,3 +106,13 @@ def test_dense_points_come_together_in_small_sets(compared):
     assert (found["met"] // 4000 == found["group_id"] // 4000).all()
     assert found["met"].nunique() < n / 50
     assert sum(compared) < n * density.CHUNK * 1.1
+
+
+def test_one_point_stands_for_a_full_cell(spark, monkeypatch):
+    dealt, gathered = [], density._gathered
+    monkeypatch.setattr(density, "_gathered", lambda points, *a: dealt.append(points.count()) or gathered(points, *a))
+    x = np.vstack([np.random.default_rng(7).uniform(0, 1, (3000, 2)), [[5.0, 5.0]]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+    got = {r.id: r.cluster for r in density.dbscan(df, "id", eps=0.5).collect()}
+    assert got == dict.fromkeys(range(3000), 0) | {3000: -1}
+    assert dealt == [10] * density.TURNS  # 3 by 3 cells, and the point far out
