@@ -187,6 +187,8 @@ def _first_centres(points: DataFrame, jobs: list[tuple[int, int]], tasks: int) -
     most = max(k for k, _ in jobs)
     while len(np.unique(x, axis=0)) < most and (more := _draw(points, x if len(x) else None, most, len(x))):
         x, weight = np.concatenate([x.reshape(-1, len(more[0])), more]), np.append(weight, np.ones(len(more)))
+    order = np.lexsort([weight, *x.T])  # the same draws however the points are dealt out
+    x, weight = x[order], weight[order]
 
     def run(batches):
         for batch in batches:
