@@ -1,14 +1,17 @@
-"""Supervised models on MLlib: least squares, random forests, multinomial logistic
-regression, and their holdout metrics."""
+"""Supervised models: least squares and multinomial logistic regression on MLlib, random
+forests, and their holdout metrics."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import math
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators import forest
 from tablelens.operators.features import mean_filled, split_column, with_vector
 
 # Bands of holdout metrics (strictly above each cut) and the warning cuts.
@@ -48,9 +51,7 @@ def fit_linear(frame: DataFrame):
 
 
 def fit_forest_regressor(frame: DataFrame, seed: int = SEED):
-    rf = RandomForestRegressor(featuresCol="vec", labelCol="actual", numTrees=FOREST_TREES, featureSubsetStrategy="all",
-                               maxDepth=FOREST_DEPTH, seed=seed)
-    return rf.fit(frame.where(F.col("split") == "train"))
+    return forest.grow(frame.where(F.col("split") == "train"), "actual", FOREST_TREES, FOREST_DEPTH, seed)
 
 
 def fit_logistic(frame: DataFrame):
@@ -64,9 +65,10 @@ def fit_logistic(frame: DataFrame):
 
 
 def fit_forest_classifier(frame: DataFrame, seed: int = SEED):
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, featureSubsetStrategy="sqrt",
-                                maxDepth=FOREST_DEPTH, seed=seed)
-    return rf.fit(frame.where(F.col("split") == "train"))
+    """Each split is sought among about the square root of the number of features."""
+    classes = len(frame.schema["label"].metadata["ml_attr"]["vals"])
+    return forest.grow(frame.where(F.col("split") == "train"), "label", FOREST_TREES, FOREST_DEPTH, seed, classes,
+                       lambda features: math.ceil(math.sqrt(features)))
 
 
 def regression_predictions(model, frame: DataFrame, id_col: str) -> DataFrame:
