@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tablelens.operators import forest
 
@@ -64,6 +64,6 @@ def test_rows_without_a_split_give_their_mean(spark):
 def test_rows_are_held_in_a_byte_for_each_feature_and_their_target(spark, rows):
     x, value, _ = rows
     bounds = [forest._bounds(column) for column in x.T]
-    given = _frame(spark, x, value).select(forest.vector_to_array("vec"), "y")
+    given = _frame(spark, x, value).select(vector_to_array("vec"), "y")
     (block,) = forest._packed(given, bounds, lambda y: y).collect()
     assert len(block.bins) == x.size and len(block.target) == 8 * len(x)
