correlation_analysis: read the table once and keep what several steps share

Symptom: The query read its six columns twice, grouped the values of each column pair three times to rank them, and joined all points with their set sizes three times to cut them for Kendall's tau.
Evidence: the profiler's run over 255,000 records read 515,282 rows in 2 scans and shuffled 489 MB. The plan reused none of the repeated exchanges.
Fix: The measured columns, the distinct values of each axis and the set sizes are persisted until the result is there. The first cut gets its one size per column pair by broadcast, and both kinds of strips come from one pass over the points.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 1374 s, shuffle 4.28 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 23.63 -> 13.24 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 5871 -> 4547 s, shuffle 21.50 -> 12.40 GB, spill 1.31 -> 0.00 GB, read 123.72 -> 68.03 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1772 -> 1585 s, shuffle 4.28 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 23.63 -> 13.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import as_double
+from tablelens.functions.columns import as_double, col
 from tablelens.functions.distributions import t_two_sided
 from tablelens.operators.ordering import prefix_sum
 
@@ -77,10 +77,18 @@ def pair_points(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(F.array(*items))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def axis_ranks(pts: DataFrame, axis: str) -> DataFrame:
+def _keep(frame: DataFrame, held: list[DataFrame] | None) -> DataFrame:
+    """``frame``, which is read several times. With a list ``held`` it is persisted and
+    added there, so that the owner of the list can let it go."""
+    if held is not None:
+        held.append(frame.persist())
+    return frame
+
+
+def axis_ranks(pts: DataFrame, axis: str, held: list[DataFrame] | None = None) -> DataFrame:
     """Per pair and distinct value of one axis: its weight, the weight below it,
     and its average rank (ties share the mean rank)."""
-    vals = pts.groupBy("pair", axis).agg(F.sum("w").alias("c" + axis))
+    vals = _keep(pts.groupBy("pair", axis).agg(F.sum("w").alias("c" + axis)), held)
     ranked = prefix_sum(vals, ["pair"], [axis], "c" + axis, out="below" + axis)
     return ranked.withColumn("r" + axis, F.col("below" + axis) + (F.col("c" + axis) + 1) / 2.0)
 
@@ -186,12 +194,12 @@ def _cut(cells: DataFrame) -> DataFrame:
     by x strip.
     """
     grid = cells.groupBy("pair", F.concat("part", F.lit("g")).alias("part"), F.col("bx").alias("x"), F.col("by").alias("y")).agg(F.sum("w").alias("w"))
-    in_x = cells.select("pair", F.concat("part", F.lit("x"), F.col("bx").cast("long")).alias("part"), "x", "y", "w")
-    in_y = cells.select("pair", F.concat("part", F.lit("y"), F.col("by").cast("long")).alias("part"), F.col("bx").alias("x"), "y", "w")
-    return grid.union(in_x).union(in_y)
+    in_x = F.struct(F.concat("part", F.lit("x"), F.col("bx").cast("long")).alias("part"), "x", "y", "w")
+    in_y = F.struct(F.concat("part", F.lit("y"), F.col("by").cast("long")).alias("part"), F.col("bx").alias("x"), "y", "w")
+    return grid.union(cells.select("pair", F.inline(F.array(in_x, in_y))))
 
 
-def discordance(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
+def discordance(points: DataFrame, task_points: int = TASK_POINTS, held: list[DataFrame] | None = None) -> DataFrame:
     """``(pair, d)``: the weight of all pairs of points of which one has the larger x and the other the larger y.
 
     A set with a single value on an axis has none. Sets of more than
@@ -203,8 +211,9 @@ def discordance(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
     left, counted = points.select("pair", F.lit("").alias("part"), "x", "y", "w", *ranks), []
     while True:
         sizes = left.groupBy("pair", "part").agg(F.count(F.lit(1)).alias("points"), F.sum("w").alias("rows"), *[f(c).alias(f.__name__ + c) for f in (F.min, F.max) for c in "xy"])
-        sizes = sizes.where("minx < maxx and miny < maxy").select("pair", "part", "points", "rows")
-        sized = left.join(sizes, ["pair", "part"])
+        sizes = _keep(sizes.where("minx < maxx and miny < maxy").select("pair", "part", "points", "rows"), held)
+        # at first there is one set for each pair of columns; later their number follows the data
+        sized = left.join(F.broadcast(sizes) if ranks else sizes, ["pair", "part"])
         # counting takes far longer than its few bytes suggest, so the number of tasks is fixed
         small = sized.where(F.col("points") <= task_points).select("pair", "part", "x", "y", "w").repartition(tasks, "pair", "part")
         counted.append(small.groupBy("pair", "part").applyInPandas(_counted, "pair int, d double"))
@@ -218,7 +227,7 @@ def discordance(points: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
         left, ranks = _cut(cells).checkpoint(), []
 
 
-def kendall_from_ranks(ranked: DataFrame, task_points: int = TASK_POINTS) -> DataFrame:
+def kendall_from_ranks(ranked: DataFrame, task_points: int = TASK_POINTS, held: list[DataFrame] | None = None) -> DataFrame:
     """``(pair, kendall)``: tau-b = (n0 - n1 - n2 + n3 - 2D) / sqrt((n0 - n1)(n0 - n2)).
 
     n0 counts all pairs, n1/n2 pairs tied on x/y, n3 pairs tied on both, and D
@@ -232,7 +241,7 @@ def kendall_from_ranks(ranked: DataFrame, task_points: int = TASK_POINTS) -> Dat
         F.sum(w * (F.col("cy") - 1) / 2).alias("n2"),
         F.sum(w * (w - 1) / 2).alias("n3"),
     )
-    parts = ties.join(discordance(ranked, task_points), "pair", "left").fillna(0.0, subset=["d"])
+    parts = ties.join(discordance(ranked, task_points, held), "pair", "left").fillna(0.0, subset=["d"])
     n0 = F.col("n") * (F.col("n") - 1) / 2
     num = n0 - F.col("n1") - F.col("n2") + F.col("n3") - 2 * F.col("d")
     den = F.sqrt((n0 - F.col("n1")) * (n0 - F.col("n2")))
@@ -248,19 +257,21 @@ def kendall_pairs(points: DataFrame, task_points: int = TASK_POINTS) -> DataFram
 def correlation_analysis(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson, Spearman and Kendall per pair (col_a before col_b) with the Pearson band.
 
-    The result has one row per pair of columns, so it is worked out at once and
-    the ranks held for it are let go.
+    The result has one row per pair of columns, so it is worked out at once. The
+    columns are read once; they and what several steps share are held until then.
     """
-    base = pearson_pairs(df, columns)
-    pts = weighted_points(pair_points(df, columns)).persist()
-    ranked = pts.join(axis_ranks(pts, "x"), ["pair", "x"]).join(axis_ranks(pts, "y"), ["pair", "y"]).persist()
-    out = base.join(spearman_from_ranks(ranked), "pair", "left").join(kendall_from_ranks(ranked), "pair", "left")
+    held: list[DataFrame] = []
+    measures = _keep(df.select(*[col(c) for c in dict.fromkeys(columns)]), held)
+    base = pearson_pairs(measures, columns)
+    pts = _keep(weighted_points(pair_points(measures, columns)), held)
+    ranked = _keep(pts.join(axis_ranks(pts, "x", held), ["pair", "x"]).join(axis_ranks(pts, "y", held), ["pair", "y"]), held)
+    out = base.join(spearman_from_ranks(ranked), "pair", "left").join(kendall_from_ranks(ranked, held=held), "pair", "left")
     out = out.orderBy("pair").select(
         "col_a", "col_b", "n", F.col("r").alias("pearson"), "spearman", "kendall", strength(F.col("r")).alias("strength")
     )
     rows = out.collect()
-    ranked.unpersist()
-    pts.unpersist()
+    for frame in reversed(held):
+        frame.unpersist()
     return df.sparkSession.createDataFrame(rows, out.schema)
 
 

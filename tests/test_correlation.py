@@ -70,6 +70,30 @@ def test_first_cut_needs_no_further_ranks(spark, monkeypatch):
     assert not calls
 
 
+def test_input_is_read_once_and_nothing_stays_in_memory(frame, spark, monkeypatch):
+    monkeypatch.setattr(correlation.kendall_from_ranks, "__defaults__", (64, None))  # so that the sets are cut, too
+    pdf, df = frame
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = correlation.correlation_analysis(df.mapInPandas(counted, df.schema), ["a", "b", "c"]).collect()
+    assert len(rows) == 3 and read.value == len(pdf)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+
+
+def test_pairs_without_shared_rows_are_listed(spark):
+    df = spark.createDataFrame([(1.0, None, 2.0), (2.0, None, float("nan")), (None, 5.0, 1.0), (None, None, None)], "a double, b double, c double")
+    got = [tuple(r) for r in correlation.correlation_analysis(df, ["a", "b", "c"]).collect()]
+    assert got == [("a", "b", 0, None, None, None, None), ("a", "c", 1, None, None, None, None), ("b", "c", 1, None, None, None, None)]
+    got = [tuple(r) for r in correlation.correlation_analysis(df.limit(0), ["a", "b"]).collect()]
+    assert got == [("a", "b", 0, None, None, None, None)]
+
+
 def test_constant_column_gives_null(frame):
     _, df = frame
     rows = correlation.correlation_analysis(df, ["a", "k"]).collect()
