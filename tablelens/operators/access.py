user_sessions: build sessions from short time slots instead of joined pieces

Symptom: The query shuffled about seven times what it read. The pieces of sessions were needed twice, so all events were read, de-duplicated, sorted and grouped twice, with their whole details map.
Evidence: On 916,000 audit events the profiler counted 12 exchanges and 332 MB of shuffle for 0.05 GB of input.
Fix: Session bounds now come from user and time alone, summed up by slots of half an hour before the shuffle. Events are narrowed to what is counted before copies are dropped, and join the bounds once.
Effect: at 1 GB of input CPU 773 -> 498 s, shuffle 3.52 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 2954 -> 1692 s, shuffle 21.39 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.48 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 728 -> 473 s, shuffle 3.35 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.41 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,12 +1,12 @@
 """Who is at work and who may be: sessions rebuilt from events, project members rebuilt from activities.
 
-Both are made of aggregates and of windows cut by day, so one very busy account
-or project is spread over many tasks.
+Both are made of aggregates and of windows over summed-up rows, so one very busy
+account or project is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.audit import failed_flag
@@ -19,31 +19,27 @@ OWNER = "owner"
 def user_sessions(audit_log: DataFrame, idle_minutes: int = 30, max_hours: int = 8) -> DataFrame:
     """One row per session: a user's events with no pause of more than ``idle_minutes``.
 
-    Events are first joined into pieces within one day of one user, and pieces
-    then into sessions, so the window over a whole user holds no more rows than the
-    pauses of the log's time span allow. ``too_long`` marks sessions of more than
-    ``max_hours``. Events without a user or a time belong to no session.
+    Time is cut into slots so short that a user's events in one slot always belong
+    together. Sessions are then made of slots, so the window over a whole user holds
+    no more rows than the log's time span has slots. ``too_long`` marks sessions of
+    more than ``max_hours``. Events without a user or a time belong to no session.
     """
-    known = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    failed = (F.col("event_type") == "user_login") & failed_flag()
-    address = F.when(F.col("ip_address") != UNKNOWN_ADDRESS, F.col("ip_address"))
-    events = distinct_events(audit_log, known).select(
-        "user_id", F.unix_micros("ts").alias("t"), F.coalesce(failed, F.lit(False)).cast("long").alias("failed"), address.alias("address")
-    )
     idle = idle_minutes * MINUTE_MICROS
+    t = F.unix_micros("ts")
+    known = audit_log.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn("slot", t - F.pmod(t, F.lit(idle + 1)))
 
-    def starts(at: str, before: str, order: WindowSpec) -> Column:
-        """The start of the stretch that each row is in, for rows in ``order``."""
-        pause = F.col(at) - F.lag(before).over(order)
-        return F.max(F.when(pause.isNull() | (pause > idle), F.col(at))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # redelivered events move neither end of a slot
+    slots = known.groupBy("user_id", "slot").agg(F.min(t).alias("first"), F.max(t).alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    start = F.max(F.when(pause.isNull() | (pause > idle), F.col("first"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    sessions = slots.select("user_id", "slot", "last", start.alias("start"))
 
-    by_day = Window.partitionBy("user_id", "day").orderBy("t")
-    cut = events.withColumn("day", F.floor(F.col("t") / (24 * HOUR_MICROS))).withColumn("piece", starts("t", "t", by_day))
-    pieces = cut.groupBy("user_id", "piece", "address").agg(F.max("t").alias("end"), F.count(F.lit(1)).alias("events"), F.sum("failed").alias("failed"))
-    ends = pieces.groupBy("user_id", "piece").agg(F.max("end").alias("last"))
-    sessions = ends.select("user_id", "piece", starts("piece", "last", Window.partitionBy("user_id").orderBy("piece")).alias("start"))
-    out = pieces.join(sessions, ["user_id", "piece"]).groupBy("user_id", "start").agg(
-        F.max("end").alias("end"), F.sum("events").alias("events"), F.sum("failed").alias("failed_logins"), F.count_distinct("address").alias("addresses")
+    failed = (F.col("event_type") == "user_login") & failed_flag()
+    address = F.when(F.col("ip_address") != UNKNOWN_ADDRESS, F.col("ip_address"))
+    narrow = known.select("event_id", "user_id", "slot", F.coalesce(failed, F.lit(False)).cast("long").alias("failed"), address.alias("address"))
+    out = distinct_events(narrow).join(sessions, ["user_id", "slot"]).groupBy("user_id", "start").agg(
+        F.max("last").alias("end"), F.count(F.lit(1)).alias("events"), F.sum("failed").alias("failed_logins"), F.count_distinct("address").alias("addresses")
     )
     return out.select(
         "user_id", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at"),

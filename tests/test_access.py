@@ -30,6 +30,30 @@ def test_one_session_may_last_for_days(spark):
     assert (row.events, row.addresses, row.too_long) == (300, 1, True)
 
 
+def test_sessions_match_a_replay_in_few_shuffles(spark):
+    rng, epoch = random.Random(9), dt.datetime(1970, 1, 1)
+    rows = []
+    for i in range(1200):  # made-up events on both sides of 1970, some without a user, a time or an address
+        at = None if rng.random() < 0.03 else epoch + dt.timedelta(minutes=rng.randrange(-9000, 9000), microseconds=rng.choice([-1, 0, 0, 1]))
+        rows.append((f"e{i}", rng.choice(["user_login", "data_uploaded", None]), rng.choice(["ann", "bob", "", None, "eve", "joe"]), at,
+                     rng.choice([None, {}, {"failed_attempt": "1"}]), rng.choice([None, "unknown", "10.0.0.1", "10.0.0.2"])))
+    want, idle = set(), dt.timedelta(minutes=30)
+    for user in {r[2] for r in rows} - {None}:
+        sessions = []
+        for r in sorted((r for r in rows if r[2] == user and r[3]), key=lambda r: r[3]):
+            if not sessions or r[3] - sessions[-1][-1][3] > idle:
+                sessions.append([])
+            sessions[-1].append(r)
+        for s in sessions:
+            failed = sum(r[1] == "user_login" and r[4] == {"failed_attempt": "1"} for r in s)
+            want.add((user, s[0][3], s[-1][3], len(s), failed, len({r[5] for r in s} - {None, "unknown"}), s[-1][3] - s[0][3] > dt.timedelta(hours=8)))
+    out = access.user_sessions(spark.createDataFrame(rows + rows[::7], AUDIT))
+    got = [tuple(r) for r in out.collect()]
+    assert set(got) == want and len(got) == len(want)
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") <= 7
+
+
 def _replay(rows):
     """Members per project, activity by activity."""
     state = {}
