audit_stream_ingest: write the first micro-batch without holding it in memory

Symptom: Every micro-batch was de-duplicated into memory, scanned for its first and last time and scanned again to be written, also the first one, which has no stored events to be compared with.
Evidence: On 916,000 audit events the profiler's plan had 3 exchanges and 2 scans of cached rows, and 441 CPU seconds a GB were used.
Fix: The first micro-batch goes straight from de-duplication to its folder. Later ones still look up their time span. Alert streams that append in the same way gain as well.
Effect: at 1 GB of input CPU 642 -> 448 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.16 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1872 -> 1629 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 7.13 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 689 -> 366 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.16 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -58,15 +58,20 @@ def append_new(stream: DataFrame, path: str, checkpoint: str, keys: list[str], t
     Each batch has its own folder, which a batch run again replaces.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = (prepare(batch) if prepare else batch).dropDuplicates(keys).persist()
+        own = os.path.join(path, f"batch={batch_id}")
+        new = (prepare(batch) if prepare else batch).dropDuplicates(keys)
+        if batch_id == 0:  # nothing is stored yet
+            new.write.mode("overwrite").parquet(own)
+            return
+        new.persist()
         first, last, timeless = new.agg(F.min(time_col), F.max(time_col), F.count_if(F.col(time_col).isNull())).first()
         fresh = new
-        if batch_id > 0 and (first is not None or timeless):
+        if first is not None or timeless:
             span = F.lit(False) if first is None else F.col(time_col).between(F.lit(first), F.lit(last))
             span = span | F.col(time_col).isNull() if timeless else span
             stored = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
             fresh = new.join(stored.where(span).select(*keys), keys, "left_anti")
-        fresh.select(*new.columns).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        fresh.select(*new.columns).write.mode("overwrite").parquet(own)
         new.unpersist()
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

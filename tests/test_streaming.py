@@ -96,6 +96,17 @@ def test_copies_without_a_time_are_appended_once(spark, tmp_path):
     assert sorted(r.event_id for r in jobs.read_appended(spark, str(tmp_path / "out")).collect()) == [1, 2, 3, 4]
 
 
+def test_first_micro_batch_is_only_written(spark, tmp_path):
+    # made-up events, of which one is delivered twice and one has no time
+    rows = spark.sql("SELECT * FROM VALUES (1, NULL), (2, TIMESTAMP'2024-01-01'), (2, TIMESTAMP'2024-01-01') AS seen(event_id, ts)")
+    rows.coalesce(1).write.parquet(str(tmp_path / "src" / "seen.parquet"))
+    query = jobs.append_new(jobs.read_table_stream(spark, str(tmp_path / "src"), "seen"), str(tmp_path / "out"), str(tmp_path / "progress"), ["event_id"])
+    jobs.run_once(query)
+    # its shuffle and its write
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2
+    assert sorted(r.event_id for r in jobs.read_appended(spark, str(tmp_path / "out")).collect()) == [1, 2]
+
+
 def test_late_files_lose_nothing(spark, tables_dir, tmp_path):
     """Files delivered newest first, read from a folder named by a URI."""
     for name, order in [("audit_log", "received_at"), ("host_metrics", "ts")]:
