correlation_analysis: sum up Pearson's r by pair instead of in one wide row

Symptom: Pearson's r took as long as sorting millions of points for the other coefficients, though it needs only a few sums.
Evidence: All sums of all column pairs stood side by side in one aggregate, 105 for six columns. In the profiler's event log its stage took 11.9 CPU seconds for 255,000 records.
Fix: Records are turned into one row for each pair of columns, as for the ranks, and one set of sums is grouped by pair. Pairs without shared records are still listed. P-values, summaries, reports and insights use the same function.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 1374 s, shuffle 4.28 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 23.63 -> 13.24 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 5871 -> 4547 s, shuffle 21.50 -> 12.40 GB, spill 1.31 -> 0.00 GB, read 123.72 -> 68.03 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1772 -> 1585 s, shuffle 4.28 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 23.63 -> 13.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -36,29 +36,17 @@ def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
 def pearson_pairs(df: DataFrame, columns: list[str], diagonal: bool = False) -> DataFrame:
     """``(col_a, col_b, n, r)`` for each pair from a single aggregate; r is NULL
     when n < 2 or a side is constant on the shared rows."""
-    pairs = column_pairs(columns, diagonal)
-    x = {c: as_double(df, c) for c in columns}
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        shared = x[a].isNotNull() & x[b].isNotNull()
-        one = [F.min(v) == F.max(v) for v in (F.when(shared, x[a]), F.when(shared, x[b]))]
-        aggs += [
-            (one[0] | one[1]).alias(f"flat{i}"),
-            F.regr_count(x[b], x[a]).alias(f"n{i}"),
-            F.regr_sxy(x[b], x[a]).alias(f"sxy{i}"),
-            F.regr_sxx(x[b], x[a]).alias(f"sxx{i}"),
-            F.regr_syy(x[b], x[a]).alias(f"syy{i}"),
-        ]
-    wide = df.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("pair"),
-            F.col(f"n{i}").cast("long").alias("n"),
-            F.when((F.col(f"n{i}") >= 2) & ~F.col(f"flat{i}"), _pearson(F.col(f"sxy{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"))).alias("r"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(F.inline(F.array(*items)))
+    sums = pair_points(df, columns, diagonal).groupBy("pair").agg(
+        ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("flat"),
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    names = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("pair")) for i, (a, b) in enumerate(column_pairs(columns, diagonal))]
+    pairs = df.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*names)))
+    # one row for each pair of columns, however long the table is; pairs without shared rows have none
+    return pairs.join(F.broadcast(sums), "pair", "left").select(
+        "col_a", "col_b", "pair", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when((F.col("n") >= 2) & ~F.col("flat"), _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("r"),
+    )
 
 
 def strength(r: Column) -> Column:
@@ -69,9 +57,9 @@ def strength(r: Column) -> Column:
     return out.otherwise(F.lit("very_weak"))
 
 
-def pair_points(df: DataFrame, columns: list[str]) -> DataFrame:
+def pair_points(df: DataFrame, columns: list[str], diagonal: bool = False) -> DataFrame:
     """Long form ``(pair, x, y)`` of the rows where both columns of a pair have a value."""
-    pairs = column_pairs(columns)
+    pairs = column_pairs(columns, diagonal)
     x = {c: as_double(df, c) for c in columns}
     items = [F.struct(F.lit(i).alias("pair"), x[a].alias("x"), x[b].alias("y")) for i, (a, b) in enumerate(pairs)]
     return df.select(F.inline(F.array(*items))).where(F.col("x").isNotNull() & F.col("y").isNotNull())

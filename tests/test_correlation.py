@@ -94,6 +94,13 @@ def test_pairs_without_shared_rows_are_listed(spark):
     assert got == [("a", "b", 0, None, None, None, None)]
 
 
+def test_all_pairs_share_one_set_of_sums(frame):
+    _, df = frame
+    out = correlation.pearson_pairs(df, ["a", "b", "c", "k"], diagonal=True)
+    assert [r.pair for r in out.collect()] == list(range(10))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("regr_sxy(") == 1
+
+
 def test_constant_column_gives_null(frame):
     _, df = frame
     rows = correlation.correlation_analysis(df, ["a", "k"]).collect()
